@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.operators.cooccurrence import frequent_sets, top_partners
+from reelstats.operators.cooccurrence import top_partners
+from reelstats.operators.itemsets import frequent_sets
 from reelstats.operators.joins import with_suffix
 from reelstats.operators.pairs import Memberships, mark_hubs
 from reelstats.operators.ranking import largest_first, top_per_group
@@ -89,8 +90,8 @@ def _tally_with_giant_casts(viewings: DataFrame, casts: Memberships) -> DataFram
     Actors in the same giant casts get the same from them. That part is tallied for the first of
     them, who also wins their ties, and is added to the actors met in ordinary films.
     """
-    first = casts.first_alike(1).select("actor_id")
-    in_giants = materialize(_tally(viewings, casts.rows.where("hub_bit != 0").join(first, "actor_id")))
+    first = casts.rows.where("hub_bit != 0").join(casts.first_alike(1), "actor_id", "left_semi")
+    in_giants = materialize(_tally(viewings, first))
     alike = ["customer_id", "hub_mask"]
     completed = (
         _tally(viewings, casts.rows.where("hub_bit = 0"))

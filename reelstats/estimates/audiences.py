@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.functions.clock import month_of
-from reelstats.operators.joins import join_summary
+from reelstats.operators.joins import tiled_join
 from reelstats.plans.catalogue import castings
 from reelstats.plans.rentals import with_categories
+from reelstats.sources.scratch import materialize
 from reelstats.sources.store import Output, StoredTable, TableStore
 from reelstats.sources.tables import Source, open_tables
 from reelstats.warehouse.facts import replace_months
@@ -57,14 +58,15 @@ def approx_actor_audience(spark: SparkSession, source: Source) -> DataFrame:
     multiplied by casts.
     """
     tables = open_tables(spark, source)
-    films = (
+    films = materialize(
         tables.read("rental", "inventory_id", "customer_id")
         .dropna()
         .join(tables.read("inventory"), "inventory_id")
         .groupBy("film_id")
         .agg(*_sketched())
     )
-    return join_summary(castings(tables), films, ["film_id"]).groupBy("actor_id").agg(*_combined())
+    credited = tiled_join(materialize(castings(tables)), films, ["film_id"])
+    return credited.groupBy("actor_id").agg(*_combined())
 
 
 def _sketched() -> list[Column]:

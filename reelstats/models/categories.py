@@ -19,10 +19,14 @@ def film_category_prediction(spark: SparkSession, source: Source) -> DataFrame:
 
     The model is naive Bayes over the different words of the whole description. It consists of
     counts, so subtracting a film's own contribution gives exactly the model trained on all other
-    films: no film is judged with knowledge of its own labels.
+    films: no film is filed with knowledge of its own labels.
     """
     tables = open_tables(spark, source)
-    labels = category_links(tables).groupBy("film_id").agg(F.collect_list("category_name").alias("labels"))
+    labels = (
+        category_links(tables)
+        .groupBy("film_id")
+        .agg(F.collect_list("category_name").alias("labels"))
+    )
     # Every film gets the empty word, which gives it a score for every category.
     words = r"array_union(split(lower(description), '\\P{L}+'), array(''))"
     films = materialize(
@@ -39,8 +43,12 @@ def film_category_prediction(spark: SparkSession, source: Source) -> DataFrame:
 
 def _scores(films: DataFrame) -> DataFrame:
     """``film_id, label, score`` for every label that some other film has."""
-    labelled = films.select(F.explode("labels").alias("label"), "words")
-    counts = materialize(labelled.select("label", F.explode("words").alias("word")).groupBy("label", "word").count())
+    counts = materialize(
+        films.withColumn("label", F.explode("labels"))
+        .withColumn("word", F.explode("words"))
+        .groupBy("label", "word")
+        .count()
+    )
     sizes = counts.where("word = ''").selectExpr("label", "count AS label_size")
     model = counts.join(sizes, "label").withColumn("total", sizes.agg(F.sum("label_size")).scalar())
     # A decimal sum does not depend on row order, so neither do near ties.

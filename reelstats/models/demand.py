@@ -24,7 +24,7 @@ def category_demand_forecast(
     tables = open_tables(spark, source)
     rentals = tables.read("rental", "inventory_id", "rental_date").dropna()
     first_day = F.date_sub(day_of(latest_rental_date(tables)), horizon_days - 1)
-    days = rentals.select("inventory_id", F.date_diff(day_of("rental_date"), first_day).alias("day"))
+    days = rentals.withColumn("day", F.date_diff(day_of("rental_date"), first_day))
     daily = materialize(with_categories(tables, days).groupBy("category_name", "day").count())
     history = daily.where("day < 0")
 
@@ -46,7 +46,7 @@ def _phase() -> Column:
 
 def _weekly_rhythm(history: DataFrame, weight: Column) -> list[float]:
     """For each day of the week, the factor from a weighted sum of past days to its forecast."""
-    calendar = history.agg(F.min("day").alias("first")).selectExpr("explode(sequence(first, -1)) AS day")
+    calendar = history.selectExpr("explode(sequence(min(day), -1)) AS day")
     weekdays = (
         calendar.join(history.groupBy("day").agg(F.sum("count").alias("count")), "day", "left")
         .groupBy(_phase().alias("phase"))

@@ -11,7 +11,7 @@ from reelstats.functions.clock import day_of, elapsed_days, plus_days
 from reelstats.models.logistic import fitted_probability, smoothed_share
 from reelstats.plans.catalogue import film_copies
 from reelstats.plans.rentals import latest_rental_date
-from reelstats.sources.scratch import materialize, materialize_and_measure
+from reelstats.sources.scratch import materialize
 from reelstats.sources.tables import Source, Tables, open_tables
 
 # A customer's own late share and everybody's weigh the same at this many rentals.
@@ -59,7 +59,7 @@ def _rental_outcomes(tables: Tables, holdout_days: int) -> DataFrame:
             "rental_duration",
             "weekday",
             "return_date > due_at AS was_late",
-            "was_late IS NOT NULL AND greatest(rental_date, due_at, return_date) < cutoff AS is_settled",
+            "greatest(rental_date, due_at, coalesce(return_date, cutoff)) < cutoff AS is_settled",
             "rental_date >= cutoff AS is_scored",
         )
     )
@@ -69,9 +69,8 @@ def _customer_odds(usual_share: float) -> Column:
     """Log odds of lateness in the customer's other settled rentals, drawn towards the usual."""
     num_late = F.expr("coalesce(num_late - int(is_settled AND was_late), 0)")
     num_punctual = F.expr("coalesce(num_settled - int(is_settled), 0)") - num_late
-    return F.log(
-        (num_late + PRIOR_RENTALS * usual_share) / (num_punctual + PRIOR_RENTALS * (1 - usual_share))
-    )
+    assumed_late = PRIOR_RENTALS * usual_share
+    return F.log((num_late + assumed_late) / (num_punctual + PRIOR_RENTALS - assumed_late))
 
 
 def customer_lapse_prediction(
@@ -98,7 +97,7 @@ def customer_lapse_prediction(
 
 
 def _habits(visits: DataFrame, cutoff_age: int) -> DataFrame:
-    """Per customer seen before the cutoff: their habits until then, and if they ``lapsed`` after."""
+    """Per customer seen before the cutoff: habits until then, and if they ``lapsed`` after."""
     days_before = F.when(F.col("age") > cutoff_age, F.col("age") - cutoff_age)
     habits = {
         "days_absent": F.min(days_before),

@@ -1,22 +1,16 @@
-"""Exact counts of the groups that items have in common, for pairs and for larger sets.
+"""Exact counts of the groups that two items have in common.
 
-``members`` is always a table of distinct rows without nulls. Giant groups are counted through
-the hub masks of :mod:`reelstats.operators.pairs`; nothing is capped or sampled.
+``members`` is a table of distinct rows without nulls. Giant groups are counted through the hub
+masks of :mod:`reelstats.operators.pairs`; nothing is capped or sampled.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.operators.joins import union_all
 from reelstats.operators.pairs import mark_hubs, pair_up
 from reelstats.operators.ranking import largest_first, top_per_group
 from reelstats.sources.scratch import materialize
 
-# A group this small has at most 247 subsets of two or more, which are cheaper listed than searched.
-MAX_LISTED_GROUP = 8
-
 
 def pairs_sharing(
     members: DataFrame, group: str, item: str, weight: str, min_shared: int
@@ -26,7 +20,7 @@ def pairs_sharing(
     ``num_shared`` counts those groups, and ``weight``, an integer per group, is summed over them.
     """
     memberships = mark_hubs(members, [group, weight], item)
-    pairs = pair_up(memberships.candidates(min_shared), [group], item)
+    pairs = pair_up(memberships.candidates(min_shared), [group])
     in_ordinary_groups = F.sum(F.when(F.col("hub_bit_a") == 0, F.col(f"{weight}_a")).otherwise(0))
     in_hubs = [
         F.when(F.max(_shared_hubs()).bitwiseAND(hub.hub_bit) != 0, hub[weight]).otherwise(0)
@@ -35,7 +29,7 @@ def pairs_sharing(
     return (
         pairs.where(f"{item}_a < {item}_b")
         .groupBy(f"{item}_a", f"{item}_b")
-        .agg(_num_shared("hub_bit_a", _shared_hubs()), sum(in_hubs, in_ordinary_groups).alias(weight))
+        .agg(_num_shared(), sum(in_hubs, in_ordinary_groups).alias(weight))
         .where(F.col("num_shared") >= min_shared)
     )
 
@@ -55,10 +49,10 @@ def top_partners(members: DataFrame, group: str, item: str, min_shared: int, n:
         rows = materialize(rows.join(first, item, "left").withColumn("contends", contends))
     a, b = f"{item}_a", f"{item}_b"
     both_ways = (
-        pair_up(rows, [group], item, left="contends")
+        pair_up(rows, [group], left="contends")
         .where(f"{a} < {b} OR NOT contends_b")
         .groupBy(F.least(a, b).alias("low"), F.greatest(a, b).alias("high"))
-        .agg(_num_shared("hub_bit_a", _shared_hubs()))
+        .agg(_num_shared())
         .where(F.col("num_shared") >= min_shared)
         .selectExpr(f"stack(2, low, high, high, low) AS ({item}, partner)", "num_shared")
     )
@@ -66,60 +60,11 @@ def top_partners(members: DataFrame, group: str, item: str, min_shared: int, n:
     return best.select(item, "position", "partner", "num_shared")
 
 
-def frequent_sets(members: DataFrame, by: Sequence[str], item: str, min_shared: int) -> DataFrame:
-    """Every set of two or more ``items`` (ascending) that at least ``min_shared`` groups contain.
-
-    A row stands for the set ``prefix + [item]`` occurring in a group. While some group has many
-    rows with one prefix, sets grow by one item and the rare ones are dropped, as in Zaki's Eclat.
-    Once all are small, their remaining subsets are counted in a single pass.
-    """
-    no_items = F.array().cast(f"array<{members.schema[item].dataType.simpleString()}>")
-    rows = mark_hubs(members, by, item).candidates(min_shared).withColumn("prefix", no_items)
-    branch = [*by, "hub_bit", "prefix"]
-    found = []
-    while not rows.groupBy(branch).count().where(F.col("count") > MAX_LISTED_GROUP).isEmpty():
-        grown = materialize(
-            pair_up(rows, branch, item)
-            .where(f"{item}_a < {item}_b")
-            .select(
-                *by,
-                "hub_bit",
-                F.array_append("prefix", F.col(f"{item}_a")).alias("prefix"),
-                F.col(f"{item}_b").alias(item),
-                _shared_hubs().alias("hub_mask"),
-            )
-        ).withColumn("items", F.array_append("prefix", F.col(item)))
-        found.append(materialize(_frequent(grown, min_shared)))
-        rows = materialize(grown.join(found[-1], "items", "left_semi").drop("items"))
-    return union_all([*found, _frequent(_all_extensions(rows, branch, item), min_shared)])
-
-
-def _all_extensions(rows: DataFrame, branch: Sequence[str], item: str) -> DataFrame:
-    """Each branch's prefix extended by every choice of two or more of the branch's items."""
-    return (
-        rows.groupBy(*branch)
-        .agg(F.sort_array(F.collect_list(F.struct(item, "hub_mask"))).alias("options"))
-        .where("size(options) > 1")
-        .withColumn("choice", F.expr("explode(sequence(3, shiftleft(1, size(options)) - 1))"))
-        .where("bit_count(choice) > 1")
-        .withColumn("chosen", F.expr("filter(options, (option, i) -> getbit(choice, i) = 1)"))
-        .selectExpr(
-            "hub_bit",
-            f"concat(prefix, chosen.{item}) AS items",
-            "aggregate(chosen.hub_mask, -1L, (shared, mask) -> shared & mask) AS hub_mask",
-        )
-    )
-
-
-def _frequent(occurrences: DataFrame, min_shared: int) -> DataFrame:
-    counted = occurrences.groupBy("items").agg(_num_shared("hub_bit", F.col("hub_mask")))
-    return counted.where(F.col("num_shared") >= min_shared)
-
-
 def _shared_hubs() -> Column:
     return F.expr("hub_mask_a & hub_mask_b")
 
 
-def _num_shared(hub_bit: str, shared_hubs: Column) -> Column:
+def _num_shared() -> Column:
     """Meetings in ordinary groups, plus the hubs in common; a meeting in a hub only nominates."""
-    return (F.count_if(F.col(hub_bit) == 0) + F.max(F.bit_count(shared_hubs))).alias("num_shared")
+    in_ordinary_groups = F.count_if(F.col("hub_bit_a") == 0)
+    return (in_ordinary_groups + F.max(F.bit_count(_shared_hubs()))).alias("num_shared")

@@ -18,7 +18,7 @@ CROWDED_BUCKET = 128
 
 
 def near_texts(rows: DataFrame, row_id: str, text: str, max_edits: int) -> DataFrame:
-    """Every pair ``<row_id>_a < <row_id>_b`` whose texts are within ``max_edits``, with ``distance``.
+    """Every pair ``<row_id>_a < <row_id>_b`` of texts within ``max_edits``, with ``distance``.
 
     An edit inserts, deletes or replaces one code point. Equal texts are searched for once.
     """
@@ -33,7 +33,7 @@ def near_texts(rows: DataFrame, row_id: str, text: str, max_edits: int) -> DataF
         .join(with_suffix(rows, "_a"), "text_a")
         .join(with_suffix(rows, "_b"), "text_b")
     )
-    equal = pair_up(rows, ["text"], "id").where("id_a < id_b").withColumn("distance", F.lit(0))
+    equal = pair_up(rows, ["text"]).where("id_a < id_b").withColumn("distance", F.lit(0))
     columns = [
         F.least("id_a", "id_b").alias(f"{row_id}_a"),
         F.greatest("id_a", "id_b").alias(f"{row_id}_b"),
@@ -48,7 +48,8 @@ def _candidates(texts: DataFrame, max_edits: int) -> DataFrame:
     Each text enters once as the shorter side of a pair, and once per length that a shorter
     partner may have. ``width`` is the length of the shorter side's ``rest``.
     """
-    entries = texts.withColumn("excess", F.explode(F.lit([None, *range(max_edits + 1)]))).selectExpr(
+    excess = F.explode(F.lit([None, *range(max_edits + 1)]))
+    entries = texts.withColumn("excess", excess).selectExpr(
         "id",
         "excess IS NULL AS is_shorter",
         "0L AS bucket",
@@ -65,7 +66,7 @@ def _candidates(texts: DataFrame, max_edits: int) -> DataFrame:
         settled.append(entries.join(crowded, "bucket", "left_anti"))
         entries = entries.join(crowded, "bucket", "left_semi").distinct()
     return (
-        pair_up(union_all([*settled, entries]), ["bucket"], "id", "is_shorter", "NOT is_shorter")
+        pair_up(union_all([*settled, entries]), ["bucket"], "is_shorter", "NOT is_shorter")
         .where(f"id_a != id_b AND levenshtein(rest_a, rest_b, {max_edits}) >= 0")
         .selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b")
         .distinct()

@@ -52,7 +52,7 @@ def _ties(members: DataFrame) -> DataFrame:
     ordinary = memberships.rows.where("hub_bit = 0")
     sized = join_summary(ordinary, ordinary.groupBy("team").count(), ["team"])
     ties = (
-        pair_up(sized, ["team", "count"], "node")
+        pair_up(sized, ["team", "count"])
         .where("node_a != node_b")
         .groupBy(F.col("node_a").alias("node"), F.col("node_b").alias("neighbour"))
         .agg(F.expr(f"sum({TEAM_WEIGHT} div (count - 1)) AS weight"))

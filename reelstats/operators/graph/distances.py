@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.operators.joins import union_all
+from reelstats.operators.joins import join_summary, union_all
 from reelstats.operators.pairs import pair_up
 from reelstats.sources.scratch import materialize, materialize_and_count, materialize_and_measure
 
@@ -38,7 +38,7 @@ def _next_level(members: DataFrame, levels: list[DataFrame]) -> DataFrame:
     """A neighbour of the last level is in that level, in the one before it, or new."""
     teams = members.join(levels[-1], "node", "left_semi").select("team").distinct()
     return (
-        members.join(teams.hint("rebalance"), "team", "left_semi")
+        join_summary(members, teams, ["team"], "left_semi")
         .select("node", F.lit(len(levels)).alias("hops"))
         .distinct()
         .join(union_all(levels[-2:]), "node", "left_anti")
@@ -59,10 +59,8 @@ def _in_strides(members: DataFrame, frontier: DataFrame, budget: int) -> DataFra
     origins = members.join(frontier, "node", "left").selectExpr(
         "team", "if(hops IS NULL, node, NULL) AS node"
     )
-    paths = (
-        pair_up(origins, ["team"], "node", right="node IS NOT NULL")
-        .selectExpr("node_a AS origin", "node_b AS node", "1 AS hops")
-    )
+    teammates = pair_up(origins, ["team"], right="node IS NOT NULL")
+    paths = teammates.selectExpr("node_a AS origin", "node_b AS node", "1 AS hops")
     reach = stride = 1
     may_double = True
     while True:
@@ -74,7 +72,9 @@ def _in_strides(members: DataFrame, frontier: DataFrame, budget: int) -> DataFra
         if not measured["at_rim"]:
             return paths.where("origin IS NULL").drop("origin")
         may_double = may_double and _doubling_rows(paths, stride) <= max(budget, SMALL_STEP_ROWS)
-        longest = paths.where(f"if(origin IS NULL, hops = {reach}, {may_double} AND hops = {stride})")
+        longest = paths.where(
+            f"if(origin IS NULL, hops = {reach}, {may_double} AND hops = {stride})"
+        )
         onward = paths.toDF("node", "next_node", "more_hops")
         paths = paths.union(
             longest.join(onward, "node").selectExpr("origin", "next_node", "hops + more_hops")

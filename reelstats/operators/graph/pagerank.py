@@ -82,7 +82,7 @@ class _Neighbours:
     def of(members: DataFrame) -> "_Neighbours":
         memberships = mark_hubs(members, ["team"], "node")
         edges = materialize(
-            pair_up(memberships.rows.where("hub_bit = 0"), ["team"], "node")
+            pair_up(memberships.rows.where("hub_bit = 0"), ["team"])
             .where("node_a != node_b AND (hub_mask_a & hub_mask_b) = 0")
             .selectExpr("node_a AS node", "node_b AS neighbour")
             .distinct()
@@ -97,7 +97,7 @@ class _Neighbours:
             return _Neighbours(lists)
         in_hubs = memberships.rows.where("hub_bit != 0")
         mask_bits = materialize(in_hubs.select("hub_bit", "hub_mask").distinct())
-        overlaps = pair_up(mask_bits, ["hub_bit"], "hub_mask").drop("hub_bit").distinct()
+        overlaps = pair_up(mask_bits, ["hub_bit"]).drop("hub_bit").distinct()
         masks = in_hubs.select("node", "hub_mask").distinct()
         return _Neighbours(lists, materialize(masks), materialize(overlaps))
 

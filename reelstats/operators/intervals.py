@@ -17,9 +17,11 @@ POSITIONS_PER_CELL = 128
 
 def covered_time(intervals: DataFrame, key: str, row_id: str) -> DataFrame:
     """Per key, ``num_intervals`` and the ``seconds`` that at least one of them covers."""
-    swept = with_running(intervals, [key], ["start", row_id], covered_until=max_before("end"))
-    added = elapsed_seconds(F.greatest("start", "covered_until"), F.greatest("end", "covered_until"))
-    return swept.groupBy(key).agg(F.count("*").alias("num_intervals"), F.sum(added).alias("seconds"))
+    swept = with_running(intervals, [key], ["start", row_id], covered=max_before("end"))
+    added = elapsed_seconds(F.greatest("start", "covered"), F.greatest("end", "covered"))
+    return swept.groupBy(key).agg(
+        F.count("*").alias("num_intervals"), F.sum(added).alias("seconds")
+    )
 
 
 def peak_overlap(intervals: DataFrame, key: str, row_id: str) -> DataFrame:
@@ -35,7 +37,7 @@ def peak_overlap(intervals: DataFrame, key: str, row_id: str) -> DataFrame:
         swept.where("step > 0")
         .groupBy(key)
         .agg(highest)
-        .select(key, F.negative("highest.negated").alias("peak"), F.col("highest.at").alias("peak_at"))
+        .selectExpr(key, "-highest.negated AS peak", "highest.at AS peak_at")
     )
 
 

@@ -3,9 +3,13 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.sources.scratch import materialize_and_count
+
+TILE_SIZE = 512
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; repeated rows stay."""
@@ -62,3 +66,42 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Adaptive execution sizes partitions by their input, and would leave such a step to few tasks.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join whose cost lies in its output, which adaptive execution does not balance.
+
+    A key with many rows is salted into tiles of about :data:`TILE_SIZE` rows from each side. Both
+    sides are read twice, and should be materialized or cheap.
+    """
+    keys = list(keys)
+    sizes = add_up(
+        [
+            left.selectExpr(*keys, "1 AS _left_rows", "0 AS _right_rows"),
+            right.selectExpr(*keys, "0 AS _left_rows", "1 AS _right_rows"),
+        ],
+        keys,
+    )
+    large, num_large = materialize_and_count(
+        sizes.where(F.greatest("_left_rows", "_right_rows") > TILE_SIZE)
+    )
+    if num_large:
+        left = _tiled(left, large, keys, "_left", "_right")
+        right = _tiled(right, large, keys, "_right", "_left")
+        keys += ["_left_tile", "_right_tile"]
+    joined = spread(left, keys).join(spread(right, keys).hint("merge"), keys)
+    return joined.drop("_left_tile", "_right_tile")
+
+
+def _tiled(rows: DataFrame, sizes: DataFrame, keys: list[str], side: str, other: str) -> DataFrame:
+    """Give each row one tile number of its own side, and every tile number of the other."""
+
+    def num_tiles(of: str) -> Column:
+        return F.greatest(F.ceil(F.col(f"{of}_rows") / TILE_SIZE), F.lit(1))
+
+    return (
+        rows.join(sizes, keys, "left")
+        .withColumn(f"{side}_tile", F.pmod(F.xxhash64(*rows.columns), num_tiles(side)))
+        .withColumn(f"{other}_tile", F.explode(F.sequence(F.lit(0), num_tiles(other) - 1)))
+        .drop("_left_rows", "_right_rows")
+    )

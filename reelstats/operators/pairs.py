@@ -10,21 +10,20 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from reelstats.operators.joins import join_summary, spread, with_suffix
+from reelstats.operators.joins import join_summary, tiled_join, with_suffix
 from reelstats.operators.ranking import largest_first, top_per_group
 from reelstats.sources.scratch import materialize, materialize_and_count
 
-TILE_SIZE = 512
 MIN_HUB_SIZE = 256
 MAX_HUBS = 63
 
 
 @dataclass(frozen=True)
 class Memberships:
-    """Items in groups. ``rows`` has the group's ``hub_bit`` (0 if none) and the item's ``hub_mask``.
+    """Items in groups, with each group's ``hub_bit`` (0 if none) and each item's ``hub_mask``.
 
     ``hubs`` holds the group columns and ``hub_bit`` of each hub; a lower bit is a larger hub.
     """
@@ -76,38 +75,13 @@ def mark_hubs(members: DataFrame, by: Sequence[str], item: str) -> Memberships:
 
 
 def pair_up(
-    rows: DataFrame, by: Sequence[str], item: str, left: str = "true", right: str = "true"
+    rows: DataFrame, by: Sequence[str], left: str = "true", right: str = "true"
 ) -> DataFrame:
     """Match the rows that meet ``left`` with those that meet ``right`` within each group.
 
     Columns other than ``by`` are suffixed ``_a`` and ``_b``. Callers narrow ``rows`` to likely
-    partners first. A group that is still large is cut into tiles of about :data:`TILE_SIZE` rows
-    a side, so that its work is shared between tasks.
+    partners first; a group that is still large is shared between tasks.
     """
-    keys = list(by)
-    sizes = rows.groupBy(keys).agg(
-        F.ceil(F.count_if(F.expr(left)) / TILE_SIZE).alias("_tiles_a"),
-        F.ceil(F.count_if(F.expr(right)) / TILE_SIZE).alias("_tiles_b"),
-    )
-    large, num_large = materialize_and_count(sizes.where("_tiles_a * _tiles_b > 1"))
-    side_a, side_b = rows.where(left), rows.where(right)
-    if num_large:
-        side_a = _tiled(side_a.join(large, keys, "left"), item, "a", "b")
-        side_b = _tiled(side_b.join(large, keys, "left"), item, "b", "a")
-        keys += ["_tile_a", "_tile_b"]
-    side_a = with_suffix(spread(side_a, keys), "_a", keys)
-    side_b = with_suffix(spread(side_b, keys), "_b", keys)
-    return side_a.join(side_b.hint("merge"), keys).drop("_tile_a", "_tile_b")
-
-
-def _tiled(side: DataFrame, item: str, own: str, other: str) -> DataFrame:
-    """Give each row one tile number of its own side, and every tile number of the other."""
-
-    def num_tiles(of: str) -> Column:
-        return F.coalesce(f"_tiles_{of}", F.lit(1))
-
-    return (
-        side.withColumn(f"_tile_{own}", F.pmod(F.xxhash64(item), num_tiles(own)))
-        .withColumn(f"_tile_{other}", F.explode(F.sequence(F.lit(0), num_tiles(other) - 1)))
-        .drop("_tiles_a", "_tiles_b")
+    return tiled_join(
+        with_suffix(rows.where(left), "_a", by), with_suffix(rows.where(right), "_b", by), by
     )

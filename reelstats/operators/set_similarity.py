@@ -37,7 +37,7 @@ def similar_sets(
     prefixes = materialize(ordered.where(reaches(F.col("remaining"), F.col("size"))))
     at_best = F.least("remaining_a", "remaining_b")
     candidates = (
-        pair_up(prefixes, [element], set_id)
+        pair_up(prefixes, [element])
         .where((F.col(a) < F.col(b)) & reaches(at_best, in_either(at_best)))
         .select(a, b, "size_a", "size_b")
         .distinct()

@@ -13,7 +13,8 @@ def film_copies(tables: Tables, *film_columns: str) -> DataFrame:
 
 def copies_per_film(tables: Tables) -> DataFrame:
     """``film_id, num_copies`` for each film id in the inventory."""
-    return tables.read("inventory", "film_id").groupBy("film_id").agg(F.count("*").alias("num_copies"))
+    copies = tables.read("inventory", "film_id")
+    return copies.groupBy("film_id").agg(F.count("*").alias("num_copies"))
 
 
 def category_links(tables: Tables, *film_columns: str) -> DataFrame:

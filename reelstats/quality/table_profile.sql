@@ -9,7 +9,8 @@ WITH counts (table_name, column_name, num_rows, num_values, num_distinct) AS (
     FROM film UNION ALL
     SELECT 'film', 'description', count(*), count(description), count(DISTINCT description)
     FROM film UNION ALL
-    SELECT 'film', 'rental_duration', count(*), count(rental_duration), count(DISTINCT rental_duration)
+    SELECT 'film', 'rental_duration', count(*), count(rental_duration),
+           count(DISTINCT rental_duration)
     FROM film UNION ALL
     SELECT 'film_category', 'film_id', count(*), count(film_id), count(DISTINCT film_id)
     FROM film_category UNION ALL
@@ -47,7 +48,8 @@ WITH counts (table_name, column_name, num_rows, num_values, num_distinct) AS (
     FROM payment UNION ALL
     SELECT 'payment', 'payment_date', count(*), count(payment_date), count(DISTINCT payment_date)
     FROM payment UNION ALL
-    SELECT 'rental_customer', 'customer_id', count(*), count(customer_id), count(DISTINCT customer_id)
+    SELECT 'rental_customer', 'customer_id', count(*), count(customer_id),
+           count(DISTINCT customer_id)
     FROM rental_customer UNION ALL
     SELECT 'rental_customer', 'address_id', count(*), count(address_id), count(DISTINCT address_id)
     FROM rental_customer UNION ALL

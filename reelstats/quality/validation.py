@@ -27,12 +27,12 @@ def validate_rentals(spark: SparkSession, source: Source, output: Output = None)
     """
     tables = open_tables(spark, source)
     rentals = tables.read("rental")
-    copies = tables.read("inventory", "inventory_id").selectExpr("*", "true AS known_copy")
-    customers = tables.read("rental_customer", "customer_id").selectExpr("*", "true AS known_customer")
+    copies = tables.read("inventory", "inventory_id")
+    customers = tables.read("rental_customer", "customer_id")
     reasons = [F.when(F.expr(condition), reason) for reason, condition in RULES.items()]
     broken = (
-        rentals.join(copies, "inventory_id", "left")
-        .join(customers, "customer_id", "left")
+        rentals.join(copies.withColumn("known_copy", F.lit(True)), "inventory_id", "left")
+        .join(customers.withColumn("known_customer", F.lit(True)), "customer_id", "left")
         .where(" OR ".join(RULES.values()))
         .withColumn("reasons", F.array_compact(F.array(reasons)))
     )

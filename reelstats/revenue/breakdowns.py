@@ -1,10 +1,11 @@
 """Revenue by film, category, city and month. Repeated payment rows each count."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.clock import month_of
 from reelstats.functions.money import MONEY, money_or_zero, sum_money
+from reelstats.operators.joins import join_summary
 from reelstats.operators.running import running_count, running_sum, with_running
 from reelstats.plans.catalogue import category_links
 from reelstats.plans.customers import customer_cities
@@ -61,12 +62,12 @@ def revenue_subtotals(spark: SparkSession, source: Source) -> DataFrame:
         payments_per_rental(tables.read("payment", "rental_id", "amount"))
         .join(tables.read("rental", "rental_id", "inventory_id", "customer_id"), "rental_id")
         .join(customer_cities(tables, "customer_id"), "customer_id")
-        .join(tables.read("inventory").join(links.hint("rebalance"), "film_id"), "inventory_id")
+        .join(join_summary(tables.read("inventory"), links, ["film_id"]), "inventory_id")
         .groupBy("category_name", "city", "num_links", "credited")
         .agg(F.sum("num_payments").alias("num_payments"), sum_money("paid").alias("paid"))
     )
 
-    def counted(measure: str):
+    def counted(measure: str) -> Column:
         once = F.sum(F.when(F.col("credited"), F.col(measure)))
         return F.when(F.grouping("category_name") == 1, once).otherwise(F.sum(per_link(measure)))
 

@@ -29,7 +29,10 @@ def repeated_payments(spark: SparkSession, source: Source) -> DataFrame:
     return (
         payments.where("rental_id IS NOT NULL AND amount > 0")
         .groupBy("rental_id", "amount")
-        .agg(F.count("*").alias("num_rows"), F.count_distinct("payment_id").alias("num_payment_ids"))
+        .agg(
+            F.count("*").alias("num_rows"),
+            F.count_distinct("payment_id").alias("num_payment_ids"),
+        )
         .where("num_rows > 1")
         .withColumn("surplus", (F.col("amount") * (F.col("num_rows") - 1)).cast(MONEY))
     )

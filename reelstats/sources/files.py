@@ -2,8 +2,13 @@
 
 from contextlib import closing
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
+# A Parquet file ends with its footer, the footer's length in four bytes, and a four-byte marker.
+_PARQUET_TRAILER_BYTES = 8
+
 
 class Location:
     """A file or folder, resolved with the session's file-system settings and credentials."""
@@ -11,7 +16,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._text = path
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -33,6 +38,22 @@ class Location:
         with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def parquet_schema(self) -> pa.Schema | None:
+        """The schema of this Parquet file, or of one in this folder; None if there is none."""
+        if not self._system.exists(self._path):
+            return None
+        files = self._system.listFiles(self._path, False)
+        while files.hasNext():
+            status = files.next()
+            path, size = status.getPath(), status.getLen()
+            if size and not path.getName().startswith(("_", ".")):
+                with closing(self._system.open(path)) as stream:
+                    stream.seek(size - _PARQUET_TRAILER_BYTES)
+                    footer_bytes = int.from_bytes(stream.readNBytes(4), "little")
+                    stream.seek(size - _PARQUET_TRAILER_BYTES - footer_bytes)
+                    return pq.read_schema(pa.BufferReader(bytes(stream.readAllBytes())))
+        return None
+
     def write_text(self, text: str) -> None:
         """Create the file; it must not exist yet."""
         with closing(self._system.create(self._path, False)) as stream:

@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
     ByteType,
     DataType,
@@ -18,7 +19,7 @@ from pyspark.sql.types import (
 )
 
 from reelstats.sources.files import Location
-from reelstats.sources.schemas import SCHEMAS
+from reelstats.sources.schemas import SCHEMAS, ddl
 
 _INTEGERS_BY_WIDTH = (ByteType(), ShortType(), IntegerType(), LongType())
 _UTC_NAMES = ("UTC", "Etc/UTC", "GMT", "Z", "+00:00")
@@ -66,8 +67,8 @@ class Tables:
 
     def read(self, table: str, *columns: str) -> DataFrame:
         """The given columns of ``table`` (by default all declared ones) in their declared types."""
-        rows = self._open(table)
-        return rows.select([self._declared(table, name) for name in columns or SCHEMAS[table].names])
+        wanted = [self._declared(table, name) for name in columns or SCHEMAS[table].names]
+        return self._open(table).select(wanted)
 
     def read_stream(self, table: str, max_files_per_batch: int | None = None) -> DataFrame:
         """The declared columns of ``table`` as a stream of the rows added to it."""
@@ -124,7 +125,15 @@ class _ParquetTables(Tables):
         self._paths = {
             table: f"{folder.rstrip('/')}/{names.get(table, table)}.parquet" for table in SCHEMAS
         }
-        super().__init__(spark, lambda table: spark.read.parquet(self._paths[table]))
+        super().__init__(spark, self._open_files)
+
+    def _open_files(self, table: str) -> DataFrame:
+        """Use the declared schema if a file confirms it, which saves the job that infers one."""
+        path, reader = self._paths[table], self.spark.read
+        stored = {(f.name, f.type) for f in Location(self.spark, path).parquet_schema() or ()}
+        if stored >= {(f.name, f.type) for f in to_arrow_schema(SCHEMAS[table])}:
+            reader = reader.schema(ddl(table))
+        return reader.parquet(path)
 
     def _open_stream(self, table: str, options: dict) -> DataFrame:
         path = self._paths[table]

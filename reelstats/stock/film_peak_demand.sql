@@ -5,7 +5,8 @@ WITH steps AS (
     JOIN film USING (film_id)
     WHERE rental_date IS NOT NULL AND (return_date IS NULL OR return_date > rental_date)
 ), levels AS (
-    SELECT film_id, moment, (sum(step) OVER (PARTITION BY film_id ORDER BY moment))::BIGINT AS num_out
+    SELECT film_id, moment,
+           (sum(step) OVER (PARTITION BY film_id ORDER BY moment))::BIGINT AS num_out
     FROM steps
     WHERE moment IS NOT NULL
 ), stock AS (

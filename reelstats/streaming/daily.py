@@ -20,7 +20,9 @@ CITY_DAYS = StoredTable(
     "city_days", "city string, rental_day date, num_rentals bigint, num_customers bigint", _BY_MONTH
 )
 # A film and day has one row per batch that brought rentals of it.
-FILM_DAYS = StoredTable("film_days", "rental_day date, film_id bigint, num_rentals bigint", _BY_MONTH)
+FILM_DAYS = StoredTable(
+    "film_days", "rental_day date, film_id bigint, num_rentals bigint", _BY_MONTH
+)
 CHARTS = StoredTable(
     "charts", "window_start date, chart_position int, film_id bigint, num_rentals bigint"
 )

@@ -99,8 +99,11 @@ def stream_rental_payment_match(
         paid = matches.select("rental_id").distinct()
         store.replace(UNMATCHED_RENTALS, unmatched.join(paid, "rental_id", "left_anti"), buckets)
 
-    rentals = tables.read_stream("rental", pace.max_files_per_batch).select("rental_id", "rental_date")
-    payments = tables.read_stream("payment", pace.max_files_per_batch).where("rental_id IS NOT NULL")
-    follow(rentals.unionByName(payments, allowMissingColumns=True), store, update, pace)
+    rentals = tables.read_stream("rental", pace.max_files_per_batch)
+    payments = tables.read_stream("payment", pace.max_files_per_batch)
+    both = payments.where("rental_id IS NOT NULL").unionByName(
+        rentals.select("rental_id", "rental_date"), allowMissingColumns=True
+    )
+    follow(both, store, update, pace)
     unmatched = store.read(UNMATCHED_RENTALS)
     return store.read(MATCHED_PAYMENTS).unionByName(unmatched, allowMissingColumns=True)

@@ -52,7 +52,12 @@ def stream_category_revenue(
 
 
 def stream_top_actors(
-    spark: SparkSession, source: Source, output: Output = None, *, n: int = 10, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    n: int = 10,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep the list of the most-rented actor names current as rentals arrive.
 

@@ -18,7 +18,8 @@ COPY_STATUS = StoredTable(
 )
 SESSIONS = StoredTable(
     "sessions",
-    "customer_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, num_rentals bigint",
+    "customer_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
+    "num_rentals bigint",
     partition_by="trunc(date(session_end), 'month')",
 )
 
@@ -94,7 +95,8 @@ def stream_customer_sessions(
         )
         spells = union_all([reopened, days])
         changed = SESSIONS.partitions_of(spells)
-        kept = store.read(SESSIONS, changed).join(reopened, ["customer_id", "session_start"], "left_anti")
+        session = ["customer_id", "session_start"]
+        kept = store.read(SESSIONS, changed).join(reopened, session, "left_anti")
         store.replace(SESSIONS, kept.unionByName(_united(spells, quiet_days)), changed)
 
     rentals = open_tables(spark, source).read_stream("rental", pace.max_files_per_batch)

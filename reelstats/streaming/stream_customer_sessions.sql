@@ -5,7 +5,8 @@ WITH marked AS (
     FROM rental
     WHERE customer_id IS NOT NULL AND rental_date IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY customer_id ORDER BY rental_date) AS session
+    SELECT *,
+           count(*) FILTER (opens) OVER (PARTITION BY customer_id ORDER BY rental_date) AS session
     FROM marked
 )
 SELECT customer_id,

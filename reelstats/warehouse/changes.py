@@ -53,7 +53,7 @@ def start_copy(store: TableStore, rentals: DataFrame) -> None:
 
 def apply_changes(store: TableStore, changes: DataFrame) -> AppliedChanges:
     """Apply rows of the change log to the stored copy, rewriting only the buckets they touch."""
-    versions = changes.selectExpr(*SCHEMAS["rental"].names, "change_id", "op = 'delete' AS is_deleted")
+    versions = changes.withColumn("is_deleted", F.col("op") == "delete").drop("op", "changed_at")
     incoming = materialize(_newest(versions))
     buckets = RENTAL_COPY.partitions_of(incoming)
     stored = store.read(RENTAL_COPY, buckets)

@@ -23,7 +23,7 @@ def sample_folder(scale: str) -> Path:
 
 
 def arrow_table(table: str, rows: Iterable[Sequence]) -> pa.Table:
-    """Rows in declared column order. Times and amounts may be text; missing last values are null."""
+    """Rows in declared column order. Times and amounts may be text; values left off are null."""
     schema = to_arrow_schema(SCHEMAS[table])
 
     def typed(value, kind: pa.DataType):
