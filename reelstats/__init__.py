@@ -6,7 +6,8 @@ folder of Parquet tables or a :class:`Tables`. The jobs live in one package per
 """
 
 from reelstats.session import build_session
+from reelstats.sources.scratch import release_scratch
 from reelstats.sources.store import TableStore
 from reelstats.sources.tables import InputError, Tables
 
-__all__ = ["InputError", "TableStore", "Tables", "build_session"]
+__all__ = ["InputError", "TableStore", "Tables", "build_session", "release_scratch"]

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,11 +21,8 @@ def pattern_labels(text: str, patterns: Sequence[str]) -> Column:
 
 
 def plain_spelling(name: Column) -> Column:
-    """``name`` in Unicode form NFC and lower case, with single spaces inside and none outside."""
-
-    # Spark has no Unicode normalization. Being nested, this reaches workers without the package.
-    @F.pandas_udf("string")
-    def composed(names: pd.Series) -> pd.Series:
-        return names.str.normalize("NFC")
-
-    return F.trim(F.regexp_replace(F.lower(composed(name)), " +", " "))
+    """A non-null ``name`` in form NFC and lower case, single spaces inside and none outside."""
+    # Spark has no function for Unicode normalization, but ships the ICU library that does it.
+    normalizer = F.lit("com.ibm.icu.text.Normalizer")
+    composed = F.java_method(normalizer, F.lit("compose"), name, F.lit(False))
+    return F.trim(F.regexp_replace(F.lower(composed), " +", " "))

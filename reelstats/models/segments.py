@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstats.operators.joins import join_null_safe
-from reelstats.plans.catalogue import category_links
+from reelstats.plans.catalogue import copy_categories
 from reelstats.sources.scratch import materialize_and_count
 from reelstats.sources.tables import Source, Tables, open_tables
 
@@ -49,11 +49,11 @@ def customer_taste_segments(
 
 
 def _profiles(tables: Tables, names: DataFrame, num_names: int) -> DataFrame:
-    links = join_null_safe(category_links(tables), names, ["category_name"])
+    copies = join_null_safe(copy_categories(tables), names, ["category_name"])
     shares = ", ".join(f"count_if(axis = {axis}) / count(*)" for axis in range(num_names))
     return (
         tables.read("rental", "inventory_id", "customer_id")
-        .join(tables.read("inventory").join(links, "film_id"), "inventory_id")
+        .join(copies, "inventory_id")
         .groupBy("customer_id")
         .agg(F.expr(f"array({shares})").cast("array<double>").alias("profile"))
         .join(tables.read("rental_customer", "customer_id"), "customer_id")

@@ -1,10 +1,10 @@
 """Communities by the local moves of the Louvain method (Blondel et al., 2008), made in parallel."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.operators.joins import join_summary
-from reelstats.operators.pairs import mark_hubs, pair_up
+from reelstats.operators.pairs import Memberships, mark_hubs, pair_up
 from reelstats.sources.scratch import materialize, materialize_and_measure
 
 # What one team adds to the ties of each member. Whole numbers sum the same in any order.
@@ -21,7 +21,9 @@ def communities(members: DataFrame) -> DataFrame:
     distinct small ones in a large graph. ``inside_share`` is the part of the node's ties that lies
     within its community.
     """
-    ties = materialize(_ties(members))
+    memberships = mark_hubs(members, ["team"], "node")
+    lowest = memberships.rows.agg(F.min("node")).scalar()
+    ties = materialize(_ties(memberships, lowest))
     strengths = ties.groupBy("node").agg(F.sum("weight").alias("strength"))
     state, totals = materialize_and_measure(
         strengths.withColumn("next_label", F.col("node")),
@@ -40,15 +42,15 @@ def communities(members: DataFrame) -> DataFrame:
         )
         if measured["settled"] >= SETTLED_SHARE * totals["nodes"]:
             break
-    return state.selectExpr("node", "label", "inside / strength AS inside_share")
+    real_nodes = state.where(F.col("node") >= lowest)
+    return real_nodes.selectExpr("node", "label", "inside / strength AS inside_share")
 
 
-def _ties(members: DataFrame) -> DataFrame:
+def _ties(memberships: Memberships, lowest: Column) -> DataFrame:
     """``node, neighbour, weight``: a member's weight in a team is split among the teammates.
 
-    A giant team becomes a node of its own, with an id below all others, tied to each member.
+    A giant team becomes a node of its own, with an id below the ``lowest``, tied to each member.
     """
-    memberships = mark_hubs(members, ["team"], "node")
     ordinary = memberships.rows.where("hub_bit = 0")
     sized = join_summary(ordinary, ordinary.groupBy("team").count(), ["team"])
     ties = (
@@ -59,7 +61,6 @@ def _ties(members: DataFrame) -> DataFrame:
     )
     if not memberships.hubs:
         return ties
-    lowest = memberships.rows.agg(F.min("node")).scalar()
     spokes = (
         memberships.rows.where("hub_bit != 0")
         .withColumn("hub", lowest - 1 - F.bit_count(F.col("hub_bit") - 1))

@@ -90,7 +90,9 @@ class _Neighbours:
         num_rows = F.ceil(F.col("count") / NEIGHBOURS_PER_ROW)
         lists = materialize(
             join_summary(edges, edges.groupBy("node").count(), ["node"])
-            .groupBy("node", F.pmod(F.xxhash64("neighbour"), num_rows).alias("row"))
+            .withColumn("row", F.pmod(F.xxhash64("neighbour"), num_rows))
+            .repartition("node", "row")
+            .groupBy("node", "row")
             .agg(F.collect_list("neighbour").alias("neighbours"))
         )
         if not memberships.hubs:

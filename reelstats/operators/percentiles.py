@@ -1,4 +1,4 @@
-"""Exact percentiles by selection, without sorting or shuffling the rows."""
+"""Exact percentiles by selection, which sorts only the values near each percentile."""
 
 from collections.abc import Sequence
 
@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.operators.joins import join_null_safe
+from reelstats.operators.running import running_sum, with_running
 
 
 def exact_percentiles(
-    rows: DataFrame, by: Sequence[str], value: str, percents: Sequence[int], bucket_bits: int = 23
+    rows: DataFrame, by: Sequence[str], value: str, percents: Sequence[int], bucket_bits: int = 30
 ) -> DataFrame:
     """Per group: ``num_values``, their exact ``total``, and a column ``p<percent>`` per percent.
 
     A percentile is the value at position ceil(percent * n / 100) in ascending order; ``value``
     must be an integer that is never null. One pass counts values in buckets ``2 ** bucket_bits``
-    wide and finds the bucket that holds each position. A second counts the single values in just
-    those buckets. Both windows are bounded by the range of the values, not by the number of rows:
-    for microseconds, under 4 million buckets per year and about 8 million values per bucket.
+    wide and finds the bucket that holds each position. A second counts through the distinct values
+    of just those buckets. The number of buckets depends on the range of the values, not on the
+    number of rows: for microseconds there are 30,000 to a year.
     """
     bucketed = rows.select(*by, value, F.shiftright(value, bucket_bits).alias("bucket"))
     targets = _buckets_holding(bucketed, by, value, percents)
@@ -25,10 +26,9 @@ def exact_percentiles(
     counts = (
         join_null_safe(bucketed, targets, [*by, "bucket"]).groupBy(*target_columns, value).count()
     )
-    reached = F.sum("count").over(Window.partitionBy(*by, "percent").orderBy(value))
     lowest = [F.min(F.when(F.col("percent") == p, F.col(value))).alias(f"p{p}") for p in percents]
     return (
-        counts.withColumn("reached", reached)
+        with_running(counts, [*by, "percent"], [value], reached=running_sum("count"))
         .where("reached >= position_in_bucket")
         .groupBy(*by, "num_values", "total")
         .agg(*lowest)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.operators.joins import join_summary
 from reelstats.sources.tables import Tables
 
 
@@ -32,14 +33,18 @@ def category_links(tables: Tables, *film_columns: str) -> DataFrame:
     )
 
 
+def copy_categories(tables: Tables) -> DataFrame:
+    """:func:`category_links` for each copy, with its ``inventory_id``."""
+    return join_summary(tables.read("inventory"), category_links(tables), ["film_id"])
+
+
 def castings(tables: Tables) -> DataFrame:
     """``actor_id, film_id`` once per known actor who is in a known film."""
     return (
         tables.read("film_actor")
-        .join(tables.read("actor", "actor_id"), "actor_id")
-        .join(tables.read("film", "film_id"), "film_id")
-        .select("actor_id", "film_id")
         .distinct()
+        .join(tables.read("film", "film_id"), "film_id")
+        .join(tables.read("actor", "actor_id"), "actor_id")
     )
 
 
@@ -53,8 +58,7 @@ def actor_films_per_category(tables: Tables) -> DataFrame:
         "film_id", "category_name", titled_links.alias("num_titled")
     )
     return (
-        tables.read("film_actor")
-        .join(films, "film_id")
+        join_summary(tables.read("film_actor"), films, ["film_id"])
         .groupBy("category_name", "actor_id")
         .agg(F.sum("num_titled").alias("total_films"))
         .join(tables.read("actor"), "actor_id")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelstats.functions.clock import rental_seconds
 from reelstats.functions.money import sum_money
 from reelstats.operators.joins import join_summary
-from reelstats.plans.catalogue import category_links
+from reelstats.plans.catalogue import category_links, copy_categories
 from reelstats.plans.customers import customer_cities
 from reelstats.sources.tables import Tables
 
@@ -55,8 +55,7 @@ def rentals_per_film(tables: Tables) -> DataFrame:
 
 def with_categories(tables: Tables, rentals: DataFrame) -> DataFrame:
     """``rentals`` once per name of their film's categories, with ``film_id`` and ``num_links``."""
-    copies = tables.read("inventory").join(category_links(tables), "film_id")
-    return rentals.join(copies, "inventory_id")
+    return rentals.join(copy_categories(tables), "inventory_id")
 
 
 def rentals_per_actor_name(tables: Tables, rentals: DataFrame) -> DataFrame:

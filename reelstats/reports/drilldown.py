@@ -12,13 +12,14 @@ from reelstats.functions.clock import rental_seconds, to_hours
 from reelstats.functions.text import full_name, pattern_labels
 from reelstats.operators.joins import join_null_safe, union_all
 from reelstats.operators.ranking import largest_first, with_dense_rank
-from reelstats.plans.catalogue import category_links, copies_per_film, film_copies
+from reelstats.plans.catalogue import category_links, copies_per_film
 from reelstats.plans.customers import CITY_PATTERNS, customer_cities
 from reelstats.plans.rentals import (
     rentals_per_actor_name,
     rentals_per_film,
     revenue_per_category,
     time_per_category_and_city,
+    with_categories,
 )
 from reelstats.sources.scratch import materialize
 from reelstats.sources.tables import Source, open_tables
@@ -156,14 +157,12 @@ def all_city_group_customers(
 
 
 def rental_details(spark: SparkSession, source: Source) -> DataFrame:
-    """List each rental with its film, category and city, once per category link."""
+    """List each rental with its film, category and city, once per category name."""
     tables = open_tables(spark, source)
-    links = tables.read("film_category").join(tables.read("category"), "category_id")
     return (
-        tables.read("rental", "rental_id", "inventory_id", "customer_id")
+        with_categories(tables, tables.read("rental", "rental_id", "inventory_id", "customer_id"))
         .join(customer_cities(tables, "customer_id"), "customer_id")
-        .join(film_copies(tables).join(links, "film_id"), "inventory_id")
-        .select("rental_id", "customer_id", "film_id", F.col("name").alias("category_name"), "city")
+        .select("rental_id", "customer_id", "city", "film_id", "category_name", "num_links")
     )
 
 

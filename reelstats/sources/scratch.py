@@ -53,9 +53,10 @@ def _shared_root(spark: SparkSession) -> str:
         return shared.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    return _single_machine_root()
+    return f"file://{_single_machine_folder().name}"
 
 
 @cache
-def _single_machine_root() -> str:
-    return f"file://{tempfile.mkdtemp(prefix='reelstats-')}"
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    """A folder that lasts as long as this process, for a local session that names none."""
+    return tempfile.TemporaryDirectory(prefix="reelstats-", ignore_cleanup_errors=True)

@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 from reelstats.functions.clock import to_hours
 from reelstats.operators.joins import add_up
 from reelstats.operators.ranking import largest_first
+from reelstats.plans.changes import (
+    VERSION_COLUMNS,
+    effective_changes,
+    existing_rentals,
+    logged_versions,
+    original_versions,
+)
 from reelstats.plans.customers import CITY_PATTERNS, customer_conditions
 from reelstats.plans.rentals import rentals_per_actor_name, revenue_per_category, time_per_category
 from reelstats.reports.standard import most_rented_names
-from reelstats.sources.store import Output, StoredTable, TableStore
+from reelstats.sources.store import Output, StoredTable, TableStore, id_bucket
 from reelstats.sources.tables import Source, open_tables
 from reelstats.streaming.runner import CATCH_UP, Pace, follow
-from reelstats.warehouse.changes import RENTAL_COPY, apply_changes, start_copy
 
 CATEGORY_REVENUE = StoredTable(
     "category_revenue",
@@ -22,6 +28,7 @@ CATEGORY_REVENUE = StoredTable(
 )
 NAME_TOTALS = StoredTable("name_totals", "first_name string, last_name string, num_rentals bigint")
 TOP_ACTORS = StoredTable("top_actors", "actor_name string, num_rentals bigint")
+APPLIED_CHANGES = StoredTable("applied_changes", VERSION_COLUMNS, id_bucket("rental_id"))
 CITY_GROUP_TIME = StoredTable(
     "city_group_time",
     "condition string, category_name string, num_rentals bigint, num_timed bigint, "
@@ -88,6 +95,8 @@ def stream_rental_hours_from_changes(
 
     The totals start from the rental table. Each batch of the change log takes back what its
     rentals had added and adds their new versions. Seconds are exact decimals, so nothing drifts.
+    Only the changes are stored beside the totals, so the other input tables must stay as they are
+    for as long as the same output is used.
     """
     tables = open_tables(spark, source)
     changes = tables.read_stream("rental_change", pace.max_files_per_batch)
@@ -100,14 +109,17 @@ def stream_rental_hours_from_changes(
         store.replace(CITY_GROUP_TIME, totals.where("num_rentals > 0"))
 
     def update(batch: DataFrame) -> None:
-        applied = apply_changes(store, batch)
-        taken_back = applied.before.withColumn("sign", F.lit(-1))
-        count_in(taken_back.unionByName(applied.after.withColumn("sign", F.lit(1))))
-
-    if RENTAL_COPY.name not in store.table_names:
+        incoming = logged_versions(batch)
+        applied = store.read(APPLIED_CHANGES, APPLIED_CHANGES.partitions_of(incoming))
+        known = original_versions(tables.read("rental")).unionByName(applied)
+        superseded, newer = effective_changes(known, incoming)
+        store.append(APPLIED_CHANGES, newer)
+        taken_back = existing_rentals(superseded).withColumn("sign", F.lit(-1))
+        count_in(taken_back.unionByName(existing_rentals(newer).withColumn("sign", F.lit(1))))
+
+    if CITY_GROUP_TIME.name not in store.table_names:
         with store.transaction():
-            start_copy(store, tables.read("rental"))
-            count_in(store.read(RENTAL_COPY).withColumn("sign", F.lit(1)))
+            count_in(tables.read("rental").withColumn("sign", F.lit(1)))
     follow(changes, store, update, pace)
     hours = F.when(F.col("num_timed") > 0, to_hours("seconds")).alias("total_rental_hours")
     return store.read(CITY_GROUP_TIME).select("condition", "category_name", "num_rentals", hours)

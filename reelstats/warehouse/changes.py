@@ -1,31 +1,18 @@
 """A stored copy of the rental table that follows the change log."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reelstats.operators.ranking import top_per_group
-from reelstats.sources.schemas import SCHEMAS, ddl
-from reelstats.sources.scratch import materialize
+from reelstats.plans.changes import (
+    VERSION_COLUMNS,
+    effective_changes,
+    existing_rentals,
+    logged_versions,
+    original_versions,
+)
 from reelstats.sources.store import Output, StoredTable, TableStore, id_bucket
 from reelstats.sources.tables import Source, open_tables
 
-# Each rental remembers the change that set it, and a deleted one stays as a marked row. An older
-# change that turns up in a later run therefore cannot undo a newer one.
-RENTAL_COPY = StoredTable(
-    "rental_copy",
-    f"{ddl('rental')}, change_id bigint, is_deleted boolean",
-    partition_by=id_bucket("rental_id"),
-)
-
-
-@dataclass(frozen=True)
-class AppliedChanges:
-    """The rentals that some changes were about, as they were before and are after."""
-
-    before: DataFrame
-    after: DataFrame
+RENTAL_COPY = StoredTable("rental_copy", VERSION_COLUMNS, partition_by=id_bucket("rental_id"))
 
 
 def merge_rental_changes(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -33,41 +20,19 @@ def merge_rental_changes(spark: SparkSession, source: Source, output: Output = N
 
     The first run copies the rental table. For each rental the change with the highest id decides:
     a delete removes it, and anything else sets the whole row. Changes may arrive repeatedly, out
-    of order, and spread over any number of runs.
+    of order, and spread over any number of runs. Only buckets with a new change are rewritten.
     """
     tables = open_tables(spark, source)
-    changes = tables.read("rental_change")
+    incoming = logged_versions(tables.read("rental_change"))
     store = TableStore(spark, output)
     if RENTAL_COPY.name not in store.table_names:
         with store.transaction():
-            start_copy(store, tables.read("rental"))
-    with store.transaction():
-        apply_changes(store, changes)
-    return _present(store.read(RENTAL_COPY))
-
+            store.replace(RENTAL_COPY, original_versions(tables.read("rental")))
 
-def start_copy(store: TableStore, rentals: DataFrame) -> None:
-    """Store ``rentals`` as they are before any change."""
-    store.replace(RENTAL_COPY, rentals.selectExpr("*", "NULL AS change_id", "false AS is_deleted"))
-
-
-def apply_changes(store: TableStore, changes: DataFrame) -> AppliedChanges:
-    """Apply rows of the change log to the stored copy, rewriting only the buckets they touch."""
-    versions = changes.withColumn("is_deleted", F.col("op") == "delete").drop("op", "changed_at")
-    incoming = materialize(_newest(versions))
-    buckets = RENTAL_COPY.partitions_of(incoming)
-    stored = store.read(RENTAL_COPY, buckets)
-    before = materialize(stored.join(incoming, "rental_id", "left_semi"))
-    after = _newest(before.unionByName(incoming))
-    untouched = stored.join(incoming, "rental_id", "left_anti")
-    store.replace(RENTAL_COPY, untouched.unionByName(after), buckets)
-    return AppliedChanges(_present(before), _present(after))
-
-
-def _newest(versions: DataFrame) -> DataFrame:
-    newest_first = [F.desc_nulls_last("change_id")]
-    return top_per_group(versions, ["rental_id"], newest_first, 1).drop("position")
-
-
-def _present(versions: DataFrame) -> DataFrame:
-    return versions.where("NOT is_deleted").select(SCHEMAS["rental"].names)
+    known = store.read(RENTAL_COPY, RENTAL_COPY.partitions_of(incoming))
+    _, newer = effective_changes(known, incoming)
+    buckets = RENTAL_COPY.partitions_of(newer)
+    unchanged = store.read(RENTAL_COPY, buckets).join(newer, "rental_id", "left_anti")
+    with store.transaction():
+        store.replace(RENTAL_COPY, unchanged.unionByName(newer), buckets)
+    return existing_rentals(store.read(RENTAL_COPY))
