@@ -2,6 +2,7 @@ import pytest
 from hypothesis import HealthCheck, Phase, settings
 
 from reelstats import build_session
+from reelstats.operators import joins, pairs
 from tests import inputs, support
 
 settings.register_profile(
@@ -45,6 +46,14 @@ def like_a_cluster(spark):
         yield
 
 
+@pytest.fixture
+def small_limits(monkeypatch):
+    """Let groups of a few dozen rows take the paths meant for giant ones."""
+    monkeypatch.setattr(joins, "TILE_SIZE", 6)
+    monkeypatch.setattr(pairs, "MIN_HUB_SIZE", 10)
+    monkeypatch.setattr(pairs, "MAX_HUBS", 5)
+
+
 @pytest.fixture(scope="session")
 def sample():
     return support.sample_folder("sf0.01")

@@ -1,5 +1,6 @@
 """Building small inputs, and comparing a job's rows with those of its plain SQL."""
 
+import itertools
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -7,12 +8,15 @@ from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelstats.plain_sql import plain_sql
 from reelstats.sources.schemas import SCHEMAS
@@ -40,9 +44,10 @@ def add_file(folder: Path, table: str, rows: pa.Table | Iterable[Sequence]) -> N
     files = folder / f"{table}.parquet"
     files.mkdir(parents=True, exist_ok=True)
     number = len(list(files.iterdir()))
-    path = files / f"part-{number:04d}.parquet"
-    pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(table, rows), path)
-    os.utime(path, (path.stat().st_mtime + number,) * 2)
+    draft = files / "_draft"
+    pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(table, rows), draft)
+    os.utime(draft, (draft.stat().st_mtime + number,) * 2)
+    draft.rename(files / f"part-{number:04d}.parquet")
 
 
 def write_tables(folder: Path, **tables: Iterable[Sequence]) -> Path:
@@ -52,6 +57,13 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> Path:
     return folder
 
 
+def frame(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame with the DDL ``columns``, built without starting Python workers."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def database(folder: Path) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB connection with a view of each table in ``folder``."""
     connection = duckdb.connect()
@@ -110,6 +122,23 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def failing_at(owner: type, method: str, call: int = 1, afterwards: bool = False) -> Iterator[None]:
+    """Expect the block to be stopped by a failure just before or after one call of a method."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def failing(*arguments, **keywords):
+        if next(calls) != call:
+            return original(*arguments, **keywords)
+        if afterwards:
+            original(*arguments, **keywords)
+        raise OSError("stopped by the test")
+
+    with mock.patch.object(owner, method, failing):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float | Decimal)]
     return exact, [float(value) for value in row if isinstance(value, float | Decimal)]
