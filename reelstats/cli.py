@@ -46,7 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     run.set_defaults(command=_run)
 
-    superseded = commands.add_parser("superseded", help="name an output's outdated folders")
+    superseded = commands.add_parser("superseded", help="name an output's outdated paths")
     superseded.add_argument("output", metavar="FOLDER")
     superseded.set_defaults(command=_superseded)
     return parser
@@ -74,8 +74,8 @@ def _describe(arguments: argparse.Namespace) -> None:
 
 
 def _superseded(arguments: argparse.Namespace) -> None:
-    for folder in TableStore(build_session(), arguments.output).superseded_folders():
-        print(folder)
+    for path in TableStore(build_session(), arguments.output).superseded_paths():
+        print(path)
 
 
 def _run(arguments: argparse.Namespace) -> None:

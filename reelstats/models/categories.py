@@ -12,6 +12,8 @@ from reelstats.sources.tables import Source, open_tables
 # A word's own spread over categories and the overall one weigh the same at this many films, which
 # keeps rare words such as names from deciding.
 PRIOR_FILMS = 60
+# Evidence is summed in whole millionths, so that near ties do not depend on the order of rows.
+EVIDENCE_SCALE = 1_000_000
 
 
 def film_category_prediction(spark: SparkSession, source: Source) -> DataFrame:
@@ -28,37 +30,33 @@ def film_category_prediction(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.collect_list("category_name").alias("labels"))
     )
     # Every film gets the empty word, which gives it a score for every category.
-    words = r"array_union(split(lower(description), '\\P{L}+'), array(''))"
-    films = materialize(
+    word = r"explode(array_union(split(lower(description), '\\P{L}+'), array('')))"
+    words = materialize(
         spread(tables.read("film", "film_id", "description"), ["film_id"])
         .where(F.col("description").rlike("[A-Za-z]"))
         .join(labels, "film_id", "left")
-        .selectExpr("film_id", "coalesce(labels, array()) AS labels", f"{words} AS words")
+        .selectExpr("film_id", "coalesce(labels, array()) AS labels", f"{word} AS word")
     )
-    best = top_per_group(_scores(films), ["film_id"], largest_first("score", "label"), 1)
+    films = words.where("word = ''")
+    best = top_per_group(_scores(words), ["film_id"], largest_first("score", "label"), 1)
     return films.join(best, "film_id", "left").selectExpr(
         "film_id", "size(labels) > 0 AS is_labelled", "label AS predicted_category"
     )
 
 
-def _scores(films: DataFrame) -> DataFrame:
+def _scores(words: DataFrame) -> DataFrame:
     """``film_id, label, score`` for every label that some other film has."""
-    counts = materialize(
-        films.withColumn("label", F.explode("labels"))
-        .withColumn("word", F.explode("words"))
-        .groupBy("label", "word")
-        .count()
-    )
+    labelled = words.withColumn("label", F.explode("labels"))
+    counts = materialize(labelled.groupBy("label", "word").count())
     sizes = counts.where("word = ''").selectExpr("label", "count AS label_size")
-    model = counts.join(sizes, "label").withColumn("total", sizes.agg(F.sum("label_size")).scalar())
-    # A decimal sum does not depend on row order, so neither do near ties.
-    evidence = f"cast(log1p((count - own) / ({PRIOR_FILMS} * prior)) AS decimal(8, 6))"
+    total = sizes.agg(F.sum("label_size")).scalar()
+    model = materialize(counts.join(sizes, "label").withColumn("total", total))
+    evidence = f"bigint({EVIDENCE_SCALE} * log1p((count - own) / ({PRIOR_FILMS} * prior)))"
     return (
-        films.select("film_id", "labels", F.explode("words").alias("word"))
-        .join(model, "word")
+        words.join(model, "word")
         .withColumn("own", F.expr("int(array_contains(labels, label))"))
         .where("count > own")
         .withColumn("prior", F.expr("(label_size - own) / (total - size(labels))"))
         .groupBy("film_id", "label")
-        .agg(F.expr(f"log(max(prior)) + sum({evidence}) AS score"))
+        .agg(F.expr(f"log(max(prior)) + sum({evidence}) / {EVIDENCE_SCALE} AS score"))
     )

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,18 +13,19 @@ from reelstats.sources.scratch import materialize_and_measure
 def fitted_probability(examples: DataFrame, features: Sequence[str], outcome: str) -> Column:
     """Fit the boolean ``outcome`` and return its chance as an expression over ``features``.
 
-    Unless the examples show both outcomes, the chance is the same for every row.
+    Examples whose features agree to two decimals are fitted as one weighted row, so the optimizer's
+    passes read a small table. Unless both outcomes occur, the chance is the same for every row.
     """
-    vectors = examples.select(
-        array_to_vector(F.array(*features).cast("array<double>")).alias("features"),
-        F.col(outcome).cast("double").alias("label"),
-    )
-    vectors, seen = materialize_and_measure(
-        vectors, total=F.count("*"), positive=F.count_if(F.col("label") == 1)
+    cells = [(F.rint(F.col(name) * 100) / 100).alias(name) for name in features]
+    weighted, seen = materialize_and_measure(
+        examples.groupBy(*cells, F.col(outcome).cast("int").alias("label")).count(),
+        total=F.expr("coalesce(sum(count), 0)"),
+        positive=F.expr("coalesce(sum(count * label), 0)"),
     )
     if seen["positive"] in (0, seen["total"]):
         return F.lit(smoothed_share(seen["positive"], seen["total"]))
-    model = LogisticRegression(regParam=1e-3, tol=1e-5).fit(vectors)
+    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(weighted)
+    model = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-5).fit(vectors)
     terms = [F.col(name) * float(weight) for name, weight in zip(features, model.coefficients)]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 

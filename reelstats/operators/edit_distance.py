@@ -10,7 +10,7 @@ until every bucket is small.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.operators.joins import union_all, with_suffix
+from reelstats.operators.joins import spread, union_all, with_suffix
 from reelstats.operators.pairs import pair_up
 from reelstats.sources.scratch import materialize, materialize_and_count
 
@@ -56,7 +56,7 @@ def _candidates(texts: DataFrame, max_edits: int) -> DataFrame:
         "text AS rest",
         "length(text) - coalesce(excess, 0) AS width",
     )
-    entries = entries.where("width >= 0")
+    entries = spread(entries.where("width >= 0"), ["id"])
     settled = []
     while True:
         entries = materialize(_cut_segments(entries, max_edits))

@@ -42,7 +42,8 @@ def frequent_sets(members: DataFrame, by: Sequence[str], item: str, min_shared:
         grown = materialize(_grown(materialize(rows.join(large, branch, "left_semi")), branch))
         tallies.append(materialize(_tally(listed, grown)))
         known = union_all(tallies).where(F.size("items") == set_size)
-        frequent = _frequent(known.join(grown, "items", "left_semi"), min_shared)
+        in_question = known.join(grown.select("items").distinct(), "items", "left_semi")
+        frequent = _frequent(in_question, min_shared)
         rows = materialize(join_summary(grown, frequent, ["items"], "left_semi").drop("items"))
     return _frequent(union_all([*tallies, _tally(_subsets(rows, branch))]), min_shared)
 

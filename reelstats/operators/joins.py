@@ -51,7 +51,7 @@ def without_known(batch: DataFrame, known: DataFrame, keys: Sequence[str]) -> Da
     batch be broadcast, so that ``known`` is only scanned.
     """
     keys = list(keys)
-    repeated = known.select(keys).join(batch.select(keys), keys, "left_semi")
+    repeated = known.select(keys).join(batch.select(keys).distinct(), keys, "left_semi")
     return batch.join(repeated, keys, "left_anti")
 
 

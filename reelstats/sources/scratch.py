@@ -6,6 +6,9 @@ it also tells the optimizer its true size, so later joins choose their strategy
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,11 +17,12 @@ from pyspark.sql import functions as F
 from reelstats.sources.files import Location
 
 _RUN_FOLDER = f"reelstats-{uuid.uuid4().hex}"
+_current_folder = ContextVar("scratch folder", default=_RUN_FOLDER)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path inside this run's own scratch folder."""
-    return f"{_shared_root(spark)}/{_RUN_FOLDER}/{label}-{uuid.uuid4().hex}"
+    return f"{_shared_root(spark)}/{_current_folder.get()}/{label}-{uuid.uuid4().hex}"
 
 
 def release_scratch(spark: SparkSession) -> None:
@@ -26,6 +30,18 @@ def release_scratch(spark: SparkSession) -> None:
     Location(spark, f"{_shared_root(spark)}/{_RUN_FOLDER}").remove()
 
 
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give a block a scratch folder of its own, and remove that folder when the block ends."""
+    folder = f"{_RUN_FOLDER}/block-{uuid.uuid4().hex}"
+    outer = _current_folder.set(folder)
+    try:
+        yield
+    finally:
+        _current_folder.reset(outer)
+        Location(spark, f"{_shared_root(spark)}/{folder}").remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return a DataFrame that reads the written result."""
     spark = rows.sparkSession
@@ -51,7 +67,7 @@ def _shared_root(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return shared.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     return f"file://{_single_machine_folder().name}"
 

@@ -8,13 +8,14 @@ the folders that are current::
     <output>/_commits/<number>.json
 
 A run that stops before its commit has changed nothing that a reader sees. Nothing is ever
-deleted here; :meth:`TableStore.superseded_folders` tells a retention job what may go. An output
+deleted here; :meth:`TableStore.superseded_paths` tells a retention job what may go. An output
 folder takes one writer at a time.
 """
 
 import copy
 import json
 import os
+import re
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
@@ -32,12 +33,15 @@ Output = str | os.PathLike | None
 NULL_PARTITION = "none"
 MAX_FOLDERS_PER_PARTITION = 32
 
+# A write is named by the commit it is meant for, and a random part that tells attempts apart.
+_WRITE_NAME = re.compile(r"(\d{12})-[0-9a-f]{12}")
+
 
 @dataclass(frozen=True)
 class StoredTable:
     """An output table: its name, its columns in DDL, and the SQL expression that divides it.
 
-    The expression must give few different values, such as months or :func:`id_bucket` numbers.
+    The expression must give few different values, such as months or an :func:`id_range`.
     """
 
     name: str
@@ -57,25 +61,33 @@ class StoredTable:
         return [row[0] for row in rows.select(self.partition()).distinct().collect()]
 
 
-def id_bucket(column: str) -> str:
-    """SQL for one of 1,024 buckets that keeps runs of about a million ids together.
+def id_range(column: str) -> str:
+    """SQL for the first id of the range that an id lies in.
 
-    Ids issued at about the same time share a bucket, so a batch of recent rows touches few.
+    Ids issued at about the same time share a range, so a batch of recent rows touches few. Ranges
+    are at least 65,536 wide and widen with the ids, 32 to each doubling, so that a table of any
+    size has a few thousand at most.
     """
-    return f"pmod(xxhash64(shiftright({column}, 20)), 1024)"
+    free_bits = f"greatest(16, int(log2(abs(double({column})))) - 5)"
+    return f"shiftleft(shiftright({column}, {free_bits}), {free_bits})"
 
 
 class TableStore:
-    """The tables in one output folder. Without a folder, they go to this run's scratch space."""
+    """The tables in one output folder. Without a folder, they go to this run's scratch space.
+
+    A writer that builds on what it stored before names itself as ``owner``, and is refused if the
+    folder has another.
+    """
 
-    def __init__(self, spark: SparkSession, output: Output = None):
+    def __init__(self, spark: SparkSession, output: Output = None, owner: str | None = None):
         self.spark = spark
         path = scratch_folder(spark, "output") if output is None else os.fspath(output)
         self.folder = Location(spark, path)
-        commits = [name for name in (self.folder / "_commits").children() if name.endswith(".json")]
         self._state = {"commit": 0, "batch_id": -1, "tables": {}}
-        if commits:
-            self._state = json.loads((self.folder / f"_commits/{commits[-1]}").read_text())
+        if commits := self._commit_files():
+            self._state = json.loads((self.folder / commits[-1]).read_text())
+        if owner is not None and self._state.setdefault("owner", owner) != owner:
+            raise ValueError(f"{path} belongs to {self._state['owner']}, not to {owner}")
 
     @property
     def table_names(self) -> list[str]:
@@ -118,7 +130,7 @@ class TableStore:
                 self._state["batch_id"] = batch_id
             draft = self.folder / f"_commits/{uuid.uuid4().hex}.draft"
             draft.write_text(json.dumps(self._state, indent=1))
-            draft.rename_to(self.folder / f"_commits/{self._state['commit']:012d}.json")
+            draft.rename_to(self.folder / _commit_file(self._state["commit"]))
         except BaseException:
             self._state = before
             raise
@@ -147,19 +159,31 @@ class TableStore:
         if fragmented:
             self.replace(table, self.read(table, fragmented), fragmented)
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that hold no current row, to be deleted while no job or reader is running."""
-        superseded = []
+    def superseded_paths(self) -> list[str]:
+        """The folders and commit files that only readers of an earlier commit still need."""
+        latest = _commit_file(self._state["commit"])
+        superseded = [commit for commit in self._commit_files() if commit < latest]
         for table in self.table_names:
             current = {folder for folders in self._folders(table).values() for folder in folders}
-            for name in (self.folder / table).children():
-                write = f"{table}/{name}"
+            for write in self._finished_writes(table):
                 parts = self._partition_folders(write).values()
                 if current.isdisjoint([write, *parts]):
                     superseded.append(write)
                 else:
                     superseded.extend(part for part in parts if part not in current)
-        return [f"{self.folder}/{folder}" for folder in superseded]
+        return [f"{self.folder}/{path}" for path in superseded]
+
+    def _commit_files(self) -> list[str]:
+        names = (self.folder / "_commits").children()
+        return [f"_commits/{name}" for name in names if name.endswith(".json")]
+
+    def _finished_writes(self, table: str) -> list[str]:
+        """A table's write folders, without any that a running job has yet to commit."""
+        return [
+            f"{table}/{name}"
+            for name in (self.folder / table).children()
+            if (write := _WRITE_NAME.fullmatch(name)) and int(write[1]) <= self._state["commit"]
+        ]
 
     def _folders(self, table: str) -> dict[str, list[str]]:
         return self._state["tables"].get(table, {}).get("folders", {})
@@ -183,3 +207,7 @@ class TableStore:
             for name in (self.folder / write).children()
             if name.startswith("part=")
         }
+
+
+def _commit_file(number: int) -> str:
+    return f"_commits/{number:012d}.json"

@@ -1,17 +1,17 @@
-"""Figures per day that late rentals may still revise. A batch reads only the days it touches."""
+"""Figures per day that late rentals may still revise. A batch reads only the months it touches."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.functions.clock import day_of
-from reelstats.operators.joins import add_up, without_known
+from reelstats.operators.joins import add_up, spread, without_known
 from reelstats.operators.ranking import largest_first, top_per_group
 from reelstats.plans.catalogue import film_copies
 from reelstats.plans.customers import customer_cities
 from reelstats.sources.scratch import materialize
-from reelstats.sources.store import Output, StoredTable, TableStore
+from reelstats.sources.store import Output, StoredTable
 from reelstats.sources.tables import Source, Tables, open_tables
-from reelstats.streaming.runner import CATCH_UP, Pace, follow
+from reelstats.streaming.runner import CATCH_UP, Pace, follow, stream_output
 
 _BY_MONTH = "trunc(rental_day, 'month')"
 
@@ -37,7 +37,7 @@ def stream_daily_city_rentals(
     """
     tables = open_tables(spark, source)
     cities = customer_cities(tables, "customer_id")
-    store = TableStore(spark, output)
+    store = stream_output(spark, output, stream_daily_city_rentals)
 
     def update(rentals: DataFrame) -> None:
         visit = ["customer_id", "rental_day"]
@@ -72,7 +72,7 @@ def stream_trending_films(
     """
     tables = open_tables(spark, source)
     copies = film_copies(tables)
-    store = TableStore(spark, output)
+    store = stream_output(spark, output, stream_trending_films, n=n, window_days=window_days)
     window_start = _each_day(range(1 - window_days, 1)).alias("window_start")
     sharing_a_window = _each_day(range(1 - window_days, window_days)).alias("rental_day")
 
@@ -84,9 +84,12 @@ def stream_trending_films(
         )
         store.append(FILM_DAYS, counts)
         days = materialize(counts.select("rental_day").distinct())
-        touched = days.select(window_start)
+        # At most ``window_days`` rows per calendar day.
+        touched = F.broadcast(days.select(window_start))
+        nearby = store.read(FILM_DAYS, FILM_DAYS.partitions_of(days.select(sharing_a_window)))
+        # Shuffling a film's few rows per day first saves shuffling each of them once per window.
         totals = (
-            store.read(FILM_DAYS, FILM_DAYS.partitions_of(days.select(sharing_a_window)))
+            spread(nearby, ["film_id"])
             .select("film_id", "num_rentals", window_start)
             .join(touched, "window_start", "left_semi")
             .groupBy("window_start", "film_id")

@@ -7,18 +7,18 @@ from reelstats.functions.clock import SECONDS_PER_HOUR, elapsed_seconds
 from reelstats.operators.joins import union_all, without_known
 from reelstats.sources.schemas import ddl
 from reelstats.sources.scratch import materialize
-from reelstats.sources.store import Output, StoredTable, TableStore, id_bucket
+from reelstats.sources.store import Output, StoredTable, id_range
 from reelstats.sources.tables import Source, open_tables
-from reelstats.streaming.runner import CATCH_UP, Pace, follow
+from reelstats.streaming.runner import CATCH_UP, Pace, follow, stream_output
 
 # A payment is set aside for the first of these that it lacks.
 REQUIRED_COLUMNS = ("rental_id", "amount", "payment_date")
 
 _WITH_STATUS = f"{ddl('payment')}, status string"
-ACCEPTED_PAYMENTS = StoredTable("accepted_payments", _WITH_STATUS, id_bucket("payment_id"))
-QUARANTINED_PAYMENTS = StoredTable("quarantined_payments", _WITH_STATUS, id_bucket("payment_id"))
+ACCEPTED_PAYMENTS = StoredTable("accepted_payments", _WITH_STATUS, id_range("payment_id"))
+QUARANTINED_PAYMENTS = StoredTable("quarantined_payments", _WITH_STATUS, id_range("payment_id"))
 
-_BY_RENTAL = id_bucket("rental_id")
+_BY_RENTAL = id_range("rental_id")
 CHECKOUTS = StoredTable("checkouts", "rental_id bigint, rental_date timestamp_ntz", _BY_RENTAL)
 WAITING_PAYMENTS = StoredTable("waiting_payments", ddl("payment"), _BY_RENTAL)
 UNMATCHED_RENTALS = StoredTable("unmatched_rentals", "rental_id bigint", _BY_RENTAL)
@@ -37,13 +37,13 @@ def stream_payment_ingest(
     A repeat is recognized however long after the original it comes. Returns the accepted and the
     quarantined payments together, with their ``status``.
     """
-    store = TableStore(spark, output)
+    store = stream_output(spark, output, stream_payment_ingest)
     faults = [F.when(F.isnull(column), f"no_{column}") for column in REQUIRED_COLUMNS]
     status = F.coalesce(*faults, F.lit("accepted"))
 
-    def landed(buckets: list[str] | None = None) -> DataFrame:
+    def landed(ranges: list[str] | None = None) -> DataFrame:
         tables = (ACCEPTED_PAYMENTS, QUARANTINED_PAYMENTS)
-        return union_all(store.read(table, buckets) for table in tables)
+        return union_all(store.read(table, ranges) for table in tables)
 
     def update(payments: DataFrame) -> None:
         known = landed(ACCEPTED_PAYMENTS.partitions_of(payments))
@@ -72,32 +72,32 @@ def stream_rental_payment_match(
     columns, until a matching payment arrives. A repeated payment counts once.
     """
     tables = open_tables(spark, source)
-    store = TableStore(spark, output)
+    store = stream_output(spark, output, stream_rental_payment_match, within_hours=within_hours)
 
     def update(arrivals: DataFrame) -> None:
-        buckets = CHECKOUTS.partitions_of(arrivals)
+        ranges = CHECKOUTS.partitions_of(arrivals)
         rentals = arrivals.where("rental_date IS NOT NULL")
         store.append(CHECKOUTS, rentals)
 
         payments = materialize(
             arrivals.where("payment_date IS NOT NULL")
             .drop("rental_date")
-            .unionByName(store.read(WAITING_PAYMENTS, buckets))
+            .unionByName(store.read(WAITING_PAYMENTS, ranges))
             .distinct()
         )
         placed = materialize(
-            payments.join(store.read(CHECKOUTS, buckets), "rental_id").withColumn(
+            payments.join(store.read(CHECKOUTS, ranges), "rental_id").withColumn(
                 "delay_seconds", elapsed_seconds("rental_date", "payment_date")
             )
         )
-        store.replace(WAITING_PAYMENTS, payments.join(placed, "payment_id", "left_anti"), buckets)
+        store.replace(WAITING_PAYMENTS, payments.join(placed, "payment_id", "left_anti"), ranges)
 
         matches = placed.where(F.col("delay_seconds").between(0, within_hours * SECONDS_PER_HOUR))
-        known = store.read(MATCHED_PAYMENTS, buckets)
+        known = store.read(MATCHED_PAYMENTS, ranges)
         store.append(MATCHED_PAYMENTS, without_known(matches, known, ["payment_id"]))
-        unmatched = store.read(UNMATCHED_RENTALS, buckets).unionByName(rentals.select("rental_id"))
+        unmatched = store.read(UNMATCHED_RENTALS, ranges).unionByName(rentals.select("rental_id"))
         paid = matches.select("rental_id").distinct()
-        store.replace(UNMATCHED_RENTALS, unmatched.join(paid, "rental_id", "left_anti"), buckets)
+        store.replace(UNMATCHED_RENTALS, unmatched.join(paid, "rental_id", "left_anti"), ranges)
 
     rentals = tables.read_stream("rental", pace.max_files_per_batch)
     payments = tables.read_stream("payment", pace.max_files_per_batch)

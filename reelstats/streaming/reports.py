@@ -18,9 +18,9 @@ from reelstats.plans.changes import (
 from reelstats.plans.customers import CITY_PATTERNS, customer_conditions
 from reelstats.plans.rentals import rentals_per_actor_name, revenue_per_category, time_per_category
 from reelstats.reports.standard import most_rented_names
-from reelstats.sources.store import Output, StoredTable, TableStore, id_bucket
+from reelstats.sources.store import Output, StoredTable, id_range
 from reelstats.sources.tables import Source, open_tables
-from reelstats.streaming.runner import CATCH_UP, Pace, follow
+from reelstats.streaming.runner import CATCH_UP, Pace, follow, stream_output
 
 CATEGORY_REVENUE = StoredTable(
     "category_revenue",
@@ -28,7 +28,7 @@ CATEGORY_REVENUE = StoredTable(
 )
 NAME_TOTALS = StoredTable("name_totals", "first_name string, last_name string, num_rentals bigint")
 TOP_ACTORS = StoredTable("top_actors", "actor_name string, num_rentals bigint")
-APPLIED_CHANGES = StoredTable("applied_changes", VERSION_COLUMNS, id_bucket("rental_id"))
+APPLIED_CHANGES = StoredTable("applied_changes", VERSION_COLUMNS, id_range("rental_id"))
 CITY_GROUP_TIME = StoredTable(
     "city_group_time",
     "condition string, category_name string, num_rentals bigint, num_timed bigint, "
@@ -44,7 +44,7 @@ def stream_category_revenue(
     Position 1 is the answer of the standard revenue report over the payments seen so far.
     """
     tables = open_tables(spark, source)
-    store = TableStore(spark, output)
+    store = stream_output(spark, output, stream_category_revenue)
     # This window sees one row per category name.
     position = F.row_number().over(Window.orderBy(largest_first("revenue", "category_name")))
 
@@ -71,7 +71,7 @@ def stream_top_actors(
     The count of every name is stored, so a name outside the list can enter it later.
     """
     tables = open_tables(spark, source)
-    store = TableStore(spark, output)
+    store = stream_output(spark, output, stream_top_actors, n=n)
 
     def update(rentals: DataFrame) -> None:
         totals = [store.read(NAME_TOTALS), rentals_per_actor_name(tables, rentals)]
@@ -100,7 +100,7 @@ def stream_rental_hours_from_changes(
     """
     tables = open_tables(spark, source)
     changes = tables.read_stream("rental_change", pace.max_files_per_batch)
-    store = TableStore(spark, output)
+    store = stream_output(spark, output, stream_rental_hours_from_changes, patterns=patterns)
 
     def count_in(signed_rentals: DataFrame) -> None:
         labelled = signed_rentals.join(customer_conditions(tables, patterns), "customer_id")

@@ -5,12 +5,14 @@ streaming state. They keep their state in Parquet tables instead, and update it
 micro-batch with ordinary joins and aggregations, which also get adaptive skew handling.
 """
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from reelstats.sources.store import TableStore
+from reelstats.sources.scratch import temporary_scratch
+from reelstats.sources.store import Output, TableStore
 
 
 @dataclass(frozen=True)
@@ -28,6 +30,11 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def stream_output(spark: SparkSession, output: Output, job: Callable, **parameters) -> TableStore:
+    """Open a stream's output, which only the same job with the same parameters may continue."""
+    return TableStore(spark, output, owner=f"{job.__name__} with {json.dumps(parameters)}")
+
+
 def follow(
     stream: DataFrame, store: TableStore, update: Callable[[DataFrame], None], pace: Pace
 ) -> None:
@@ -39,7 +46,7 @@ def follow(
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.last_batch_id:
-            with store.transaction(batch_id):
+            with temporary_scratch(store.spark), store.transaction(batch_id):
                 update(batch)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}

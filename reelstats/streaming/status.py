@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from reelstats.functions.clock import day_of, month_of, plus_days
 from reelstats.operators.joins import union_all
 from reelstats.sources.scratch import materialize, materialize_and_measure
-from reelstats.sources.store import Output, StoredTable, TableStore, id_bucket
+from reelstats.sources.store import Output, StoredTable, id_range
 from reelstats.sources.tables import Source, open_tables
-from reelstats.streaming.runner import CATCH_UP, Pace, follow
+from reelstats.streaming.runner import CATCH_UP, Pace, follow, stream_output
 
 COPY_STATUS = StoredTable(
     "copy_status",
     "inventory_id bigint, num_rentals bigint, last_rental_id bigint, last_customer_id bigint, "
     "last_rental_at timestamp_ntz, is_out boolean",
-    partition_by=id_bucket("inventory_id"),
+    partition_by=id_range("inventory_id"),
 )
 SESSIONS = StoredTable(
     "sessions",
@@ -32,18 +32,18 @@ def stream_copy_status(
     The last rental is the one with the latest checkout, ties to the highest id. An older rental
     that arrives late is counted but does not displace it.
     """
-    store = TableStore(spark, output)
+    store = stream_output(spark, output, stream_copy_status)
     last = F.struct("last_rental_at", "last_rental_id", "last_customer_id", "is_out")
 
     def update(statuses: DataFrame) -> None:
-        buckets = COPY_STATUS.partitions_of(statuses)
+        ranges = COPY_STATUS.partitions_of(statuses)
         merged = (
-            store.read(COPY_STATUS, buckets)
+            store.read(COPY_STATUS, ranges)
             .unionByName(statuses)
             .groupBy("inventory_id")
             .agg(F.sum("num_rentals").alias("num_rentals"), F.max(last).alias("last"))
         )
-        store.replace(COPY_STATUS, merged.select("inventory_id", "num_rentals", "last.*"), buckets)
+        store.replace(COPY_STATUS, merged.select("inventory_id", "num_rentals", "last.*"), ranges)
 
     statuses = (
         open_tables(spark, source)
@@ -77,7 +77,7 @@ def stream_customer_sessions(
     """
     if quiet_days < 1:
         raise ValueError("quiet_days must be at least 1")
-    store = TableStore(spark, output)
+    store = stream_output(spark, output, stream_customer_sessions, quiet_days=quiet_days)
     reach = plus_days(F.min("session_start"), -quiet_days)
 
     def update(rentals: DataFrame) -> None:

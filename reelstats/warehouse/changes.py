@@ -9,10 +9,10 @@ from reelstats.plans.changes import (
     logged_versions,
     original_versions,
 )
-from reelstats.sources.store import Output, StoredTable, TableStore, id_bucket
+from reelstats.sources.store import Output, StoredTable, TableStore, id_range
 from reelstats.sources.tables import Source, open_tables
 
-RENTAL_COPY = StoredTable("rental_copy", VERSION_COLUMNS, partition_by=id_bucket("rental_id"))
+RENTAL_COPY = StoredTable("rental_copy", VERSION_COLUMNS, partition_by=id_range("rental_id"))
 
 
 def merge_rental_changes(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -20,7 +20,7 @@ def merge_rental_changes(spark: SparkSession, source: Source, output: Output = N
 
     The first run copies the rental table. For each rental the change with the highest id decides:
     a delete removes it, and anything else sets the whole row. Changes may arrive repeatedly, out
-    of order, and spread over any number of runs. Only buckets with a new change are rewritten.
+    of order, and spread over any number of runs. Only id ranges with a new change are rewritten.
     """
     tables = open_tables(spark, source)
     incoming = logged_versions(tables.read("rental_change"))
@@ -31,8 +31,8 @@ def merge_rental_changes(spark: SparkSession, source: Source, output: Output = N
 
     known = store.read(RENTAL_COPY, RENTAL_COPY.partitions_of(incoming))
     _, newer = effective_changes(known, incoming)
-    buckets = RENTAL_COPY.partitions_of(newer)
-    unchanged = store.read(RENTAL_COPY, buckets).join(newer, "rental_id", "left_anti")
+    ranges = RENTAL_COPY.partitions_of(newer)
+    unchanged = store.read(RENTAL_COPY, ranges).join(newer, "rental_id", "left_anti")
     with store.transaction():
-        store.replace(RENTAL_COPY, unchanged.unionByName(newer), buckets)
+        store.replace(RENTAL_COPY, unchanged.unionByName(newer), ranges)
     return existing_rentals(store.read(RENTAL_COPY))

@@ -35,14 +35,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Small inputs planned as if they were large, in a time zone whose clocks change."""
-    values = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "5",
-        "spark.sql.session.timeZone": "America/New_York",
-    }
-    with support.settings(spark, values):
+    with support.settings(spark, support.LIKE_A_CLUSTER):
         yield
 
 

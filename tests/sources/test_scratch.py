@@ -19,7 +19,7 @@ def test_steps_go_to_the_shared_folder_and_only_they_are_released(spark, tmp_pat
     assert [path.name for path in tmp_path.iterdir()] == ["other-job"]
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://master:7077"])
 def test_a_cluster_must_name_a_shared_folder(master):
     session = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -61,12 +61,19 @@ def test_many_appends_are_compacted(spark, store, monkeypatch):
     assert len(store.read(SHELVES, ["1"]).inputFiles()) <= 2
 
 
-def test_superseded_folders_hold_exactly_the_outdated_files(spark, store, tmp_path):
+def test_superseded_paths_hold_exactly_the_outdated_files(spark, store, tmp_path):
     for title in ("Dune", "Ember"):
         with store.transaction():
             store.replace(SHELVES, frame(spark, COLUMNS, [(1, title)]), ["1"])
             store.replace(NOTES, frame(spark, COLUMNS, [(1, title)]))
-    superseded = tuple(f"{folder}/" for folder in store.superseded_folders())
+    superseded = tuple(f"{folder}/" for folder in store.superseded_paths())
     files = [path for path in tmp_path.rglob("part-*") if not str(path).startswith(superseded)]
     current = store.read(SHELVES).inputFiles() + store.read(NOTES).inputFiles()
     assert sorted(f"file://{path}" for path in files) == sorted(current)
+
+
+def test_unfinished_writes_and_foreign_folders_are_not_superseded(spark, store, tmp_path):
+    (tmp_path / "shelves" / "by-hand").mkdir()
+    with store.transaction():
+        store.replace(SHELVES, frame(spark, COLUMNS, FIRST_ROWS))
+        assert TableStore(spark, tmp_path).superseded_paths() == []

@@ -21,6 +21,14 @@ from pyspark.sql.types import StructType
 from reelstats.plain_sql import plain_sql
 from reelstats.sources.schemas import SCHEMAS
 
+# Small inputs planned as if they were large, in a time zone whose clocks change.
+LIKE_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "5",
+    "spark.sql.session.timeZone": "America/New_York",
+}
+
 
 def sample_folder(scale: str) -> Path:
     return Path(os.environ["TEST_DATA_DIR"]) / scale

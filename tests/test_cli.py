@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from reelstats import TableStore, cli
@@ -26,7 +28,8 @@ def test_a_result_is_shown_and_stored(spark, shop, tmp_path, capsys):
     assert_rows(TableStore(spark, tmp_path).read("top_actors_in_category"), [("Di", "Fox", 1)])
 
     cli.main(["superseded", str(tmp_path)])
-    assert len(capsys.readouterr().out.splitlines()) == 1
+    outdated = [Path(line).parent.name for line in capsys.readouterr().out.splitlines()]
+    assert outdated == ["_commits", "top_actors_in_category"]
 
 
 def test_a_stream_keeps_its_tables_in_the_output(spark, shop, tmp_path):

@@ -1,5 +1,6 @@
 """Every job against the plain SQL statement of its result."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -7,33 +8,42 @@ import pytest
 import reelstats
 from reelstats.jobs import JOBS
 from reelstats.plain_sql import plain_sql
-from tests.support import assert_matches_sql
+from tests.support import LIKE_A_CLUSTER, assert_matches_sql
 
 STATED = [name for name, job in JOBS.items() if plain_sql(job)]
 
 
-def test_every_statement_belongs_to_a_job():
-    statements = Path(reelstats.__file__).parent.rglob("*.sql")
-    assert sorted(path.stem for path in statements) == sorted(STATED)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample, messy, empty):
+    """The selected comparisons, run several at a time because one keeps hardly a core busy."""
+    cluster = spark.newSession()
+    for key, value in LIKE_A_CLUSTER.items():
+        cluster.conf.set(key, value)
+    inputs = {"sample": (spark, sample), "messy": (cluster, messy), "empty": (spark, empty)}
 
+    def compare(name: str, data: str) -> int:
+        session, folder = inputs[data]
+        return assert_matches_sql(JOBS[name], JOBS[name](session, folder), folder)
 
-@pytest.mark.parametrize("name", STATED)
-def test_sample_data(spark, sample, name):
-    assert assert_matches_sql(JOBS[name], JOBS[name](spark, sample), sample) > 0
+    selected = [t.callspec.params for t in request.session.items if "comparisons" in t.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(case["name"], case["data"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.usefixtures("like_a_cluster")
 @pytest.mark.parametrize("name", STATED)
-def test_messy_data(spark, messy, name):
-    assert_matches_sql(JOBS[name], JOBS[name](spark, messy), messy)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_empty_tables(spark, empty, name):
-    result = JOBS[name](spark, empty)
-    if name in STATED:
-        assert_matches_sql(JOBS[name], result, empty)
-    elif name == "publish_reports":
-        assert [(row.num_rows, row.total) for row in result.collect()] == [(0, None)] * 7
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("data", ["sample", "messy", "empty"])
+def test_job_matches_its_statement(comparisons, name, data):
+    num_rows = comparisons[name, data].result()
+    assert num_rows > 0 or data != "sample"
+
+
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - STATED))
+def test_other_jobs_run_on_empty_tables(spark, empty, name):
+    rows = JOBS[name](spark, empty).collect()
+    assert [row[1:] for row in rows] == ([(0, None)] * 7 if name == "publish_reports" else [])
+
+
+def test_every_statement_belongs_to_a_job():
+    statements = Path(reelstats.__file__).parent.rglob("*.sql")
+    assert sorted(path.stem for path in statements) == sorted(STATED)

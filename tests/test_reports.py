@@ -3,11 +3,20 @@
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from reelstats import InputError, Tables, TableStore, reports
 from reelstats.reports.publish import STANDARD_REPORTS
-from tests.inputs import SHOP
-from tests.support import assert_matches_sql, assert_rows, failing_at, rows_of, write_tables
+from tests.inputs import SHOP, messy_tables
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    assert_rows,
+    failing_at,
+    rows_of,
+    write_tables,
+)
 
 IN_ORDER = {
     reports.films_per_category: [("Children", 5), ("Drama", 2), ("Comedy", 1), ("children", 1)],
@@ -47,6 +56,19 @@ def test_rows_worked_out_by_hand(spark, shop, report):
     assert_rows(report(spark, shop), (IN_ORDER | IN_ANY_ORDER)[report], ordered=report in IN_ORDER)
 
 
+@given(seed=st.integers(min_value=10), order=st.randoms(use_true_random=True))
+@settings(max_examples=2)
+def test_any_tables_in_any_order_and_any_files(spark, tmp_path_factory, seed, order):
+    folder = tmp_path_factory.mktemp("random")
+    for table, rows in messy_tables(seed).items():
+        order.shuffle(rows)
+        num_files = order.randint(1, 4)
+        for part in range(num_files):
+            add_file(folder, table, rows[part::num_files])
+    for report in STANDARD_REPORTS:
+        assert_matches_sql(report, report(spark, folder), folder)
+
+
 def test_unknown_hours_beat_every_total(spark, tmp_path):
     still_out = (8, 2, 3, "2024-03-21 09:00", None)
     folder = write_tables(tmp_path, **SHOP | {"rental": [*SHOP["rental"], still_out]})

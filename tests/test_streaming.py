@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -83,6 +84,21 @@ def test_changes_take_back_hours_and_then_the_whole_row(feed):
     assert_rows(feed(job, rental_change=[returned]), [])
 
 
+def test_an_output_is_continued_only_by_the_same_job_and_parameters(spark, shop, tmp_path):
+    streaming.stream_customer_sessions(spark, shop, tmp_path)
+    with pytest.raises(ValueError, match="belongs to stream_customer_sessions"):
+        streaming.stream_copy_status(spark, shop, tmp_path)
+    with pytest.raises(ValueError, match='"quiet_days": 3'):
+        streaming.stream_customer_sessions(spark, shop, tmp_path, quiet_days=7)
+
+
+def test_batches_leave_no_scratch_files_behind(spark, shop, tmp_path):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("reelstats-*/*"))
+    streaming.stream_payment_ingest(spark, shop, tmp_path)
+    assert set(scratch.glob("reelstats-*/*")) == before
+
+
 def test_with_an_interval_a_job_keeps_running_until_stopped(spark, tmp_path):
     source, output = write_tables(tmp_path / "input", **SHOP), tmp_path / "output"
     job = streaming.stream_copy_status
