@@ -39,8 +39,8 @@ def approx_category_audience(
     tables = open_tables(spark, source)
     rentals = tables.read("rental", "inventory_id", "customer_id", "rental_date").dropna()
     sketches = (
-        with_categories(tables, rentals)
-        .groupBy("category_name", month_of("rental_date").alias("rental_month"))
+        with_categories(tables, rentals.withColumn("rental_month", month_of("rental_date")))
+        .groupBy("category_name", "rental_month")
         .agg(*_sketched())
     )
     store = TableStore(spark, output)

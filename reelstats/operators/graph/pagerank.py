@@ -11,6 +11,7 @@ from reelstats.operators.pairs import mark_hubs, pair_up
 from reelstats.sources.scratch import materialize, materialize_and_measure
 
 NEIGHBOURS_PER_ROW = 1024
+MAX_PASSES = 500
 
 
 def pagerank(nodes: DataFrame, members: DataFrame, damping: float, tolerance: float) -> DataFrame:
@@ -49,6 +50,8 @@ def pagerank(nodes: DataFrame, members: DataFrame, damping: float, tolerance: fl
         state = state.selectExpr(
             "node", "degree", f"previous + {boost}D * (improved - previous) AS x", "x AS previous"
         )
+    else:
+        raise ArithmeticError(f"PageRank did not come within {tolerance} in {MAX_PASSES} passes")
 
     total = nodes.agg(F.count("*")).scalar() + handed_on
     return nodes.join(state, "node", "left").select(
@@ -61,7 +64,7 @@ def pagerank(nodes: DataFrame, members: DataFrame, damping: float, tolerance: fl
 def _chebyshev_weights(spectral_radius: float) -> Iterator[float]:
     yield 1.0
     weight = 2.0
-    while True:
+    for _ in range(MAX_PASSES - 1):
         weight = 1 / (1 - spectral_radius**2 * weight / 4)
         yield weight
 

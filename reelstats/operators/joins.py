@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelstats.sources.scratch import materialize_and_count
 
 TILE_SIZE = 512
+SPREAD_BYTES_PER_TASK = 256 * 1024
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -61,11 +62,22 @@ def with_suffix(rows: DataFrame, suffix: str, keys: Sequence[str] = ()) -> DataF
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition by ``keys`` at the session's full width, ahead of a step that multiplies rows.
+    """Partition thinly by ``keys``, ahead of a step that multiplies rows.
 
     Adaptive execution sizes partitions by their input, and would leave such a step to few tasks.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(_spread_width(rows), *keys)
+
+
+def _spread_width(rows: DataFrame) -> int:
+    """The session's shuffle partitions, or fewer for a small input, down to one per core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return min(max(cores, estimated_bytes // SPREAD_BYTES_PER_TASK), shuffle_partitions(rows))
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -89,8 +101,9 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
         left = _tiled(left, large, keys, "_left", "_right")
         right = _tiled(right, large, keys, "_right", "_left")
         keys += ["_left_tile", "_right_tile"]
-    joined = spread(left, keys).join(spread(right, keys).hint("merge"), keys)
-    return joined.drop("_left_tile", "_right_tile")
+    width = max(_spread_width(left), _spread_width(right))
+    left, right = left.repartition(width, *keys), right.repartition(width, *keys)
+    return left.join(right.hint("merge"), keys).drop("_left_tile", "_right_tile")
 
 
 def _tiled(rows: DataFrame, sizes: DataFrame, keys: list[str], side: str, other: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelstats.operators.joins import join_null_safe
 from reelstats.operators.running import running_sum, with_running
+from reelstats.sources.scratch import materialize
 
 
 def exact_percentiles(
@@ -21,11 +22,13 @@ def exact_percentiles(
     number of rows: for microseconds there are 30,000 to a year.
     """
     bucketed = rows.select(*by, value, F.shiftright(value, bucket_bits).alias("bucket"))
-    targets = _buckets_holding(bucketed, by, value, percents)
+    targets = materialize(_buckets_holding(bucketed, by, value, percents))
     target_columns = [*by, "num_values", "total", "percent", "position_in_bucket"]
-    counts = (
-        join_null_safe(bucketed, targets, [*by, "bucket"]).groupBy(*target_columns, value).count()
+    # As a filter, the few wanted bucket numbers reach the scan below any joins in ``rows``.
+    near = bucketed.where(
+        F.array_contains(targets.agg(F.collect_set("bucket")).scalar(), F.col("bucket"))
     )
+    counts = join_null_safe(near, targets, [*by, "bucket"]).groupBy(*target_columns, value).count()
     lowest = [F.min(F.when(F.col("percent") == p, F.col(value))).alias(f"p{p}") for p in percents]
     return (
         with_running(counts, [*by, "percent"], [value], reached=running_sum("count"))

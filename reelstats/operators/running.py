@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstats.operators.joins import join_null_safe
-from reelstats.sources.scratch import materialize_and_measure
+from reelstats.operators.joins import join_null_safe, shuffle_partitions
+from reelstats.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -49,12 +49,12 @@ def with_running(
     ``order`` must tell all rows of a group apart. With an empty ``by``, the table is one group.
     """
     # Range bounds come from a sample, so the blocks are written once for both branches to share.
-    blocks, measured = materialize_and_measure(
-        rows.repartitionByRange(*by, *order).withColumn("_block", F.spark_partition_id()),
-        num_blocks=F.coalesce(F.max("_block"), F.lit(0)) + 1,
+    blocks = materialize(
+        rows.repartitionByRange(*by, *order).withColumn("_block", F.spark_partition_id())
     )
+    one_per_task = blocks.repartitionById(shuffle_partitions(rows), "_block")
     in_block = Window.partitionBy("_block", *by).orderBy(*order)
-    partial = blocks.repartitionById(measured["num_blocks"], "_block").withColumns(
+    partial = one_per_task.withColumns(
         {
             name: figure.aggregate(figure.value).over(
                 in_block.rowsBetween(Window.unboundedPreceding, figure.last_row)

@@ -90,19 +90,20 @@ def revenue_per_category(tables: Tables, payments: DataFrame) -> DataFrame:
     )
 
 
-def time_per_category(
-    tables: Tables, rentals: DataFrame, by: Sequence[str], weight: Column | int = 1
-) -> DataFrame:
+def rental_lengths(rentals: DataFrame, weight: int = 1) -> DataFrame:
+    """``inventory_id, customer_id, seconds, weight``: all that totals of time need to shuffle."""
+    seconds = rental_seconds().alias("seconds")
+    return rentals.select("inventory_id", "customer_id", seconds, F.lit(weight).alias("weight"))
+
+
+def time_per_category(tables: Tables, lengths: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per category name and ``by``: ``num_rentals``, ``num_timed`` and their total ``seconds``.
 
-    A rental counts ``weight`` times per link of its film. It is timed if it has both dates.
+    Each of the :func:`rental_lengths` counts ``weight`` times per link of its film.
     """
-    weighted = rentals.select(
-        "inventory_id", *by, rental_seconds().alias("seconds"), F.lit(weight).alias("weight")
-    )
     times = per_link("weight")
     return (
-        with_categories(tables, weighted)
+        with_categories(tables, lengths)
         .groupBy("category_name", *by)
         .agg(
             F.sum(times).alias("num_rentals"),
@@ -115,7 +116,7 @@ def time_per_category(
 def time_per_category_and_city(tables: Tables) -> DataFrame:
     """:func:`time_per_category` over all rentals, by the name of the customer's ``city``."""
     rentals = tables.read("rental", "inventory_id", "customer_id", "rental_date", "return_date")
-    located = rentals.join(customer_cities(tables, "customer_id"), "customer_id")
+    located = rental_lengths(rentals).join(customer_cities(tables, "customer_id"), "customer_id")
     return time_per_category(tables, located, ["city"])
 
 

@@ -16,7 +16,12 @@ from reelstats.functions.text import full_name
 from reelstats.operators.ranking import largest_first, top_per_group, with_dense_rank
 from reelstats.plans.catalogue import actor_films_per_category
 from reelstats.plans.customers import CITY_PATTERNS, customer_cities, customer_conditions
-from reelstats.plans.rentals import rentals_per_actor_name, revenue_per_category, time_per_category
+from reelstats.plans.rentals import (
+    rental_lengths,
+    rentals_per_actor_name,
+    revenue_per_category,
+    time_per_category,
+)
 from reelstats.sources.tables import Source, open_tables
 
 
@@ -114,7 +119,7 @@ def top_category_by_rental_hours(
     """
     tables = open_tables(spark, source)
     rentals = tables.read("rental", "inventory_id", "customer_id", "rental_date", "return_date")
-    labelled = rentals.join(customer_conditions(tables, patterns), "customer_id")
+    labelled = rental_lengths(rentals).join(customer_conditions(tables, patterns), "customer_id")
     totals = time_per_category(tables, labelled, ["condition"])
     winners = top_per_group(totals, ["condition"], largest_first("seconds", "category_name"), 1)
     return winners.select(

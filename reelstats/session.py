@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sort when every partition of a join's smaller side is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Keep a sketch per city or category and month in memory, instead of sorting beyond 128 groups.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # One job can need more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each column expression triples the time to build a plan.

@@ -4,6 +4,7 @@ from contextlib import closing
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # A Parquet file ends with its footer, the footer's length in four bytes, and a four-byte marker.
@@ -13,17 +14,19 @@ _PARQUET_TRAILER_BYTES = 8
 class Location:
     """A file or folder, resolved with the session's file-system settings and credentials."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, system: JavaObject | None = None):
         self._spark = spark
         self._text = path
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if system is None:
+            system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._system = system
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, child: str) -> "Location":
-        return Location(self._spark, f"{self._text.rstrip('/')}/{child}")
+        return Location(self._spark, f"{self._text.rstrip('/')}/{child}", self._system)
 
     def is_file(self) -> bool:
         return self._system.isFile(self._path)

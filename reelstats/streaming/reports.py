@@ -16,7 +16,12 @@ from reelstats.plans.changes import (
     original_versions,
 )
 from reelstats.plans.customers import CITY_PATTERNS, customer_conditions
-from reelstats.plans.rentals import rentals_per_actor_name, revenue_per_category, time_per_category
+from reelstats.plans.rentals import (
+    rental_lengths,
+    rentals_per_actor_name,
+    revenue_per_category,
+    time_per_category,
+)
 from reelstats.reports.standard import most_rented_names
 from reelstats.sources.store import Output, StoredTable, id_range
 from reelstats.sources.tables import Source, open_tables
@@ -102,9 +107,9 @@ def stream_rental_hours_from_changes(
     changes = tables.read_stream("rental_change", pace.max_files_per_batch)
     store = stream_output(spark, output, stream_rental_hours_from_changes, patterns=patterns)
 
-    def count_in(signed_rentals: DataFrame) -> None:
-        labelled = signed_rentals.join(customer_conditions(tables, patterns), "customer_id")
-        difference = time_per_category(tables, labelled, ["condition"], weight=F.col("sign"))
+    def count_in(lengths: DataFrame) -> None:
+        labelled = lengths.join(customer_conditions(tables, patterns), "customer_id")
+        difference = time_per_category(tables, labelled, ["condition"])
         totals = add_up([store.read(CITY_GROUP_TIME), difference], ["condition", "category_name"])
         store.replace(CITY_GROUP_TIME, totals.where("num_rentals > 0"))
 
@@ -114,12 +119,12 @@ def stream_rental_hours_from_changes(
         known = original_versions(tables.read("rental")).unionByName(applied)
         superseded, newer = effective_changes(known, incoming)
         store.append(APPLIED_CHANGES, newer)
-        taken_back = existing_rentals(superseded).withColumn("sign", F.lit(-1))
-        count_in(taken_back.unionByName(existing_rentals(newer).withColumn("sign", F.lit(1))))
+        taken_back = rental_lengths(existing_rentals(superseded), weight=-1)
+        count_in(taken_back.unionByName(rental_lengths(existing_rentals(newer))))
 
     if CITY_GROUP_TIME.name not in store.table_names:
         with store.transaction():
-            count_in(tables.read("rental").withColumn("sign", F.lit(1)))
+            count_in(rental_lengths(tables.read("rental")))
     follow(changes, store, update, pace)
     hours = F.when(F.col("num_timed") > 0, to_hours("seconds")).alias("total_rental_hours")
     return store.read(CITY_GROUP_TIME).select("condition", "category_name", "num_rentals", hours)

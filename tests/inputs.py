@@ -72,10 +72,11 @@ SHOP = {
     "city": list(enumerate(["Avon", "Ash-Vale", "Port-Elm", "alton", "Avon", "Zed"], 1)),
 }
 
-_CATEGORIES = ["Children", "Children", "children", "Children ", "Café", "Café", None, ""]
-_CITIES = ["Avon", "Avon", "Ash-Vale", " Avon", "a-b", "А–Z", "50%_off", "", None, None]
+# Escapes spell out look-alikes: composed and combining accents, a Cyrillic A and an en dash.
+_CATEGORIES = ["Children", "Children", "children", "Children ", "Caf\xe9", "Cafe\u0301", None, ""]
+_CITIES = ["Avon", "Avon", "Ash-Vale", " Avon", "a-b", "\u0410\u2013Z", "50%_off", "", None, None]
 _TITLES = ["Dune", " dune ", "Dnue", "Düne", "Du\U0001f3acne", "Dunes 2", "X", "", " ", None]
-_NAMES = ["Ann", "ANN", " Ann", "Ann  Lee", "Lee", "Zoë", "Zoë", "Zoe", "", None]
+_NAMES = ["Ann", "ANN", " Ann", "Ann  Lee", "Lee", "Zo\xeb", "Zoe\u0308", "Zoe", "", None]
 _AMOUNTS = ["2.99", "2.99", "-2.99", "0.00", "4.50", "9999999999.99", None]
 _HOUR, _TICK = timedelta(hours=1), timedelta(microseconds=1)
 _SPANS = [hours * _HOUR for hours in (-30, 0, 0, 1, 24, 48, 72, 72, 2160)]
