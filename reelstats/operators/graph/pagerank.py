@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.operators.joins import join_summary, union_all
-from reelstats.operators.pairs import mark_hubs, pair_up
+from reelstats.operators.pairs import Memberships, mark_hubs, pair_up
 from reelstats.sources.scratch import materialize, materialize_and_measure
 
 NEIGHBOURS_PER_ROW = 1024
@@ -24,8 +24,9 @@ def pagerank(nodes: DataFrame, members: DataFrame, damping: float, tolerance: fl
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be from 0 to below 1, and tolerance above 0")
-    graph = _Neighbours.of(members)
-    ones = members.select("node", F.lit(1.0).alias("value")).distinct()
+    memberships = mark_hubs(members, ["team"], "node")
+    graph = _Neighbours.of(memberships)
+    ones = memberships.rows.select("node", F.lit(1.0).alias("value")).distinct()
     degrees = graph.send(ones).groupBy("node").agg(F.sum("value").cast("long").alias("degree"))
     state, totals = materialize_and_measure(
         degrees.where("degree > 0"), nodes=F.count("*"), degree=F.sum("degree")
@@ -82,8 +83,7 @@ class _Neighbours:
     overlaps: DataFrame | None = None
 
     @staticmethod
-    def of(members: DataFrame) -> "_Neighbours":
-        memberships = mark_hubs(members, ["team"], "node")
+    def of(memberships: Memberships) -> "_Neighbours":
         edges = materialize(
             pair_up(memberships.rows.where("hub_bit = 0"), ["team"])
             .where("node_a != node_b AND (hub_mask_a & hub_mask_b) = 0")
