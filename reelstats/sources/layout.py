@@ -12,8 +12,8 @@ def save_bucketed(spark: SparkSession, source: Source, database: str, num_bucket
     """Copy the snapshot into new tables of a catalog database, and return those as a source.
 
     Rentals and payments are bucketed by ``rental_id``. Their join is the one between two large
-    tables, and on this layout no job shuffles either side for it. A bucket is read by one task, so
-    keep the plain layout if a few rentals hold a large share of all payments.
+    tables, and on this layout it needs no shuffle. A bucket is read by one task, so keep the plain
+    layout if a few rentals hold a large share of all payments.
     """
     tables = open_tables(spark, source)
     for table, rows in {table: tables.read(table) for table in SNAPSHOT_TABLES}.items():
