@@ -58,9 +58,12 @@ class Location:
         return None
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create the file; it must not exist yet."""
         with closing(self._system.create(self._path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def rename_to(self, target: "Location") -> None:
         """Give the file a name that is not taken yet."""

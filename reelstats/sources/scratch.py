@@ -22,12 +22,12 @@ _current_folder = ContextVar("scratch folder", default=_RUN_FOLDER)
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path inside this run's own scratch folder."""
-    return f"{_shared_root(spark)}/{_current_folder.get()}/{label}-{uuid.uuid4().hex}"
+    return f"{shared_root(spark)}/{_current_folder.get()}/{label}-{uuid.uuid4().hex}"
 
 
 def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch folder that this run made. Results still unread become unreadable."""
-    Location(spark, f"{_shared_root(spark)}/{_RUN_FOLDER}").remove()
+    Location(spark, f"{shared_root(spark)}/{_RUN_FOLDER}").remove()
 
 
 @contextmanager
@@ -39,7 +39,7 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _current_folder.reset(outer)
-        Location(spark, f"{_shared_root(spark)}/{folder}").remove()
+        Location(spark, f"{shared_root(spark)}/{folder}").remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -63,7 +63,8 @@ def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return written, measured["num_rows"]
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The folder that every machine of the session can reach."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return shared.rstrip("/")
