@@ -28,6 +28,10 @@ class Location:
     def __truediv__(self, child: str) -> "Location":
         return Location(self._spark, f"{self._text.rstrip('/')}/{child}", self._system)
 
+    def qualified(self) -> str:
+        """The path with its file system spelled out, so that it means the same everywhere."""
+        return self._system.makeQualified(self._path).toUri().toString()
+
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
