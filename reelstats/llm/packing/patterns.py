@@ -25,13 +25,20 @@ class Pattern(NamedTuple):
 def plan_patterns(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Patterns that use each piece once: exact fills first, then best fit for the residue.
 
-    The longest piece left opens a sequence, and the fewest pieces that add up to its gap close it.
+    Where pieces are scarce, closing one gap with several can leave other gaps without a filler.
+    So the plan is made for each largest size of complement, and the shortest is taken.
     """
+    plans = (_plan(counts, capacity, size) for size in range(MAX_COMPLEMENT, 0, -1))
+    return min(plans, key=lambda patterns: sum(pattern.copies for pattern in patterns))
+
+
+def _plan(counts: Mapping[int, int], capacity: int, max_size: int) -> list[Pattern]:
+    """The longest piece left opens a sequence; the fewest that add up to its gap close it."""
     stock, patterns, residue = _Stock(counts, capacity), [], Counter()
     for length in sorted(counts, reverse=True):
         while stock.available[length]:
             opening = stock.opening(capacity)
-            complement = stock.complement(capacity - sum(opening), reserved=opening)
+            complement = stock.complement(capacity - sum(opening), max_size, reserved=opening)
             if complement is None:
                 residue[length] += stock.consume((length,)).copies
             else:
@@ -58,12 +65,14 @@ class _Stock:
                 break
         return tuple(lengths)
 
-    def complement(self, gap: int, reserved: tuple[int, ...]) -> tuple[int, ...] | None:
+    def complement(
+        self, gap: int, max_size: int, reserved: tuple[int, ...]
+    ) -> tuple[int, ...] | None:
         """A single, pair or triple that fills ``gap``: the best stocked, to spare rare lengths."""
         if gap == 0:
             return ()
         free = self.available - np.bincount(reserved, minlength=len(self.available))
-        for size in range(1, MAX_COMPLEMENT + 1):
+        for size in range(1, max_size + 1):
             options = self._combinations(size, gap)
             needed = (options[:, None] == options[None]).sum(axis=0)
             supply = (free[options] // needed).min(axis=0)
