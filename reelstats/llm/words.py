@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelstats.llm.ragged import Ragged, offsets_of
+from reelstats.llm.ragged import Ragged, offsets_of, ranges
 
 SPACE = ord(" ")
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -49,3 +49,23 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> pa.LargeLis
 def join_words(lists: pa.LargeListArray) -> pa.Array:
     """Each list of words as bytes, with one space between neighbours."""
     return pc.binary_join(lists, pa.scalar(b" ", pa.large_binary()))
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """A one-to-one mixing of 64-bit integers: the last step of the SplitMix64 generator."""
+    values = values.astype(np.uint64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> np.uint64(shift)
+        values *= np.uint64(factor)
+    return values ^ (values >> np.uint64(31))
+
+
+def hash_windows(rows: Ragged, size: int) -> Ragged:
+    """A 64-bit hash of each ``size`` consecutive values of a row; shorter rows have none."""
+    scrambled = scramble(rows.values)
+    hashes = scrambled.copy()
+    for ahead in range(1, size):
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
+        hashes[:-ahead] += scrambled[ahead:]
+    counts = np.maximum(rows.lengths - size + 1, 0)
+    return Ragged(hashes[ranges(rows.offsets[:-1], counts)], offsets_of(counts))
