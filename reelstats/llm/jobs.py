@@ -6,13 +6,15 @@ Each job returns a compact report: long outputs, such as token ids, are given as
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import bpe, packing
+from reelstats.llm import bpe, lm, packing, quality, search, secret_scan
+from reelstats.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT_ID = 2
+MIN_QUALITY_SCORE = 0.7
 
 
 def read_table(spark: SparkSession, folder: str | os.PathLike, table: str) -> DataFrame:
@@ -45,6 +47,84 @@ def packing_report(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     return packing.pack_pieces(pieces, SEQUENCE_TOKENS, order=("doc_id", "piece", "ids_crc32"))
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under models that learned from six sevenths of them."""
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", _held_out(parts=7).alias("held_out"), "text"
+    )
+    model = lm.train_language_model(docs.where("NOT held_out"))
+    return lm.score_texts(docs, model).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(model.word_counts.num_uses).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth id, the five vectors with the highest inner product at 8-bit precision."""
+    vectors = search.quantize(read_table(spark, folder, "embeddings"), scale=256)
+    return search.top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being good, learned from three quarters of the labels."""
+    docs = read_table(spark, folder, "documents")
+    measured = materialize(quality.with_statistics(docs).select("doc_id", "statistics"))
+    model = quality.fit_quality_model(measured, training_labels(spark, folder))
+    return quality.with_quality_score(measured, model).select(
+        "doc_id",
+        _held_out(parts=4).alias("held_out"),
+        "score",
+        (F.col("score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels to learn from; the other quarter is held out to judge the classifier."""
+    return read_table(spark, folder, "labels").where(~_held_out(parts=4))
+
+
+def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """What the quality rules measure in each document, and whether they keep it."""
+    return quality.apply_quality_rules(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "n_lines_removed",
+        "n_words_left",
+    )
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of those found by form, and all spans."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    by_form = secret_scan.describe_spans(of_kinds(*secret_scan.FORM_KINDS))
+    return secret_scan.scan_secrets(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.FORM_KINDS),
+        F.sha2(by_form, 256).alias("base_sha256"),
+        secret_scan.describe_spans(F.col("secrets")).alias("spans"),
+    )
+
+
+def _held_out(parts: int) -> Column:
+    """One of ``parts`` fixed parts of the ids. A null id is not held out."""
+    return (F.crc32(F.col("doc_id").cast("string")) % parts).eqNullSafe(2)
+
+
 def _vocabulary(path: str | None, default_name: str) -> bpe.Vocabulary:
     if path is None and "TOKENIZER_DIR" not in os.environ:
         raise ValueError(f"give a tokenizer file, or set TOKENIZER_DIR to {default_name}'s folder")
