@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import bpe, lm, packing, quality, search, secret_scan
+from reelstats.llm import bpe, chat, dedup, licenses, lm, packing, quality, search, secret_scan
 from reelstats.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 1024
@@ -89,6 +89,25 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "labels").where(~_held_out(parts=4))
 
 
+def license_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's licenses; the ``base`` columns are about bare mentions alone."""
+
+    def labels(detections: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(detections["label"])), ",")
+
+    mentions = F.filter("detections", lambda found: found["kind"] == "mention")
+    return licenses.scan_licenses(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(mentions).cast("long").alias("n_base"),
+        F.array_min(mentions["start"]).alias("first_word"),
+        F.array_max(mentions["start"]).alias("last_word"),
+        labels(mentions).alias("base_labels"),
+        labels(F.col("detections")).alias("labels"),
+        "score",
+    )
+
+
 def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """What the quality rules measure in each document, and whether they keep it."""
     return quality.apply_quality_rules(read_table(spark, folder, "documents")).select(
@@ -105,6 +124,33 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near duplicates, named after its smallest id."""
+    return dedup.near_duplicate_classes(read_table(spark, folder, "documents"))
+
+
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """The training text and loss mask of each conversation."""
+    conversations = chat.gather_turns(read_table(spark, folder, "conversations"))
+    return chat.with_formatted_text(conversations).drop("turns")
+
+
+def formatting_report(records: DataFrame) -> DataFrame:
+    """Format each ``conv_id, record``, and give digests of what can be read back from the text."""
+    formatted = chat.with_formatted_text(chat.with_turns(records).drop("record")).drop("turns")
+    listed = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
+    return chat.with_parsed_text(formatted).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(listed, ""), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+        "layout",
+        "fingerprint",
+    )
+
+
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets: counts and a digest of those found by form, and all spans."""
 
