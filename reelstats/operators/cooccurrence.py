@@ -7,7 +7,7 @@ masks of :mod:`reelstats.operators.pairs`; nothing is capped or sampled.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.operators.pairs import mark_hubs, pair_up
+from reelstats.operators.pairs import each_pair, mark_hubs, pair_up, with_support
 from reelstats.operators.ranking import largest_first, top_per_group
 from reelstats.sources.scratch import materialize
 
@@ -19,16 +19,16 @@ def pairs_sharing(
 
     ``num_shared`` counts those groups, and ``weight``, an integer per group, is summed over them.
     """
-    memberships = mark_hubs(members, [group, weight], item)
-    pairs = pair_up(memberships.candidates(min_shared), [group])
-    in_ordinary_groups = F.sum(F.when(F.col("hub_bit_a") == 0, F.col(f"{weight}_a")).otherwise(0))
+    memberships = mark_hubs(with_support(members, item, min_shared), [group, weight], item)
+    by = [group, weight, "hub_bit"]
+    pairs = each_pair(memberships.candidates(min_shared).select(*by, item, "hub_mask"), by)
+    in_ordinary_groups = F.sum(F.when(F.col("hub_bit") == 0, F.col(weight)).otherwise(0))
     in_hubs = [
         F.when(F.max(_shared_hubs()).bitwiseAND(hub.hub_bit) != 0, hub[weight]).otherwise(0)
         for hub in memberships.hubs
     ]
     return (
-        pairs.where(f"{item}_a < {item}_b")
-        .groupBy(f"{item}_a", f"{item}_b")
+        pairs.groupBy(f"{item}_a", f"{item}_b")
         .agg(_num_shared(), sum(in_hubs, in_ordinary_groups).alias(weight))
         .where(F.col("num_shared") >= min_shared)
     )
@@ -41,17 +41,20 @@ def top_partners(members: DataFrame, group: str, item: str, min_shared: int, n:
     Items in the same hubs tie on what hubs contribute, so only the first few of them can make a
     list on hubs alone. Just those are paired within hubs.
     """
-    memberships = mark_hubs(members, [group], item)
-    rows = memberships.candidates(min_shared).withColumn("contends", F.lit(True))
-    if len(memberships.hubs) >= min_shared:
+    memberships = mark_hubs(with_support(members, item, min_shared), [group], item)
+    by, a, b = [group, "hub_bit"], f"{item}_a", f"{item}_b"
+    rows = memberships.candidates(min_shared).select(*by, item, "hub_mask")
+    if len(memberships.hubs) < min_shared:
+        pairs = each_pair(rows, by)
+    else:
         first = memberships.first_alike(n + 1).select(item, F.lit(True).alias("is_first"))
-        contends = F.expr("hub_bit = 0 OR is_first IS NOT NULL")
-        rows = materialize(rows.join(first, item, "left").withColumn("contends", contends))
-    a, b = f"{item}_a", f"{item}_b"
+        contends = F.expr("hub_bit = 0 OR is_first IS NOT NULL").alias("contends")
+        rows = materialize(rows.join(first, item, "left").select(*rows.columns, contends))
+        pairs = each_pair(rows.where("contends"), by).unionByName(
+            pair_up(rows, by, left="contends", right="NOT contends")
+        )
     both_ways = (
-        pair_up(rows, [group], left="contends")
-        .where(f"{a} < {b} OR NOT contends_b")
-        .groupBy(F.least(a, b).alias("low"), F.greatest(a, b).alias("high"))
+        pairs.groupBy(F.least(a, b).alias("low"), F.greatest(a, b).alias("high"))
         .agg(_num_shared())
         .where(F.col("num_shared") >= min_shared)
         .selectExpr(f"stack(2, low, high, high, low) AS ({item}, partner)", "num_shared")
@@ -66,5 +69,5 @@ def _shared_hubs() -> Column:
 
 def _num_shared() -> Column:
     """Meetings in ordinary groups, plus the hubs in common; a meeting in a hub only nominates."""
-    in_ordinary_groups = F.count_if(F.col("hub_bit_a") == 0)
+    in_ordinary_groups = F.count_if(F.col("hub_bit") == 0)
     return (in_ordinary_groups + F.max(F.bit_count(_shared_hubs()))).alias("num_shared")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from reelstats.operators.joins import add_up, join_summary, spread, union_all
-from reelstats.operators.pairs import mark_hubs, pair_up
+from reelstats.operators.pairs import each_pair, mark_hubs, with_support
 from reelstats.sources.scratch import materialize, materialize_and_count
 
 # A branch this small has at most 247 subsets of two or more: cheaper listed than searched.
@@ -28,7 +28,8 @@ def frequent_sets(members: DataFrame, by: Sequence[str], item: str, min_shared:
     ``members`` has distinct rows without nulls. ``num_shared`` is the set's number of groups.
     """
     no_items = F.array().cast(ArrayType(members.schema[item].dataType))
-    memberships = mark_hubs(members.withColumnRenamed(item, "item"), by, "item")
+    supported = with_support(members, item, min_shared).withColumnRenamed(item, "item")
+    memberships = mark_hubs(supported, by, "item")
     rows = memberships.candidates(min_shared).withColumn("prefix", no_items)
     branch = [*by, "hub_bit", "prefix"]
     tallies = []
@@ -51,8 +52,7 @@ def frequent_sets(members: DataFrame, by: Sequence[str], item: str, min_shared:
 def _grown(rows: DataFrame, branch: Sequence[str]) -> DataFrame:
     """The rows for sets of one more item: each item moves to the prefix of all larger ones."""
     return (
-        pair_up(rows, branch)
-        .where("item_a < item_b")
+        each_pair(rows.select(*branch, "item", "hub_mask"), branch)
         .withColumn("prefix", F.array_append("prefix", F.col("item_a")))
         .selectExpr(
             *branch,

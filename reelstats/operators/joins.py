@@ -106,6 +106,41 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     return left.join(right.hint("merge"), keys).drop("_left_tile", "_right_tile")
 
 
+def tiled_pairs(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each pair of a key's rows once: the keys, and the other columns as structs ``a <= b``.
+
+    A key's rows are gathered into tiles of about :data:`TILE_SIZE`. Each tile is paired with
+    itself and with the later ones, in tasks of their own, so no pair is formed to be thrown away.
+    ``rows`` is read twice, and should be materialized or cheap.
+    """
+    keys = list(keys)
+    member = F.struct(*rows.drop(*keys).columns)
+    large, num_large = materialize_and_count(
+        rows.groupBy(keys).count().where(F.col("count") > TILE_SIZE)
+    )
+    sized = rows.join(large, keys, "left") if num_large else rows.withColumn("count", F.lit(1))
+    num_tiles = F.greatest(F.ceil(F.col("count") / TILE_SIZE), F.lit(1))
+    dealt = sized.select(
+        *keys,
+        member.alias("_member"),
+        F.pmod(F.xxhash64(member), num_tiles).alias("_own"),
+        F.explode(F.sequence(F.lit(0), num_tiles - 1)).alias("_other"),
+    ).selectExpr("*", "least(_own, _other) AS _first", "greatest(_own, _other) AS _second")
+    cell = [*keys, "_first", "_second"]
+    partners = "if(_first = _second, slice(_firsts, _place + 2, size(_firsts)), _seconds)"
+    return (
+        dealt.repartition(_spread_width(rows), *cell)
+        .groupBy(cell)
+        .agg(
+            F.expr("collect_list(_member) FILTER (WHERE _own = _first) AS _firsts"),
+            F.expr("collect_list(_member) FILTER (WHERE _own != _first) AS _seconds"),
+        )
+        .selectExpr("*", "posexplode(_firsts) AS (_place, _one)")
+        .selectExpr(*keys, "_one", f"explode({partners}) AS _partner")
+        .selectExpr(*keys, "least(_one, _partner) AS a", "greatest(_one, _partner) AS b")
+    )
+
+
 def _tiled(rows: DataFrame, sizes: DataFrame, keys: list[str], side: str, other: str) -> DataFrame:
     """Give each row one tile number of its own side, and every tile number of the other."""
 

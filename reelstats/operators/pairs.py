@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from reelstats.operators.joins import join_summary, tiled_join, with_suffix
+from reelstats.operators.joins import join_summary, tiled_join, tiled_pairs, with_suffix
 from reelstats.operators.ranking import largest_first, top_per_group
 from reelstats.sources.scratch import materialize, materialize_and_count
 
@@ -74,6 +74,22 @@ def mark_hubs(members: DataFrame, by: Sequence[str], item: str) -> Memberships:
     return Memberships(materialize(marked), item, hubs.collect())
 
 
+def with_support(members: DataFrame, item: str, min_groups: int) -> DataFrame:
+    """``members`` without the items that are in too few groups to share ``min_groups`` of them."""
+    if min_groups <= 1:
+        return members
+    members = materialize(members)
+    supported = members.groupBy(item).count().where(F.col("count") >= min_groups).select(item)
+    return join_summary(members, supported, [item], "left_semi")
+
+
+def each_pair(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each pair of rows within a group once, the row with the smaller first column as ``_a``."""
+    others = rows.drop(*by).columns
+    sides = [F.col(side)[name].alias(f"{name}_{side}") for side in "ab" for name in others]
+    return tiled_pairs(rows, by).select(*by, *sides)
+
+
 def pair_up(
     rows: DataFrame, by: Sequence[str], left: str = "true", right: str = "true"
 ) -> DataFrame:

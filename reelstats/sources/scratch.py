@@ -44,17 +44,12 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return a DataFrame that reads the written result."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return materialize_and_measure(rows)[0]
 
 
 def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Materialize ``rows`` and evaluate ``aggregates`` over them in the same pass."""
-    observation = Observation()
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return _write(rows, scratch_folder(rows.sparkSession, "step"), aggregates)
 
 
 def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -63,6 +58,29 @@ def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return written, measured["num_rows"]
 
 
+class Passes:
+    """The state of a loop, of which only the latest pass stays on disk."""
+
+    def __init__(self):
+        self._folder: str | None = None
+
+    def advance(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+        """Like :func:`materialize_and_measure`; the previous result then becomes unreadable."""
+        finished, self._folder = self._folder, scratch_folder(rows.sparkSession, "pass")
+        result = _write(rows, self._folder, aggregates)
+        if finished:
+            Location(rows.sparkSession, finished).remove()
+        return result
+
+
+def _write(rows: DataFrame, folder: str, aggregates: dict[str, Column]) -> tuple[DataFrame, dict]:
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    (rows.observe(observation, *named) if named else rows).write.parquet(folder)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return written, observation.get if named else {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that every machine of the session can reach."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
