@@ -1,102 +1,148 @@
-"""Communities by the local moves of the Louvain method (Blondel et al., 2008), made in parallel."""
+"""Communities by the local moves of the Louvain method (Blondel et al., 2008), made in parallel.
+
+Every team gives each member one unit of ties, split evenly among the teammates. A node's strength
+is thus its number of teams, and a community's size is the strength of its nodes. The ties within
+hubs are counted per community instead of being listed, which gives the same sums.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.operators.joins import join_summary
-from reelstats.operators.pairs import Memberships, mark_hubs, pair_up
-from reelstats.sources.scratch import materialize, materialize_and_measure
+from reelstats.operators.graph.adjacency import Adjacency, adjacency
+from reelstats.operators.joins import add_up, join_summary, tiled_join
+from reelstats.operators.pairs import each_pair, mark_hubs
+from reelstats.operators.ranking import top_per_group
+from reelstats.sources.scratch import Passes, materialize, materialize_and_measure
+
+# One unit of ties. Whole numbers sum the same in any order.
+TEAM_WEIGHT = 1_000_000_000
+MAX_SWEEPS = 200
 
-# What one team adds to the ties of each member. Whole numbers sum the same in any order.
-TEAM_WEIGHT = 1_000_000
-MAX_SWEEPS = 30
-SETTLED_SHARE = 0.99
+_OPTION = ["node", "label"]
 
 
 def communities(members: DataFrame) -> DataFrame:
     """``node, label, inside_share`` for each node with a neighbour.
 
     In each sweep every node picks the neighbouring community that its ties favour most beyond
-    chance, until nearly all want to stay. Communities are not merged further, which would fuse
+    chance, until none wants to move. Communities are not merged further, which would fuse
     distinct small ones in a large graph. ``inside_share`` is the part of the node's ties that lies
     within its community.
     """
-    memberships = mark_hubs(members, ["team"], "node")
-    lowest = memberships.rows.agg(F.min("node")).scalar()
-    ties = materialize(_ties(memberships, lowest))
-    strengths = ties.groupBy("node").agg(F.sum("weight").alias("strength"))
+    members = materialize(members)
+    teams = members.groupBy("team").agg((F.count("*") - 1).alias("mates")).where("mates > 0")
+    memberships = mark_hubs(join_summary(members, teams, ["team"]), ["team", "mates"], "node")
+    rows = memberships.rows.withColumn("tie", F.expr(f"{TEAM_WEIGHT} div mates"))
+    pairs = each_pair(rows.where("hub_bit = 0").select("team", "tie", "node"), ["team", "tie"])
+    ties = pairs.groupBy("node_a", "node_b").agg(F.sum("tie").alias("weight"))
+    with adjacency(ties) as graph:
+        labels = _settled_labels(rows, graph, _Hubs(rows) if memberships.hubs else None)
+
+    labelled = rows.join(labels, "node")
+    together = labelled.groupBy("team", "label").agg((F.count("*") - 1).alias("inside"))
+    return (
+        join_summary(labelled, together, ["team", "label"])
+        .groupBy("node", "label")
+        .agg(F.expr("avg(inside / mates) AS inside_share"))
+    )
+
+
+class _Hubs:
+    """The ties through hubs, which are the same for all nodes of one ``hub_mask``."""
+
+    def __init__(self, rows: DataFrame):
+        in_hubs = rows.where("hub_bit != 0")
+        self._bits = materialize(in_hubs.select("hub_mask", "hub_bit", "tie").distinct())
+        self._totals, self._pulls = Passes(), Passes()
+
+    def add_to(
+        self, options: DataFrame, state: DataFrame, sizes: DataFrame, total: int
+    ) -> DataFrame:
+        """``node, label, weight`` with the ties through hubs, and the labels that only hubs offer.
+
+        Nodes of one mask and strength rank such labels alike. Only the best can win, or the second
+        for the nodes that are in the best already.
+        """
+        in_hubs = state.where("hub_mask != 0")
+        pulls = self._pulls_per_mask(in_hubs)
+        kind = ["hub_mask", "strength"]
+        offers = tiled_join(
+            in_hubs.select(kind).distinct(), join_summary(pulls, sizes, ["label"]), ["hub_mask"]
+        )
+        best = top_per_group(offers, kind, [_merit("size", total).desc(), F.asc("label")], 2)
+        offered = join_summary(in_hubs.select("node", *kind), best, kind)
+        own = in_hubs.selectExpr("node", "label", "-ties_to_self AS weight")
+        return (
+            add_up([options, own, offered.selectExpr("node", "label", "0L AS weight")], _OPTION)
+            .join(state.select("node", "hub_mask"), "node")
+            .join(pulls.withColumnRenamed("weight", "pull"), ["hub_mask", "label"], "left")
+            .selectExpr("node", "label", "weight + coalesce(pull, 0) AS weight")
+        )
+
+    def _pulls_per_mask(self, in_hubs: DataFrame) -> DataFrame:
+        """``hub_mask, label, weight``, counting a node as a teammate of itself."""
+        totals, _ = self._totals.advance(
+            in_hubs.join(self._bits, "hub_mask")
+            .groupBy("hub_bit", "label")
+            .agg(F.sum("tie").alias("weight"))
+        )
+        offered = tiled_join(self._bits.drop("tie"), totals, ["hub_bit"]).drop("hub_bit")
+        return self._pulls.advance(add_up([offered], ["hub_mask", "label"]))[0]
+
+
+def _settled_labels(rows: DataFrame, graph: Adjacency, hubs: _Hubs | None) -> DataFrame:
+    nodes = rows.groupBy("node", "hub_mask").agg(
+        F.count("*").alias("strength"), F.expr("sum(if(hub_bit = 0, 0, tie)) AS ties_to_self")
+    )
     state, totals = materialize_and_measure(
-        strengths.withColumn("next_label", F.col("node")),
-        nodes=F.count("*"),
-        strength=F.sum(F.col("strength").cast("double")),
+        nodes.join(graph.sizes, "node", "left").withColumn("label", F.col("node")),
+        strength=F.coalesce(F.sum("strength"), F.lit(1)),
     )
+    passes, fewest_restless = Passes(), None
     for sweep in range(MAX_SWEEPS):
-        labels = state.selectExpr("node", "strength", "next_label AS label")
-        # Two nodes may swap places forever, so every third sweep only allows moves to the larger.
-        allowed = "true" if sweep % 3 else "(best_size, -best_label) > (size, -label)"
-        state, measured = materialize_and_measure(
-            _preferences(ties, labels, totals["strength"]).withColumn(
-                "next_label", F.expr(f"if({allowed}, best_label, label)")
-            ),
-            settled=F.count_if(F.col("best_label") == F.col("label")),
+        wishes, measured = passes.advance(
+            _preferences(state, graph, hubs, totals["strength"]),
+            restless=F.count_if(F.col("best_label") != F.col("label")),
         )
-        if measured["settled"] >= SETTLED_SHARE * totals["nodes"]:
-            break
-    real_nodes = state.where(F.col("node") >= lowest)
-    return real_nodes.selectExpr("node", "label", "inside / strength AS inside_share")
+        if not measured["restless"]:
+            return wishes.select("node", "label")
+        stalled = fewest_restless is not None and measured["restless"] >= fewest_restless
+        fewest_restless = fewest_restless if stalled else measured["restless"]
+        label = F.when(_may_move(sweep, stalled), F.col("best_label")).otherwise(F.col("label"))
+        state = wishes.withColumn("label", label).select(state.columns)
+    raise ArithmeticError(f"the communities did not settle in {MAX_SWEEPS} sweeps")
 
 
-def _ties(memberships: Memberships, lowest: Column) -> DataFrame:
-    """``node, neighbour, weight``: a member's weight in a team is split among the teammates.
+def _may_move(sweep: int, stalled: bool) -> Column:
+    """Nodes that move at the same time can undo each other's gain, and so go round in circles.
 
-    A giant team becomes a node of its own, with an id below the ``lowest``, tied to each member.
+    Every third sweep therefore allows only moves to a larger community, and while the number of
+    restless nodes does not fall, a pseudo-random half of them waits.
     """
-    ordinary = memberships.rows.where("hub_bit = 0")
-    sized = join_summary(ordinary, ordinary.groupBy("team").count(), ["team"])
-    ties = (
-        pair_up(sized, ["team", "count"])
-        .where("node_a != node_b")
-        .groupBy(F.col("node_a").alias("node"), F.col("node_b").alias("neighbour"))
-        .agg(F.expr(f"sum({TEAM_WEIGHT} div (count - 1)) AS weight"))
-    )
-    if not memberships.hubs:
-        return ties
-    spokes = (
-        memberships.rows.where("hub_bit != 0")
-        .withColumn("hub", lowest - 1 - F.bit_count(F.col("hub_bit") - 1))
-        .selectExpr("stack(2, node, hub, hub, node)", f"{TEAM_WEIGHT}L")
-    )
-    return ties.union(spokes)
+    if stalled:
+        return F.xxhash64("node", F.lit(sweep)) > 0
+    return F.expr("true" if sweep % 3 else "(best_size, ~best_label) > (size, ~label)")
 
 
-def _preferences(ties: DataFrame, labels: DataFrame, total_strength: float | None) -> DataFrame:
-    """Per node, its own community and the best one to be in, each with its total strength."""
-    sizes = labels.groupBy("label").agg(F.sum("strength").alias("size"))
-    pulls = ties.join(labels.selectExpr("node AS neighbour", "label"), "neighbour")
-    options = (
-        pulls.select("node", "label", "weight")
-        .unionByName(labels.selectExpr("node", "label", "0L AS weight"))
-        .groupBy("node", "label")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    by_chance = F.expr("(size - if(label = own, strength, 0)) * double(strength)") / total_strength
-    merit = F.struct(F.col("weight") - by_chance, F.negative("label"), "label", "size")
+def _preferences(state: DataFrame, graph: Adjacency, hubs: _Hubs | None, total: int) -> DataFrame:
+    """Add the ``size`` of each node's community, and the label and size of the best to be in."""
+    sizes = state.groupBy("label").agg(F.sum("strength").alias("size"))
+    pulls = graph.send(state.select("node", "num_lists", "label"))
+    options = add_up([pulls, state.selectExpr("node", "label", "0L AS weight")], _OPTION)
+    if hubs:
+        options = hubs.add_to(options, state, sizes, total)
+    merit = _merit("size - if(option = label, strength, 0)", total)
+    choice = F.struct(merit, F.expr("option = label"), F.expr("~option"), "option", "size")
     return (
         join_summary(options, sizes, ["label"])
-        .join(labels.withColumnRenamed("label", "own"), "node")
-        .groupBy("node", "own", "strength")
-        .agg(
-            F.max(merit).alias("best"),
-            F.expr("max(size) FILTER (WHERE label = own) AS size"),
-            F.expr("max(weight) FILTER (WHERE label = own) AS inside"),
-        )
-        .selectExpr(
-            "node",
-            "strength",
-            "own AS label",
-            "size",
-            "inside",
-            "best.label AS best_label",
-            "best.size AS best_size",
-        )
+        .withColumnRenamed("label", "option")
+        .join(state, "node")
+        .groupBy(state.columns)
+        .agg(F.max(choice).alias("best"), F.expr("max(size) FILTER (WHERE option = label) AS size"))
+        .selectExpr(*state.columns, "size", "best.option AS best_label", "best.size AS best_size")
     )
+
+
+def _merit(size_of_others: str, total: int) -> Column:
+    """By how much a node's ties to a community exceed those that chance would give it."""
+    return F.expr(f"weight - ({size_of_others}) * double(strength) * {TEAM_WEIGHT / total}D")

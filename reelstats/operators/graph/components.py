@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.operators.joins import join_summary
-from reelstats.sources.scratch import materialize, materialize_and_count
+from reelstats.sources.scratch import Passes, materialize
 
 
 def connected_components(members: DataFrame) -> DataFrame:
@@ -16,13 +16,13 @@ def connected_components(members: DataFrame) -> DataFrame:
     """
     members = materialize(members)
     captains = members.groupBy("team").agg(F.min("node").alias("captain"))
-    edges, num_edges = _simplified(join_summary(members, captains, ["team"]), "node", "captain")
-    merges = []
+    spokes, passes, merges = join_summary(members, captains, ["team"]), Passes(), []
+    edges, num_edges = _simplified(passes, spokes, "node", "captain")
     while num_edges:
         merge = materialize(_first_neighbours(edges, seed=len(merges)))
         merges.append(merge)
         merged = edges.join(merge.toDF("a", "label_a"), "a").join(merge.toDF("b", "label_b"), "b")
-        edges, num_edges = _simplified(merged, "label_a", "label_b")
+        edges, num_edges = _simplified(passes, merged, "label_a", "label_b")
 
     labels = members.selectExpr("node", "node AS label").limit(0)
     for merge in reversed(merges):
@@ -32,10 +32,11 @@ def connected_components(members: DataFrame) -> DataFrame:
     return labels
 
 
-def _simplified(edges: DataFrame, one: str, other: str) -> tuple[DataFrame, int]:
+def _simplified(passes: Passes, edges: DataFrame, one: str, other: str) -> tuple[DataFrame, int]:
     """The distinct edges ``a < b``, and their number."""
     ends = edges.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
-    return materialize_and_count(ends.where("a < b").distinct())
+    stored, measured = passes.advance(ends.where("a < b").distinct(), edges=F.count("*"))
+    return stored, measured["edges"]
 
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:

@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.operators.graph.adjacency import Adjacency, adjacency
 from reelstats.operators.joins import join_summary, union_all
-from reelstats.operators.pairs import Memberships, mark_hubs, pair_up
-from reelstats.sources.scratch import materialize, materialize_and_measure
+from reelstats.operators.pairs import Memberships, each_pair, mark_hubs, pair_up
+from reelstats.sources.scratch import Passes, materialize, materialize_and_measure
 
-NEIGHBOURS_PER_ROW = 1024
 MAX_PASSES = 500
 
 
@@ -25,41 +25,42 @@ def pagerank(nodes: DataFrame, members: DataFrame, damping: float, tolerance: fl
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be from 0 to below 1, and tolerance above 0")
     memberships = mark_hubs(members, ["team"], "node")
-    graph = _Neighbours.of(memberships)
-    ones = memberships.rows.select("node", F.lit(1.0).alias("value")).distinct()
-    degrees = graph.send(ones).groupBy("node").agg(F.sum("value").cast("long").alias("degree"))
-    state, totals = materialize_and_measure(
-        degrees.where("degree > 0"), nodes=F.count("*"), degree=F.sum("degree")
+    ordinary = memberships.rows.where("hub_bit = 0").select("team", "node", "hub_mask")
+    pairs = each_pair(ordinary, ["team"]).where("(hub_mask_a & hub_mask_b) = 0")
+    with adjacency(pairs.select("node_a", "node_b").distinct()) as edges:
+        graph = _Neighbours.of(memberships, edges)
+        connected, totals = materialize_and_measure(
+            graph.degrees(memberships.rows), nodes=F.count("*"), degree=F.sum("degree")
+        )
+        handed_on = totals["nodes"] * damping / (1 - damping)
+        guess = 1 + F.col("degree") * handed_on / F.lit(totals["degree"] or 1)
+        solution = _solve(graph, connected.withColumn("x", guess), damping, tolerance)
+
+    total = nodes.agg(F.count("*")).scalar() + handed_on
+    return nodes.join(solution, "node", "left").select(
+        "node",
+        F.coalesce("degree", F.lit(0)).alias("degree"),
+        (F.coalesce("improved", F.lit(1.0)) / total).alias("rank"),
     )
-    handed_on = totals["nodes"] * damping / (1 - damping)
-    guess = 1 + F.col("degree") * handed_on / F.lit(totals["degree"] or 1)
-    state = state.withColumns({"x": guess, "previous": guess})
 
+
+def _solve(graph: "_Neighbours", state: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Improve the guess ``x`` until it is within the tolerance of its ``improved`` value."""
+    state, passes = state.withColumn("previous", F.col("x")), Passes()
+    kept = [F.max(name).alias(name) for name in state.drop("node").columns]
     for boost in _chebyshev_weights(damping):
-        shares = state.selectExpr("node", f"{damping}D * x / degree AS value")
-        state, measured = materialize_and_measure(
+        shares = state.selectExpr("node", "num_lists", f"{damping}D * x / degree AS value")
+        state, measured = passes.advance(
             state.unionByName(graph.send(shares), allowMissingColumns=True)
             .groupBy("node")
-            .agg(
-                *(F.max(name).alias(name) for name in ("degree", "x", "previous")),
-                (1 + F.sum("value")).alias("improved"),
-            ),
+            .agg(*kept, (1 + F.sum("value")).alias("improved")),
             error=F.expr("coalesce(max(abs(improved - x)), 0)"),
         )
         if measured["error"] <= tolerance:
-            break
-        state = state.selectExpr(
-            "node", "degree", f"previous + {boost}D * (improved - previous) AS x", "x AS previous"
-        )
-    else:
-        raise ArithmeticError(f"PageRank did not come within {tolerance} in {MAX_PASSES} passes")
-
-    total = nodes.agg(F.count("*")).scalar() + handed_on
-    return nodes.join(state, "node", "left").select(
-        "node",
-        F.coalesce("degree", F.lit(0)).alias("degree"),
-        (F.coalesce("improved", F.lit(1.0)) / total).alias("rank"),
-    )
+            return state
+        boosted = F.expr(f"previous + {boost}D * (improved - previous)")
+        state = state.withColumns({"x": boosted, "previous": F.col("x")})
+    raise ArithmeticError(f"PageRank did not come within {tolerance} in {MAX_PASSES} passes")
 
 
 def _chebyshev_weights(spectral_radius: float) -> Iterator[float]:
@@ -74,41 +75,34 @@ def _chebyshev_weights(spectral_radius: float) -> Iterator[float]:
 class _Neighbours:
     """Who neighbours whom.
 
-    ``lists`` names the neighbours that a node shares no hub with, a bounded number per row. The
-    others follow from ``masks``: ``overlaps`` pairs the hub masks that have a hub in common.
+    ``edges`` lead to the neighbours that a node shares no hub with. The others follow from
+    ``masks``: ``overlaps`` pairs the hub masks that have a hub in common.
     """
 
-    lists: DataFrame
+    edges: Adjacency
     masks: DataFrame | None = None
     overlaps: DataFrame | None = None
 
     @staticmethod
-    def of(memberships: Memberships) -> "_Neighbours":
-        edges = materialize(
-            pair_up(memberships.rows.where("hub_bit = 0"), ["team"])
-            .where("node_a != node_b AND (hub_mask_a & hub_mask_b) = 0")
-            .selectExpr("node_a AS node", "node_b AS neighbour")
-            .distinct()
-        )
-        num_rows = F.ceil(F.col("count") / NEIGHBOURS_PER_ROW)
-        lists = materialize(
-            join_summary(edges, edges.groupBy("node").count(), ["node"])
-            .withColumn("row", F.pmod(F.xxhash64("neighbour"), num_rows))
-            .repartition("node", "row")
-            .groupBy("node", "row")
-            .agg(F.collect_list("neighbour").alias("neighbours"))
-        )
+    def of(memberships: Memberships, edges: Adjacency) -> "_Neighbours":
         if not memberships.hubs:
-            return _Neighbours(lists)
+            return _Neighbours(edges)
         in_hubs = memberships.rows.where("hub_bit != 0")
         mask_bits = materialize(in_hubs.select("hub_bit", "hub_mask").distinct())
         overlaps = pair_up(mask_bits, ["hub_bit"]).drop("hub_bit").distinct()
         masks = in_hubs.select("node", "hub_mask").distinct()
-        return _Neighbours(lists, materialize(masks), materialize(overlaps))
+        return _Neighbours(edges, materialize(masks), materialize(overlaps))
+
+    def degrees(self, members: DataFrame) -> DataFrame:
+        """``node, degree, num_lists`` for each of the ``members`` that has a neighbour."""
+        nodes = members.select("node").distinct().join(self.edges.sizes, "node", "left")
+        received = self.send(nodes.withColumn("value", F.lit(1)))
+        degrees = received.groupBy("node").agg(F.sum("value").alias("degree"))
+        return degrees.where("degree > 0").join(self.edges.sizes, "node", "left")
 
     def send(self, values: DataFrame) -> DataFrame:
         """``node, value`` rows that add up, per node, to the ``values`` of its neighbours."""
-        direct = self.lists.join(values, "node").selectExpr("explode(neighbours) AS node", "value")
+        direct = self.edges.send(values)
         if self.masks is None:
             return direct
         in_hubs = values.join(self.masks, "node")

@@ -1,14 +1,16 @@
 """The co-star network jobs on graphs with long chains, giant casts and planted troupes."""
 
 import random
-from itertools import pairwise
+from collections import Counter, defaultdict
+from itertools import pairwise, permutations
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from reelstats import customers, network
-from reelstats.operators.graph import distances, pagerank
-from tests.support import assert_matches_sql, query, write_tables
+from reelstats.operators.graph import adjacency, communities, distances
+from tests.support import assert_matches_sql, assert_rows, query, rows_of, write_tables
 
 CASTINGS = """
     SELECT DISTINCT actor_id, film_id
@@ -80,7 +82,7 @@ def test_giant_casts(spark, giant_casts, job):
 @pytest.mark.usefixtures("small_limits")
 @pytest.mark.parametrize("graph", ["sample", "messy", "chains", "giant_casts"])
 def test_influence_solves_the_pagerank_equations(spark, request, monkeypatch, graph):
-    monkeypatch.setattr(pagerank, "NEIGHBOURS_PER_ROW", 4)
+    monkeypatch.setattr(adjacency, "NEIGHBOURS_PER_ROW", 4)
     folder = request.getfixturevalue(graph)
     actors = [actor for (actor,) in query(folder, "SELECT actor_id FROM actor ORDER BY ALL")]
     adjacent = np.zeros((len(actors), len(actors)))
@@ -120,3 +122,50 @@ def test_planted_troupes_are_recovered(spark, tmp_path, gala):
         (501, 500, 2, 1.0),
         (600, 600, 1, None),
     ]
+
+
+def assert_settled_with_true_shares(rows: list[tuple], casts: list) -> None:
+    """Lists every tie: each share is the true one, and no actor would gain by moving."""
+    troupe = {actor: community for actor, community, *_ in rows}
+    ties, sizes = defaultdict(Counter), Counter()
+    for cast in casts:
+        for actor, other in permutations(cast, 2):
+            ties[actor][troupe[other]] += 1 / (len(cast) - 1)
+            sizes[troupe[actor]] += 1 / (len(cast) - 1)
+    for actor, own, _, inside_share in rows:
+        strength = ties[actor].total()
+        assert inside_share == (pytest.approx(ties[actor][own] / strength) if strength else None)
+        merits = {
+            label: ties[actor][label]
+            - (sizes[label] - strength * (label == own)) * strength / sizes.total()
+            for label in [own, *ties[actor]]
+        }
+        assert max(merits.values()) <= merits[own] + 1e-6
+
+
+@pytest.mark.parametrize("cast_size", [256, 257])
+def test_shares_are_true_on_both_sides_of_the_hub_size(spark, tmp_path, cast_size):
+    casts = [range(cast_size), *([actor, actor + 1] for actor in range(0, 100, 2))]
+    rows = rows_of(network.actor_communities(spark, write_casts(tmp_path, casts)))
+    assert_settled_with_true_shares(rows, casts)
+
+
+def test_communities_do_not_depend_on_which_casts_count_as_hubs(spark, giant_casts, request):
+    listed = rows_of(network.actor_communities(spark, giant_casts))
+    casts = query(giant_casts, f"SELECT list(actor_id) FROM ({CASTINGS}) GROUP BY film_id")
+    assert_settled_with_true_shares(listed, [cast for (cast,) in casts])
+    request.getfixturevalue("small_limits")
+    assert_rows(network.actor_communities(spark, giant_casts), listed)
+
+
+def test_unsettled_communities_are_an_error(spark, giant_casts, monkeypatch):
+    monkeypatch.setattr(communities, "MAX_SWEEPS", 1)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        network.actor_communities(spark, giant_casts)
+
+
+def test_finished_passes_are_freed(spark, giant_casts):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("reelstats-*/pass-*"))
+    network.actor_influence(spark, giant_casts)
+    assert len(set(scratch.glob("reelstats-*/pass-*")) - before) == 1
