@@ -1,5 +1,6 @@
 """Logistic regression whose result is a plain column expression."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -9,20 +10,22 @@ from pyspark.sql import functions as F
 
 from reelstats.sources.scratch import materialize_and_measure
 
+_log = logging.getLogger(__name__)
+
 
 def fitted_probability(examples: DataFrame, features: Sequence[str], outcome: str) -> Column:
     """Fit the boolean ``outcome`` and return its chance as an expression over ``features``.
 
-    Examples whose features agree to two decimals are fitted as one weighted row, so the optimizer's
-    passes read a small table. Unless both outcomes occur, the chance is the same for every row.
+    Equal examples are fitted as one weighted row. Unless both outcomes occur there is nothing to
+    learn; the chance is then the same for every row, and a warning says so.
     """
-    cells = [(F.rint(F.col(name) * 100) / 100).alias(name) for name in features]
     weighted, seen = materialize_and_measure(
-        examples.groupBy(*cells, F.col(outcome).cast("int").alias("label")).count(),
+        examples.groupBy(*features, F.col(outcome).cast("int").alias("label")).count(),
         total=F.expr("coalesce(sum(count), 0)"),
         positive=F.expr("coalesce(sum(count * label), 0)"),
     )
     if seen["positive"] in (0, seen["total"]):
+        _log.warning("the examples do not show both outcomes of %s: its chance is constant", outcome)
         return F.lit(smoothed_share(seen["positive"], seen["total"]))
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(weighted)
     model = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-5).fit(vectors)

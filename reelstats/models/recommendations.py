@@ -1,38 +1,50 @@
-"""Film recommendations by item-based collaborative filtering."""
+"""Film recommendations from latent tastes, in time linear in the rentals."""
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.functions.clock import plus_days
-from reelstats.operators.cooccurrence import top_partners
-from reelstats.operators.joins import spread, union_all
+from reelstats.operators.joins import spread_width
 from reelstats.operators.ranking import largest_first, top_per_group
 from reelstats.operators.running import running_count, with_running
 from reelstats.plans.catalogue import film_copies
 from reelstats.plans.rentals import latest_rental_date
-from reelstats.sources.scratch import materialize
+from reelstats.sources.scratch import materialize, materialize_and_count
 from reelstats.sources.tables import Source, open_tables
 
-NEIGHBOURS_PER_FILM = 15
-MIN_SHARED_RENTERS = 3
-# A vote is divided by the suggested film's renters to this power, so hits do not fill every list.
-POPULARITY_DISCOUNT = 0.25
-# Votes are whole numbers of this many per point, so their sum does not depend on row order.
-VOTE_SCALE = 1e12
+# A long run of positions is dealt out in pieces of this many, so that no task gets it all.
 POSITIONS_PER_ROW = 1000
 
+_COLUMNS = "customer_id bigint, list_position int, film_id bigint, score double"
+
 
 def film_recommendations(
-    spark: SparkSession, source: Source, *, n: int = 10, holdout_days: int = 60
+    spark: SparkSession,
+    source: Source,
+    *,
+    n: int = 10,
+    holdout_days: int = 60,
+    num_factors: int = 16,
+    num_groups: int = 64,
+    confidence: float = 4.0,
+    penalty: float = 0.4,
+    iterations: int = 6,
 ) -> DataFrame:
     """Learn tastes from rental history and recommend new films to each customer.
 
-    Each film a customer rented votes for the films that its renters also took. Popular films fill
-    any list that is left short. The last ``holdout_days`` are kept out of the history, so the
-    lists can be checked against them; use 0 for lists to act on.
+    Alternating least squares for implicit feedback gives each customer and film ``num_factors``
+    traits. It runs for ``iterations``, weighs a rented film ``1 + confidence`` times another, and
+    shrinks the traits by ``penalty``. Each customer then joins the one of the ``num_groups`` most
+    rented films that lies closest to their taste. Every film is ranked for each group's mean
+    taste, and a customer gets the first ``n`` of that ranking that they have not rented.
+
+    The last ``holdout_days`` are kept out of the history, so the lists can be checked against
+    them; use 0 for lists to act on.
     """
     tables = open_tables(spark, source)
-    history = materialize(
+    history, num_rows = materialize_and_count(
         tables.read("rental", "inventory_id", "customer_id", "rental_date")
         .where(F.col("rental_date") < plus_days(latest_rental_date(tables), -holdout_days))
         .join(film_copies(tables), "inventory_id")
@@ -40,42 +52,76 @@ def film_recommendations(
         .distinct()
         .join(tables.read("rental_customer", "customer_id"), "customer_id")
     )
-    films = materialize(history.groupBy("film_id").agg(F.count("*").alias("renters")))
-    votes = union_all([_neighbour_votes(history, films), _popular_votes(history, films, n)])
-    unseen = (
-        votes.unionByName(history.withColumn("seen", F.lit(True)), allowMissingColumns=True)
-        .groupBy("customer_id", "film_id")
-        .agg((F.sum("vote") / VOTE_SCALE).alias("score"), F.max("seen").alias("seen"))
-        .where("seen IS NULL")
+    if not num_rows:
+        return spark.createDataFrame([], _COLUMNS)
+
+    customers = _numbered(history, "customer_id", "user")
+    films = _numbered(history, "film_id", "item")
+    rented = history.join(customers, "customer_id").join(films.drop("count"), "film_id")
+    als = ALS(rank=num_factors, maxIter=iterations, regParam=penalty, alpha=confidence, seed=0)
+    als = als.setImplicitPrefs(True).setNumBlocks(spread_width(history))
+    model = als.fit(rented.selectExpr("user", "item", "1F AS rating"))
+    traits = materialize(films.join(model.itemFactors.toDF("item", "traits"), "item"))
+    tastes = customers.join(model.userFactors.toDF("user", "taste"), "user")
+
+    members = materialize(_grouped(tastes, traits.where(F.col("item") <= num_groups)))
+    return _first_unseen(members, _rankings(members, traits, num_factors), history, n)
+
+
+def _numbered(history: DataFrame, key: str, number: str) -> DataFrame:
+    """Each key with its ``count`` of rows, numbered from the largest: ALS needs 32-bit ids."""
+    counts = history.groupBy(key).count()
+    order = largest_first("count", key)
+    return materialize(with_running(counts, [], order, **{number: running_count()}))
+
+
+def _grouped(tastes: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Add ``group``: the number of the anchor film at the smallest angle to the taste."""
+    directions = np.array([row.traits for row in anchors.orderBy("item").collect()])
+    directions /= np.linalg.norm(directions, axis=1, keepdims=True).clip(min=np.finfo(float).tiny)
+    closeness = F.transform(
+        _constant(directions),
+        lambda direction, group: F.struct(_dot(direction, "taste"), group.alias("group")),
     )
-    order = largest_first("score", "film_id")
-    lists = top_per_group(unseen, ["customer_id"], order, n, "list_position")
-    return lists.select("customer_id", "list_position", "film_id", "score")
-
-
-def _neighbour_votes(history: DataFrame, films: DataFrame) -> DataFrame:
-    """Each rented film's votes: the share of its renters who also rented the suggested film."""
-    vote = f"{VOTE_SCALE}D * num_shared / renters / pow(partner_renters, {POPULARITY_DISCOUNT})"
-    neighbours = materialize(
-        top_partners(history, "customer_id", "film_id", MIN_SHARED_RENTERS, NEIGHBOURS_PER_FILM)
-        .join(films, "film_id")
-        .join(films.toDF("partner", "partner_renters"), "partner")
-        .selectExpr("film_id", "partner", f"bigint({vote}) AS vote")
+    return tastes.withColumn("group", F.array_max(closeness)["group"])
+
+
+def _rankings(members: DataFrame, traits: DataFrame, num_factors: int) -> DataFrame:
+    """``group, film_id, score, position`` for every group and film."""
+    means = [F.avg(F.try_divide(F.col("taste")[i], "length")) for i in range(num_factors)]
+    sized = members.withColumn("length", F.sqrt(_dot("taste", "taste")))
+    centres = sized.groupBy("group").agg(*means).fillna(0.0).collect()
+    scores = F.zip_with(
+        F.lit([centre.group for centre in centres]),
+        _constant(np.array([centre[1:] for centre in centres])),
+        lambda group, taste: F.struct(group.alias("group"), _dot(taste, "traits").alias("score")),
     )
-    voting = spread(history, ["customer_id", "film_id"]).join(neighbours, "film_id")
-    return voting.selectExpr("customer_id", "partner AS film_id", "vote")
+    scored, order = traits.select("film_id", F.inline(scores)), largest_first("score", "film_id")
+    return materialize(with_running(scored, ["group"], order, position=running_count()))
 
 
-def _popular_votes(history: DataFrame, films: DataFrame, n: int) -> DataFrame:
-    """Faint votes for just enough of the most popular films that ``n`` are new to the customer."""
-    ranked = with_running(films, [], largest_first("renters", "film_id"), position=running_count())
+def _first_unseen(members: DataFrame, rankings: DataFrame, history: DataFrame, n: int) -> DataFrame:
+    """A customer who rented ``count`` films finds ``n`` new ones among the first ``count + n``."""
+    seen = history.join(members, "customer_id").join(rankings, ["group", "film_id"])
+    first = f"explode(sequence(1, count + {n}, {POSITIONS_PER_ROW}))"
     last = f"least(first + {POSITIONS_PER_ROW} - 1, count + {n})"
-    return (
-        history.groupBy("customer_id")
-        .count()
-        .withColumn("first", F.expr(f"explode(sequence(1, count + {n}, {POSITIONS_PER_ROW}))"))
+    unseen = (
+        members.withColumn("first", F.expr(first))
         .hint("rebalance")
-        .selectExpr("customer_id", f"explode(sequence(first, {last})) AS position")
-        .join(ranked.hint("merge"), "position")
-        .selectExpr("customer_id", "film_id", f"bigint(sqrt({VOTE_SCALE}) / position) AS vote")
+        .selectExpr("customer_id", "group", f"explode(sequence(first, {last})) AS position")
+        .join(seen, ["customer_id", "position"], "left_anti")
+    )
+    return (
+        top_per_group(unseen, ["customer_id"], [F.asc("position")], n, "list_position")
+        .join(rankings, ["group", "position"])
+        .select("customer_id", "list_position", "film_id", "score")
     )
+
+
+def _constant(matrix: np.ndarray) -> Column:
+    return F.from_json(F.lit(str(matrix.tolist())), "array<array<double>>")
+
+
+def _dot(one: Column | str, other: Column | str) -> Column:
+    products = F.zip_with(one, other, lambda a, b: a.cast("double") * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

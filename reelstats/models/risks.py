@@ -11,12 +11,13 @@ from reelstats.functions.clock import day_of, elapsed_days, plus_days
 from reelstats.models.logistic import fitted_probability, smoothed_share
 from reelstats.plans.catalogue import film_copies
 from reelstats.plans.rentals import latest_rental_date
-from reelstats.sources.scratch import materialize
+from reelstats.sources.scratch import materialize, materialize_and_measure
 from reelstats.sources.tables import Source, Tables, open_tables
 
 # A customer's own late share and everybody's weigh the same at this many rentals.
 PRIOR_RENTALS = 8
-VISIT_SPANS_IN_DAYS = (30, 90, 180)
+# Visits are counted over these multiples of the horizon.
+VISIT_SPANS = {"recent": 1 / 3, "usual": 1, "long": 2}
 
 
 def late_return_prediction(
@@ -79,31 +80,45 @@ def customer_lapse_prediction(
     """Predict which customers will rent nothing in the coming days.
 
     The prediction is made ``horizon_days`` before the latest checkout. Its model is a logistic
-    regression on recency and frequency of visits, fitted to the same question one horizon earlier.
+    regression on recency and frequency of visits, fitted to the same question within the history
+    before that cutoff: one horizon earlier if the history allows, else scaled down to fit into it.
     """
     tables = open_tables(spark, source)
     customers = tables.read("rental_customer", "customer_id")
-    visits = materialize(
+    visits, measured = materialize_and_measure(
         tables.read("rental", "customer_id", "rental_date")
         .dropna()
         .distinct()
-        .select("customer_id", elapsed_days("rental_date", latest_rental_date(tables)).alias("age"))
+        .select("customer_id", elapsed_days("rental_date", latest_rental_date(tables)).alias("age")),
+        oldest=F.coalesce(F.max("age"), F.lit(0.0)),
     )
-    examples = _habits(visits.where(F.col("age") > horizon_days), 2 * horizon_days)
+    rehearsal = _rehearsal_days(measured["oldest"] - horizon_days, horizon_days)
+    examples = _habits(visits.where(F.col("age") > horizon_days), horizon_days, rehearsal)
     features = examples.drop("customer_id", "lapsed").columns
     chance = fitted_probability(examples.join(customers, "customer_id"), features, "lapsed")
-    scored = _habits(visits, horizon_days).join(customers, "customer_id")
+    scored = _habits(visits, 0, horizon_days).join(customers, "customer_id")
     return scored.select("customer_id", chance.alias("lapse_probability"), "lapsed")
 
 
-def _habits(visits: DataFrame, cutoff_age: int) -> DataFrame:
-    """Per customer seen before the cutoff: habits until then, and if they ``lapsed`` after."""
-    days_before = F.when(F.col("age") > cutoff_age, F.col("age") - cutoff_age)
+def _rehearsal_days(history_days: float, horizon_days: int) -> float:
+    """The horizon to practise on. A short history is divided as history is to horizon."""
+    if not 0 < history_days < 2 * horizon_days:
+        return horizon_days
+    return history_days * horizon_days / (history_days + horizon_days)
+
+
+def _habits(visits: DataFrame, end_age: float, horizon: float) -> DataFrame:
+    """Per customer seen before a horizon: habits until then, and if they ``lapsed`` during it.
+
+    Time is measured in hundredths of the horizon, so a model carries over between horizons.
+    """
+    cutoff_age = end_age + horizon
+    before = F.when(F.col("age") > cutoff_age, (F.col("age") - cutoff_age) / horizon)
     habits = {
-        "days_absent": F.min(days_before),
-        "days_known": F.max(days_before),
-        "visits": F.count(days_before),
-        **{f"visits_{span}d": F.count_if(days_before <= span) for span in VISIT_SPANS_IN_DAYS},
+        "absence": 100 * F.min(before),
+        "tenure": 100 * F.max(before),
+        "visits": F.count(before),
+        **{f"{name}_visits": F.count_if(before <= span) for name, span in VISIT_SPANS.items()},
     }
     return (
         visits.groupBy("customer_id")

@@ -1,5 +1,7 @@
 """Customer segments by k-means."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,15 +12,22 @@ from reelstats.plans.catalogue import copy_categories
 from reelstats.sources.scratch import materialize_and_count
 from reelstats.sources.tables import Source, Tables, open_tables
 
+_log = logging.getLogger(__name__)
+
 
 def customer_taste_segments(
-    spark: SparkSession, source: Source, *, num_segments: int = 8, num_starts: int = 3
+    spark: SparkSession,
+    source: Source,
+    *,
+    num_segments: int = 8,
+    num_starts: int = 3,
+    max_iterations: int = 100,
 ) -> DataFrame:
     """Group customers into segments by the mix of categories they rent.
 
     A profile is the share of each category name in the customer's rentals. K-means can settle on a
-    poor split, so the tightest of ``num_starts`` seeded runs is kept. ``distance`` is how far the
-    profile lies from the mean of its segment.
+    poor split, so the tightest of ``num_starts`` seeded runs is kept, with a warning if it used up
+    its ``max_iterations``. ``distance`` is how far the profile lies from the mean of its segment.
     """
     tables = open_tables(spark, source)
     # This window sees one row per category name.
@@ -31,9 +40,12 @@ def customer_taste_segments(
     profiles, num_profiles = materialize_and_count(_profiles(tables, names, num_names))
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
     if num_profiles:
-        kmeans = KMeans(k=num_segments, initSteps=3, maxIter=100, tol=1e-3, predictionCol="segment")
+        kmeans = KMeans(k=num_segments, initSteps=3, maxIter=max_iterations, tol=1e-3)
         fits = [kmeans.fit(vectors, {kmeans.seed: seed}) for seed in range(num_starts)]
-        assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(vectors)
+        tightest = min(fits, key=lambda fit: fit.summary.trainingCost)
+        if tightest.summary.numIter >= max_iterations:
+            _log.warning("the segments had not settled before iteration %d", max_iterations)
+        assigned = tightest.setPredictionCol("segment").transform(vectors)
     else:
         assigned = vectors.withColumn("segment", F.lit(0))
 

@@ -66,10 +66,10 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Adaptive execution sizes partitions by their input, and would leave such a step to few tasks.
     """
-    return rows.repartition(_spread_width(rows), *keys)
+    return rows.repartition(spread_width(rows), *keys)
 
 
-def _spread_width(rows: DataFrame) -> int:
+def spread_width(rows: DataFrame) -> int:
     """The session's shuffle partitions, or fewer for a small input, down to one per core."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -101,7 +101,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
         left = _tiled(left, large, keys, "_left", "_right")
         right = _tiled(right, large, keys, "_right", "_left")
         keys += ["_left_tile", "_right_tile"]
-    width = max(_spread_width(left), _spread_width(right))
+    width = max(spread_width(left), spread_width(right))
     left, right = left.repartition(width, *keys), right.repartition(width, *keys)
     return left.join(right.hint("merge"), keys).drop("_left_tile", "_right_tile")
 
@@ -129,7 +129,7 @@ def tiled_pairs(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     cell = [*keys, "_first", "_second"]
     partners = "if(_first = _second, slice(_firsts, _place + 2, size(_firsts)), _seconds)"
     return (
-        dealt.repartition(_spread_width(rows), *cell)
+        dealt.repartition(spread_width(rows), *cell)
         .groupBy(cell)
         .agg(
             F.expr("collect_list(_member) FILTER (WHERE _own = _first) AS _firsts"),

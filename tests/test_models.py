@@ -116,10 +116,21 @@ def test_lapses_are_ranked_and_calibrated(spark, folder, sample):
         assert abs(result.lapse_probability.mean() - result.lapsed.mean()) <= 0.05
 
 
-def test_lapses_ignore_later_rentals_and_the_active_flag(spark, sample, tmp_path):
+# Even a model fitted to the true outcomes reaches only 0.75 on 175 days, and 0.83 on 275.
+@pytest.mark.parametrize(("days", "area"), [(175, 0.71), (275, 0.8)])
+def test_lapses_are_learned_from_a_short_history(spark, tmp_path, days, area):
+    recent = altered(sample_folder("sf0.1"), tmp_path, rental=f"FROM rental WHERE {AGE} <= {days}")
+    result = models.customer_lapse_prediction(spark, recent).toPandas()
+    assert area_under_roc(result.lapsed, result.lapse_probability) >= area
+    assert abs(result.lapse_probability.mean() - result.lapsed.mean()) <= 0.12
+
+
+@pytest.mark.parametrize("days", [175, 1000])
+def test_lapses_ignore_later_rentals_and_the_active_flag(spark, sample, tmp_path, days):
+    sample = altered(sample, tmp_path / "all", rental=f"FROM rental WHERE {AGE} <= {days}")
     other = altered(
         sample,
-        tmp_path,
+        tmp_path / "earlier",
         rental=f"FROM rental WHERE {AGE} > 90 OR {AGE} = 0",
         rental_customer="SELECT * REPLACE (0 AS active) FROM rental_customer",
     )
@@ -148,6 +159,11 @@ def test_segments_are_tight_and_stable(spark, folder, sample):
         assert (own**2).sum() <= 0.62 * ((profiles - profiles.mean()) ** 2).values.sum()
 
 
+def test_segments_that_did_not_settle_are_reported(spark, sample, caplog):
+    models.customer_taste_segments(spark, sample, num_starts=1, max_iterations=2)
+    assert "had not settled" in caplog.text
+
+
 def test_equal_profiles_share_a_segment_when_there_are_few(spark, tmp_path):
     rentals = [(customer, copy, customer) for customer, copy in enumerate([3, 3, 3, 5, 5], 1)]
     source = write_tables(tmp_path, **SHOP | {"rental": rentals})
