@@ -40,6 +40,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--input", metavar="FOLDER", help="folder of <table>.parquet")
     source.add_argument("--database", help="database in the Spark catalog")
     run.add_argument("--output", metavar="FOLDER", help="where to store the result")
+    run.add_argument("--views", metavar="DATABASE", help="show the stored tables in this database")
     repeatable = {"action": "append", "default": [], "type": _assignment}
     run.add_argument("--table", metavar="DECLARED=STORED", help="a table's name", **repeatable)
     run.add_argument("--set", metavar="NAME=VALUE", help="a job parameter, in JSON", **repeatable)
@@ -82,6 +83,8 @@ def _run(arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
     parameters = {name: _parameter(job, name, text) for name, text in arguments.set}
     stores_itself = "output" in inspect.signature(job).parameters
+    if (stores_itself or arguments.views) and not arguments.output:
+        raise argparse.ArgumentTypeError(f"{arguments.job} needs --output to store its tables")
     if stores_itself:
         parameters["output"] = arguments.output
     spark = build_session()
@@ -92,6 +95,8 @@ def _run(arguments: argparse.Namespace) -> None:
             with store.transaction():
                 store.replace(StoredTable.like(arguments.job, result), result)
             result = store.read(arguments.job)
+        if arguments.views:
+            TableStore(spark, arguments.output).create_views(arguments.views)
         result.show(arguments.show, truncate=False)
     finally:
         release_scratch(spark)

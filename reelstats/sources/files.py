@@ -30,7 +30,7 @@ class Location:
 
     def qualified(self) -> str:
         """The path with its file system spelled out, so that it means the same everywhere."""
-        return self._system.makeQualified(self._path).toUri().toString()
+        return self._system.makeQualified(self._path).toString()
 
     def is_file(self) -> bool:
         return self._system.isFile(self._path)

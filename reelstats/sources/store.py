@@ -42,11 +42,15 @@ class StoredTable:
     """An output table: its name, its columns in DDL, and the SQL expression that divides it.
 
     The expression must give few different values, such as months or an :func:`id_range`.
+
+    A table with a ``fold`` is updated by appending partial rows. The fold is a query over
+    ``{rows}`` that combines them; it is applied on reading, and for good when appends pile up.
     """
 
     name: str
     columns: str
     partition_by: str | None = None
+    fold: str | None = None
 
     @staticmethod
     def like(name: str, rows: DataFrame) -> "StoredTable":
@@ -98,6 +102,11 @@ class TableStore:
         """The latest stream batch that was committed, or -1."""
         return self._state["batch_id"]
 
+    @property
+    def stream_id(self) -> str | None:
+        """The id of the streaming query whose batches were committed."""
+        return self._state.get("stream_id")
+
     def partitions(self, table: StoredTable) -> list[str]:
         return list(self._folders(table.name))
 
@@ -109,7 +118,7 @@ class TableStore:
         The DataFrame keeps showing these rows whatever is written afterwards.
         """
         if isinstance(table, str):
-            table = StoredTable(table, self._state["tables"][table]["columns"])
+            table = self._stored(table)
         paths = [
             f"{self.folder}/{folder}"
             for partition, folders in self._folders(table.name).items()
@@ -117,17 +126,33 @@ class TableStore:
             for folder in folders
         ]
         rows = self.spark.read.schema(table.columns).parquet(*paths)
-        return rows if paths else rows.limit(0)
+        rows = rows if paths else rows.limit(0)
+        return self.spark.sql(table.fold, rows=rows) if table.fold else rows
+
+    def create_views(self, database: str) -> None:
+        """Make each table readable by plain SQL, as the catalog view ``<database>.<table>``.
+
+        A view shows the current commit, so call this again after a run. No rows are copied.
+        """
+        for table in map(self._stored, self.table_names):
+            folders = [folder for each in self._folders(table.name).values() for folder in each]
+            pattern = f"{self.folder.qualified()}/{{{','.join(folders)}}}".replace("`", "``")
+            nothing = f"(SELECT inline(CAST(array() AS ARRAY<STRUCT<{table.columns}>>)))"
+            rows = f"parquet.`{pattern}`" if folders else nothing
+            query = (table.fold or "SELECT * FROM {rows}").format(rows=rows)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{table.name} AS {query}")
 
     @contextmanager
-    def transaction(self, batch_id: int | None = None) -> Iterator[None]:
+    def transaction(
+        self, batch_id: int | None = None, stream_id: str | None = None
+    ) -> Iterator[None]:
         """Commit the writes of the block together, or none of them if it fails."""
         before = copy.deepcopy(self._state)
         try:
             yield
             self._state["commit"] += 1
             if batch_id is not None:
-                self._state["batch_id"] = batch_id
+                self._state.update(batch_id=batch_id, stream_id=stream_id)
             draft = self.folder / f"_commits/{uuid.uuid4().hex}.draft"
             draft.write_text(json.dumps(self._state, indent=1))
             draft.rename_to(self.folder / _commit_file(self._state["commit"]))
@@ -146,7 +171,8 @@ class TableStore:
         }
         for partition, folder in self._write(table, rows).items():
             kept[partition] = [*kept.get(partition, []), folder]
-        self._state["tables"][table.name] = {"columns": table.columns, "folders": kept}
+        entry = {"columns": table.columns, "fold": table.fold, "folders": kept}
+        self._state["tables"][table.name] = entry
 
     def append(self, table: StoredTable, rows: DataFrame) -> None:
         """Add ``rows``, then rewrite the partitions that many appends have left in small pieces."""
@@ -173,6 +199,10 @@ class TableStore:
                     superseded.extend(part for part in parts if part not in current)
         return [f"{self.folder}/{path}" for path in superseded]
 
+    def _stored(self, name: str) -> StoredTable:
+        entry = self._state["tables"][name]
+        return StoredTable(name, entry["columns"], fold=entry.get("fold"))
+
     def _commit_files(self) -> list[str]:
         names = (self.folder / "_commits").children()
         return [f"_commits/{name}" for name in names if name.endswith(".json")]

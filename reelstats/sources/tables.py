@@ -65,6 +65,12 @@ class Tables:
         """Tables that the caller has already loaded, by declared name."""
         return Tables(spark, frames.get)
 
+    def narrowed(self, **filters: Callable[[DataFrame], DataFrame]) -> "Tables":
+        """The same tables, those named passed through their filter, for batch reads."""
+        return Tables(
+            self.spark, lambda table: filters.get(table, lambda rows: rows)(self._open(table))
+        )
+
     def read(self, table: str, *columns: str) -> DataFrame:
         """The given columns of ``table`` (by default all declared ones) in their declared types."""
         wanted = [self._declared(table, name) for name in columns or SCHEMAS[table].names]

@@ -77,3 +77,18 @@ def test_unfinished_writes_and_foreign_folders_are_not_superseded(spark, store,
     with store.transaction():
         store.replace(SHELVES, frame(spark, COLUMNS, FIRST_ROWS))
         assert TableStore(spark, tmp_path).superseded_paths() == []
+
+
+def test_partial_rows_are_folded_on_reading_in_views_and_for_good(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_PARTITION", 2)
+    fold = "SELECT shelf, max(title) AS title FROM {rows} GROUP BY shelf"
+    last_titles = StoredTable("last_titles", COLUMNS, partition_by="shelf", fold=fold)
+    expected = {}
+    for rows in ([], [(1, "Amber"), (2, "Basalt")], [(1, "Cobalt")], [(1, "Dune")]):
+        with store.transaction():
+            store.append(last_titles, frame(spark, COLUMNS, rows))
+        expected |= dict(rows)
+        store.create_views("default")
+        assert_rows(store.read("last_titles"), expected.items())
+        assert_rows(spark.table("last_titles"), expected.items())
+    assert spark.read.parquet(*store.read(last_titles).inputFiles()).count() == 2

@@ -4,7 +4,7 @@ import pytest
 
 from reelstats import TableStore, cli
 from reelstats.jobs import JOBS
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of
 
 
 def test_every_job_is_listed_with_a_summary(capsys):
@@ -50,3 +50,29 @@ def test_mistakes_are_explained(spark, shop, capsys, options, message):
     with pytest.raises(SystemExit, match="2"):
         cli.main(["run", "top_actors_by_rentals", "--input", str(shop), *options])
     assert message in capsys.readouterr().err
+
+
+def test_a_job_that_stores_tables_needs_an_output(shop, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(["run", "validate_rentals", "--input", str(shop)])
+    assert "needs --output" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    ("job", "sizes"),
+    [
+        ("validate_rentals", {"valid_rentals": 7, "quarantined_rentals": 0}),
+        ("build_rental_facts", {"rental_facts": 7}),
+        ("publish_reports", {"films_per_category": 4, "films_not_in_inventory": 3}),
+        ("stream_copy_status", {"copy_status": 5}),
+    ],
+)
+def test_plain_sql_finds_every_row_once_after_two_runs(spark, shop, tmp_path, job, sizes):
+    spark.sql(f"CREATE DATABASE {job}")
+    for _ in range(2):
+        cli.main(["run", job, "--input", str(shop), "--output", str(tmp_path), "--views", job])
+    reader, store = spark.newSession(), TableStore(spark, tmp_path)
+    found = {name: rows_of(reader.sql(f"SELECT * FROM {job}.{name}")) for name in store.table_names}
+    assert {name: len(found[name]) for name in sizes} == sizes
+    for name, rows in found.items():
+        assert_rows(store.read(name), rows)
