@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.clock import to_hours
-from reelstats.operators.joins import add_up
+from reelstats.functions.text import full_name
+from reelstats.operators.joins import add_up, join_null_safe
+from reelstats.operators.pruning import near_ids_of
 from reelstats.operators.ranking import largest_first
 from reelstats.plans.changes import (
     VERSION_COLUMNS,
@@ -23,15 +25,22 @@ from reelstats.plans.rentals import (
     time_per_category,
 )
 from reelstats.reports.standard import most_rented_names
+from reelstats.sources.scratch import materialize
 from reelstats.sources.store import Output, StoredTable, id_range
-from reelstats.sources.tables import Source, open_tables
+from reelstats.sources.tables import Source, Tables, open_tables
 from reelstats.streaming.runner import CATCH_UP, Pace, follow, stream_output
 
 CATEGORY_REVENUE = StoredTable(
     "category_revenue",
     "category_name string, num_payments bigint, revenue decimal(22,2), revenue_position bigint",
 )
-NAME_TOTALS = StoredTable("name_totals", "first_name string, last_name string, num_rentals bigint")
+NAME_TOTALS = StoredTable(
+    "name_totals",
+    "first_name string, last_name string, num_rentals bigint",
+    partition_by="pmod(hash(first_name, last_name), 16)",
+    fold="SELECT first_name, last_name, sum(num_rentals) AS num_rentals FROM {rows} GROUP BY ALL",
+)
+LEADING_NAMES = StoredTable("leading_names", NAME_TOTALS.columns)
 TOP_ACTORS = StoredTable("top_actors", "actor_name string, num_rentals bigint")
 APPLIED_CHANGES = StoredTable("applied_changes", VERSION_COLUMNS, id_range("rental_id"))
 CITY_GROUP_TIME = StoredTable(
@@ -55,7 +64,8 @@ def stream_category_revenue(
 
     def update(payments: DataFrame) -> None:
         stored = store.read(CATEGORY_REVENUE).drop("revenue_position")
-        totals = add_up([stored, revenue_per_category(tables, payments)], ["category_name"])
+        nearby = _near(tables, payments, "rental_id", "rental")
+        totals = add_up([stored, revenue_per_category(nearby, payments)], ["category_name"])
         store.replace(CATEGORY_REVENUE, totals.withColumn("revenue_position", position))
 
     payments = tables.read_stream("payment", pace.max_files_per_batch)
@@ -73,15 +83,26 @@ def stream_top_actors(
 ) -> DataFrame:
     """Keep the list of the most-rented actor names current as rentals arrive.
 
-    The count of every name is stored, so a name outside the list can enter it later.
+    The count of every name is stored, so a name outside the list can enter it later. Counts only
+    grow, so a batch appends those of its own names, and only these compete with the leaders.
     """
     tables = open_tables(spark, source)
     store = stream_output(spark, output, stream_top_actors, n=n)
+    name = ["first_name", "last_name"]
 
     def update(rentals: DataFrame) -> None:
-        totals = [store.read(NAME_TOTALS), rentals_per_actor_name(tables, rentals)]
-        store.replace(NAME_TOTALS, add_up(totals, ["first_name", "last_name"]))
-        store.replace(TOP_ACTORS, most_rented_names(store.read(NAME_TOTALS), n))
+        nearby = _near(tables, rentals, "inventory_id", "inventory")
+        copies = rentals.select("inventory_id").distinct()
+        copies = nearby.read("inventory").join(copies, "inventory_id")
+        nearby = _near(nearby, copies, "film_id", "film", "film_actor")
+        added = materialize(rentals_per_actor_name(nearby, rentals))
+        store.append(NAME_TOTALS, added)
+        stored = store.read(NAME_TOTALS, NAME_TOTALS.partitions_of(added))
+        risen = join_null_safe(stored, added.select(name), name, "left_semi")
+        contenders = risen.union(store.read(LEADING_NAMES)).groupBy(name)
+        totals = contenders.agg(F.max("num_rentals").alias("num_rentals"))
+        store.replace(LEADING_NAMES, totals.orderBy(F.desc("num_rentals"), full_name()).limit(n))
+        store.replace(TOP_ACTORS, most_rented_names(store.read(LEADING_NAMES), n))
 
     rentals = tables.read_stream("rental", pace.max_files_per_batch)
     follow(rentals.select("rental_id", "inventory_id"), store, update, pace)
@@ -116,7 +137,8 @@ def stream_rental_hours_from_changes(
     def update(batch: DataFrame) -> None:
         incoming = logged_versions(batch)
         applied = store.read(APPLIED_CHANGES, APPLIED_CHANGES.partitions_of(incoming))
-        known = original_versions(tables.read("rental")).unionByName(applied)
+        originals = _near(tables, incoming, "rental_id", "rental").read("rental")
+        known = original_versions(originals).unionByName(applied)
         superseded, newer = effective_changes(known, incoming)
         store.append(APPLIED_CHANGES, newer)
         taken_back = rental_lengths(existing_rentals(superseded), weight=-1)
@@ -128,3 +150,9 @@ def stream_rental_hours_from_changes(
     follow(changes, store, update, pace)
     hours = F.when(F.col("num_timed") > 0, to_hours("seconds")).alias("total_rental_hours")
     return store.read(CITY_GROUP_TIME).select("condition", "category_name", "num_rentals", hours)
+
+
+def _near(tables: Tables, batch: DataFrame, key: str, *names: str) -> Tables:
+    """The tables, those named narrowed to the stretches of ``key`` that the batch refers to."""
+    nearby = near_ids_of(batch, key)
+    return tables.narrowed(**dict.fromkeys(names, lambda rows: rows.where(nearby)))

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelstats.sources.files import Location
 from reelstats.sources.scratch import temporary_scratch
 from reelstats.sources.store import Output, TableStore
 
@@ -41,18 +42,22 @@ def follow(
     """Call ``update`` with each new micro-batch, in a transaction of ``store``.
 
     The batch's id is committed with what it wrote. After a stop Spark replays the last batch,
-    which is skipped if it was committed and redone from the same state if it was not.
+    which is skipped if it was committed and redone from the same state if it was not. Batch ids
+    mean something only under the checkpoint that gave them out, so any other is refused.
     """
+    checkpoint = store.folder / "_stream"
+    _check_belong_together(store, checkpoint)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.last_batch_id:
-            with temporary_scratch(store.spark), store.transaction(batch_id):
+            stream_id = _stream_id(checkpoint)
+            with temporary_scratch(store.spark), store.transaction(batch_id, stream_id):
                 update(batch)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(commit)
-        .option("checkpointLocation", str(store.folder / "_stream"))
+        .option("checkpointLocation", str(checkpoint))
         .trigger(**trigger)
         .start()
     )
@@ -60,3 +65,24 @@ def follow(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _check_belong_together(store: TableStore, checkpoint: Location) -> None:
+    """The stored tables must end at a batch that the checkpoint began, and lack none it ended."""
+    began, ended = (_last_batch(checkpoint / log) for log in ("offsets", "commits"))
+    same_stream = store.stream_id in (None, _stream_id(checkpoint))
+    if not (same_stream and ended <= store.last_batch_id <= began):
+        raise ValueError(
+            f"{checkpoint} is missing or is not the checkpoint of the tables beside it; "
+            "restore both from the same moment, or start again with a new output folder"
+        )
+
+
+def _stream_id(checkpoint: Location) -> str | None:
+    if not (checkpoint / "metadata").is_file():
+        return None
+    return json.loads((checkpoint / "metadata").read_text())["id"]
+
+
+def _last_batch(log: Location) -> int:
+    return max((int(name) for name in log.children() if name.isdigit()), default=-1)

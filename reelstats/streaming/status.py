@@ -15,6 +15,18 @@ COPY_STATUS = StoredTable(
     "inventory_id bigint, num_rentals bigint, last_rental_id bigint, last_customer_id bigint, "
     "last_rental_at timestamp_ntz, is_out boolean",
     partition_by=id_range("inventory_id"),
+    fold="""
+        SELECT inventory_id, num_rentals, latest.*
+        FROM (
+            SELECT inventory_id, sum(num_rentals) AS num_rentals,
+                max_by(
+                    struct(last_rental_id, last_customer_id, last_rental_at, is_out),
+                    struct(last_rental_at, last_rental_id)
+                ) AS latest
+            FROM {rows}
+            GROUP BY inventory_id
+        )
+    """,
 )
 SESSIONS = StoredTable(
     "sessions",
@@ -30,20 +42,13 @@ def stream_copy_status(
     """Keep track of whether each copy is out and who rented it last, as rentals arrive.
 
     The last rental is the one with the latest checkout, ties to the highest id. An older rental
-    that arrives late is counted but does not displace it.
+    that arrives late is counted but does not displace it. A batch appends one row for each of its
+    own copies, without reading the stored ones.
     """
     store = stream_output(spark, output, stream_copy_status)
-    last = F.struct("last_rental_at", "last_rental_id", "last_customer_id", "is_out")
 
     def update(statuses: DataFrame) -> None:
-        ranges = COPY_STATUS.partitions_of(statuses)
-        merged = (
-            store.read(COPY_STATUS, ranges)
-            .unionByName(statuses)
-            .groupBy("inventory_id")
-            .agg(F.sum("num_rentals").alias("num_rentals"), F.max(last).alias("last"))
-        )
-        store.replace(COPY_STATUS, merged.select("inventory_id", "num_rentals", "last.*"), ranges)
+        store.append(COPY_STATUS, statuses.sparkSession.sql(COPY_STATUS.fold, rows=statuses))
 
     statuses = (
         open_tables(spark, source)

@@ -1,9 +1,11 @@
 """Streams reach the result of their plain SQL whatever the batching, and across stops."""
 
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from reelstats import TableStore, streaming
@@ -120,3 +122,46 @@ def test_with_an_interval_a_job_keeps_running_until_stopped(spark, tmp_path):
                 query.processAllAvailable()
                 query.stop()
     assert_matches_sql(job, running.result(), source)
+
+
+def test_tables_are_continued_only_with_their_own_checkpoint(spark, tmp_path):
+    job, source = streaming.stream_copy_status, write_tables(tmp_path / "input", **SHOP)
+    job(spark, source, tmp_path / "current")
+    job(spark, source, tmp_path / "other")
+    shutil.copytree(tmp_path / "current", tmp_path / "earlier")
+    add_file(source, "rental", [(8, 1, 2, "2024-04-01")])
+    job(spark, source, tmp_path / "current")
+
+    out_of_step = [("current", "earlier"), ("earlier", "current")]
+    for tables, checkpoint in [("current", None), ("earlier", "other"), *out_of_step]:
+        restored = tmp_path / f"{tables}-with-{checkpoint}"
+        shutil.copytree(tmp_path / tables, restored, ignore=shutil.ignore_patterns("_stream"))
+        if checkpoint:
+            shutil.copytree(tmp_path / checkpoint / "_stream", restored / "_stream")
+        with pytest.raises(ValueError, match="not the checkpoint of the tables"):
+            job(spark, source, restored)
+
+
+@pytest.mark.parametrize(
+    ("job", "state", "num_changed"),
+    [
+        (streaming.stream_copy_status, "copy_status", 1),
+        (streaming.stream_top_actors, "name_totals", 2),
+    ],
+)
+def test_a_batch_of_one_row_writes_only_what_it_changes(feed, tmp_path, job, state, num_changed):
+    def files() -> set[Path]:
+        return set((tmp_path / "output" / state).rglob("part-*.parquet"))
+
+    feed(job, rental=SHOP["rental"])
+    before = files()
+    feed(job, rental=[(8, 6, 2, "2024-04-01")])
+    assert sum(pq.read_metadata(file).num_rows for file in files() - before) == num_changed
+
+
+def test_a_name_outside_the_list_enters_it_with_its_full_count(spark, tmp_path):
+    casts = {"film_actor": [(3, 1), (5, 2)], "rental": [(1, 1), (2, 1), (3, 3)]}
+    source, job = write_tables(tmp_path / "input", **SHOP | casts), streaming.stream_top_actors
+    assert_rows(job(spark, source, tmp_path / "output", n=1), [("Bo Kim", 2)])
+    add_file(source, "rental", [(4, 3), (5, 3)])
+    assert_rows(job(spark, source, tmp_path / "output", n=1), [("Di Fox", 3)])
