@@ -12,7 +12,7 @@ from reelstats.plans.rentals import with_categories
 from reelstats.sources.scratch import materialize
 from reelstats.sources.store import Output, StoredTable, TableStore
 from reelstats.sources.tables import Source, open_tables
-from reelstats.warehouse.facts import replace_months
+from reelstats.warehouse.facts import rentals_of_months, replace_months
 
 # A sketch has 2 ** 14 registers: at most 16 KB, for a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -37,6 +37,8 @@ def approx_category_audience(
     sketches. ``months``, written like ``"2024-03"``, refreshes only those and keeps the others.
     """
     tables = open_tables(spark, source)
+    if months is not None:
+        tables = rentals_of_months(tables, months)
     rentals = tables.read("rental", "inventory_id", "customer_id", "rental_date").dropna()
     sketches = (
         with_categories(tables, rentals.withColumn("rental_month", month_of("rental_date")))

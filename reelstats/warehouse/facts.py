@@ -1,16 +1,20 @@
 """The rental fact table."""
 
+import operator
 from collections.abc import Sequence
-from datetime import date
+from datetime import datetime, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelstats.functions.clock import month_of, rental_seconds, to_hours
+from reelstats.functions.clock import month_of, rental_seconds, to_hours, wall_time
+from reelstats.operators.pruning import near_ids_of
 from reelstats.plans.catalogue import film_copies
 from reelstats.plans.customers import customer_cities
 from reelstats.plans.rentals import rentals_with_payments
 from reelstats.sources.store import NULL_PARTITION, Output, StoredTable, TableStore
-from reelstats.sources.tables import Source, open_tables
+from reelstats.sources.tables import Source, Tables, open_tables
 
 RENTAL_FACTS = StoredTable(
     "rental_facts",
@@ -34,6 +38,8 @@ def build_rental_facts(
     and leaves the files of the others untouched. Returns the whole stored table.
     """
     tables = open_tables(spark, source)
+    if months is not None:
+        tables = _with_own_payments(rentals_of_months(tables, months))
     facts = (
         rentals_with_payments(tables, "inventory_id", "customer_id", "rental_date", "return_date")
         .withColumn("rental_month", month_of("rental_date"))
@@ -47,15 +53,39 @@ def build_rental_facts(
     return store.read(RENTAL_FACTS)
 
 
+def rentals_of_months(tables: Tables, months: Sequence[str | None]) -> Tables:
+    """The tables with only those months' rentals, chosen by bounds that reach the scan."""
+    wanted = reduce(operator.or_, map(_in_month, months), F.lit(False))
+    return tables.narrowed(rental=lambda rentals: rentals.where(wanted))
+
+
 def replace_months(
     store: TableStore, table: StoredTable, rows: DataFrame, months: Sequence[str | None] | None
 ) -> None:
-    """Rebuild the given months of a table that is divided by month, or all of it, from ``rows``."""
-    if months is None:
-        store.replace(table, rows)
-        return
-    partitions = [
-        NULL_PARTITION if month is None else str(date.fromisoformat(f"{month}-01"))
-        for month in months
+    """Replace the given months of a table that is divided by month, or all of it, by ``rows``."""
+    partitions = months and [
+        NULL_PARTITION if month is None else str(_start_of(month).date()) for month in months
     ]
-    store.replace(table, rows.where(table.partition().isin(partitions)), partitions)
+    store.replace(table, rows, partitions)
+
+
+def _with_own_payments(tables: Tables) -> Tables:
+    """The tables with only the payments of their rentals."""
+    rentals = tables.read("rental", "rental_id")
+    nearby = near_ids_of(rentals, "rental_id")
+    return tables.narrowed(
+        payment=lambda payments: payments.where(nearby).join(rentals, "rental_id", "left_semi")
+    )
+
+
+def _in_month(month: str | None) -> Column:
+    checkout = F.col("rental_date")
+    if month is None:
+        return checkout.isNull()
+    start = _start_of(month)
+    end = (start + timedelta(days=31)).replace(day=1)
+    return (checkout >= wall_time(start)) & (checkout < wall_time(end))
+
+
+def _start_of(month: str) -> datetime:
+    return datetime.fromisoformat(f"{month}-01")
