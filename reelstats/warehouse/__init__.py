@@ -1,6 +1,13 @@
-"""Stored tables for further reporting: rental facts, and a copy that follows the change log."""
+"""Stored tables for further reporting: rental facts, followers of the change log, erased copies."""
 
 from reelstats.warehouse.changes import merge_rental_changes
+from reelstats.warehouse.erasure import erase_former_customers
 from reelstats.warehouse.facts import build_rental_facts
+from reelstats.warehouse.history import build_rental_history
 
-__all__ = ["build_rental_facts", "merge_rental_changes"]
+__all__ = [
+    "build_rental_facts",
+    "build_rental_history",
+    "erase_former_customers",
+    "merge_rental_changes",
+]

@@ -1,9 +1,10 @@
 """Jobs that store tables: reruns, partial rebuilds and stops."""
 
-from datetime import date
+from datetime import date, datetime
 
-from reelstats import TableStore, quality, warehouse
+from reelstats import Tables, TableStore, quality, reports, warehouse
 from reelstats.sources.files import Location
+from reelstats.sources.schemas import SCHEMAS
 from tests.inputs import SHOP, messy_tables
 from tests.support import (
     assert_matches_sql,
@@ -65,3 +66,58 @@ def test_changes_may_come_in_any_order_over_several_runs(spark, messy, tmp_path)
 
     merged = warehouse.merge_rental_changes(spark, second, output)
     assert_matches_sql(warehouse.merge_rental_changes, merged, messy)
+
+
+def test_late_changes_take_their_place_in_the_history_across_a_stop(spark, messy, tmp_path):
+    tables, job = messy_tables(seed=1), warehouse.build_rental_history
+    log = tables.pop("rental_change")
+    first = write_tables(tmp_path / "first", **tables, rental_change=log[::2])
+    second = write_tables(tmp_path / "second", **tables, rental_change=log[1::2])
+    job(spark, first, tmp_path / "history")
+    with failing_at(Location, "rename_to"):
+        job(spark, second, tmp_path / "history")
+    assert_matches_sql(job, job(spark, second, tmp_path / "history"), messy)
+
+
+def test_time_never_runs_backwards_in_the_history(spark, tmp_path):
+    log = [(5, "update", "2024-07-03", 1, 8), (6, "delete", "2024-07-02", 1, 9)] * 2
+    source = write_tables(tmp_path, rental=[(1, 7)], rental_change=log)
+    third = datetime(2024, 7, 3)
+    assert_rows(
+        [row[:7] for row in rows_of(warehouse.build_rental_history(spark, source))],
+        [
+            (1, 1, None, None, third, False, 7),
+            (1, 2, 5, third, third, False, 8),
+            (1, 3, 6, third, None, True, None),
+        ],
+    )
+
+
+def test_only_long_gone_customers_are_erased_and_reports_stay(spark, tmp_path):
+    customers = [(1, 1, 0), (2, 2, 0), (3, 2, 1), (4, 3, 0), (5, 4, 0), (6, 5, 0), (7, 6, None)]
+    rentals = [
+        (1, 1, 1, "2023-03-01 23:59:59.999999", "2023-03-05"),
+        (2, 3, 4, "2023-03-02", "2023-03-05"),
+        (3, 5, 5, "2020-01-01", None),
+        (4, 5, 3, "2024-03-01", "2024-03-02"),
+    ]
+    log = [(1, "insert", "2024-07-01", 9, 1, 6)]
+    changed = {"rental_customer": customers, "rental": rentals, "rental_change": log}
+    source, output = write_tables(tmp_path / "input", **SHOP | changed), tmp_path / "output"
+    with failing_at(TableStore, "replace", call=3):
+        warehouse.erase_former_customers(spark, source, output)
+    assert TableStore(spark, output).table_names == []
+
+    removed = [("rental_customer", 1), ("rental_customer", 2), ("address", 1)]
+    expected = [(*row, "removed") for row in removed] + [("rental", 1, "unlinked")]
+    assert_rows(warehouse.erase_former_customers(spark, source, output), expected)
+    store, inputs = TableStore(spark, output), Tables.in_folder(spark, source)
+    assert_rows(store.read("rental_customer"), customers[2:])
+    assert_rows(store.read("address"), SHOP["address"][1:])
+    assert_rows(store.read("rental").select("customer_id"), [(None,), (4,), (5,), (3,)])
+
+    frames = {name: (store if name in store.table_names else inputs).read(name) for name in SCHEMAS}
+    copies = Tables.of_frames(spark, frames)
+    assert_rows(warehouse.erase_former_customers(spark, copies), [])
+    for report in (reports.top_revenue_category, reports.top_actors_by_rentals):
+        assert_matches_sql(report, report(spark, copies), source)
