@@ -3,31 +3,68 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from reelstats import Tables, customers, rankings, reports, revenue, stock
+from reelstats import (
+    Tables,
+    customers,
+    estimates,
+    models,
+    quality,
+    rankings,
+    reports,
+    revenue,
+    stock,
+    streaming,
+    warehouse,
+)
+from reelstats.operators import pruning
+from reelstats.operators.graph.adjacency import adjacency
 from reelstats.reports.publish import STANDARD_REPORTS
 from reelstats.sources.layout import save_bucketed
 from reelstats.sources.schemas import SCHEMAS
-from reelstats.sources.scratch import materialize
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql, assert_rows, frame, settings
 
 # The hot value of each of these columns is given a third of its table's rows.
 HOT_COLUMNS = {"rental": "customer_id", "inventory": "film_id", "film_actor": "film_id"}
+WHOLE_PLANS = {"spark.sql.maxMetadataStringLength": "1000"}
 
 
 def plan_of(result: DataFrame) -> str:
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    return plan.split("\n+- == Initial Plan ==")[0]
 
 
 @pytest.fixture(scope="module")
-def skewed(spark, sample):
-    frames = {table: Tables.in_folder(spark, sample).read(table) for table in SCHEMAS}
-    for table, column in HOT_COLUMNS.items():
-        hot = F.expr(f"if(pmod(hash(*), 3) = 0, 7, {column})")
-        frames[table] = materialize(frames[table].withColumn(column, hot).repartition(8))
-    return Tables.of_frames(spark, frames)
+def skewed(spark, sample, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("skewed")
+    for table in SCHEMAS:
+        rows = Tables.in_folder(spark, sample).read(table)
+        if column := HOT_COLUMNS.get(table):
+            hot = F.expr(f"if(pmod(hash(*), 3) = 0, 7, {column})")
+            rows = rows.withColumn(column, hot).repartition(8)
+        rows.write.parquet(str(folder / f"{table}.parquet"))
+    return folder
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The final plan of each step that a job writes on its way."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        writer._df.collect()
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
+def scans_of(table: str, plans: list[str]) -> list[str]:
+    """The filters that each scan of an input table pushes down."""
+    return re.findall(rf"/{table}\.parquet\].*PushedFilters: \[(.*?)\]", "\n".join(plans))
 
 
 @pytest.mark.parametrize("report", STANDARD_REPORTS)
@@ -56,7 +93,7 @@ def test_reports_force_no_broadcast(spark, sample, report):
     ],
 )
 def test_filters_reach_the_scan(spark, sample, job, pushed):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with settings(spark, WHOLE_PLANS):
         assert pushed in plan_of(job(spark, sample))
 
 
@@ -68,9 +105,17 @@ def test_filters_reach_the_scan(spark, sample, job, pushed):
         (reports.top_actors_in_category, {"film_id"}),
         (rankings.rental_hours_by_category_city, {"film_id", "customer_id"}),
         (revenue.revenue_subtotals, {"film_id", "customer_id"}),
+        (reports.top_category_by_rental_hours, {"film_id", "customer_id"}),
+        (reports.rental_details, {"film_id", "customer_id"}),
+        (warehouse.build_rental_facts, {"film_id", "customer_id"}),
+        (quality.validate_rentals, {"customer_id"}),
+        (estimates.approx_city_hours_percentiles, {"customer_id"}),
+        (streaming.stream_rental_hours_from_changes, {"film_id", "customer_id"}),
+        (models.late_return_prediction, {"film_id", "customer_id"}),
+        (models.film_category_prediction, {"word"}),
     ],
 )
-def test_hot_join_keys_are_split(spark, skewed, job, hot_keys):
+def test_hot_join_keys_are_split(spark, skewed, written_plans, job, hot_keys):
     scaled_down = {
         "spark.sql.shuffle.partitions": "16",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
@@ -81,7 +126,55 @@ def test_hot_join_keys_are_split(spark, skewed, job, hot_keys):
     with settings(spark, scaled_down):
         result = job(spark, skewed)
         result.collect()
-    assert set(re.findall(r"Join\(skew=true\) \[(\w+)#", plan_of(result))) >= hot_keys
+    plans = "\n".join([*written_plans, plan_of(result)])
+    assert set(re.findall(r"Join\(skew=true\) \[(\w+)#", plans)) >= hot_keys
+
+
+@pytest.mark.parametrize("job", [warehouse.build_rental_facts, estimates.approx_category_audience])
+def test_refreshing_a_month_scans_only_that_month(spark, sample, written_plans, job):
+    with settings(spark, WHOLE_PLANS):
+        job(spark, sample, months=["2024-03"])
+    bounds = "GreaterThanOrEqual(rental_date,2024-03-01T00:00), LessThan(rental_date,2024-04-01"
+    scans = scans_of("rental", written_plans)
+    assert scans and all(bounds in scan for scan in scans)
+
+
+def test_a_month_s_payments_are_picked_before_they_are_totalled(spark, sample, written_plans):
+    with settings(spark, WHOLE_PLANS):
+        march = warehouse.build_rental_facts(spark, sample, months=["2024-03"])
+    assert re.search(r"partial_sum\(.*amount.*\n.*Join.*LeftSemi", written_plans[0])
+    assert "GreaterThanOrEqual(rental_id" in scans_of("payment", written_plans)[0]
+    whole = warehouse.build_rental_facts(spark, sample).where("rental_month = '2024-03-01'")
+    assert_rows(march, map(tuple, whole.collect()))
+
+
+@pytest.mark.parametrize(
+    "job", [streaming.stream_category_revenue, streaming.stream_rental_hours_from_changes]
+)
+def test_a_batch_scans_only_the_rentals_near_its_own(spark, sample, written_plans, job):
+    with settings(spark, WHOLE_PLANS):
+        job(spark, sample)
+    *starting, for_the_batch = scans_of("rental", written_plans)
+    assert len(starting) == (job is streaming.stream_rental_hours_from_changes)
+    assert re.search(r"GreaterThanOrEqual\(rental_id.*LessThanOrEqual\(rental_id", for_the_batch)
+
+
+def test_the_widest_gaps_between_a_batch_s_ids_are_skipped(spark, monkeypatch):
+    monkeypatch.setattr(pruning, "MAX_INTERVALS", 2)
+    batch = frame(spark, "id long", [(-5,), (200_000,), (10**9,), (10**9 + 2,), (None,)])
+    near = [(-5,), (100_000,), (200_000,), (10**9 + 1,)]
+    table = frame(spark, "id long", [*near, (-6,), (200_001,), (10**9 + 3,), (None,)])
+    assert_rows(table.where(pruning.near_ids_of(batch, "id")), near)
+    assert_rows(table.where(pruning.near_ids_of(batch.limit(0), "id")), [])
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_sending_values_along_edges_shuffles_only_the_values(spark):
+    with adjacency(frame(spark, "node_a long, node_b long", [(1, 2), (1, 3)])) as graph:
+        received = graph.send(graph.sizes.withColumn("value", F.col("node") * 10))
+        assert_rows(received, [(1, 20), (1, 30), (2, 10), (3, 10)])
+        above_the_edges, _ = plan_of(received).split("InMemoryTableScan")
+    assert "Join" in above_the_edges and "Exchange" not in above_the_edges
 
 
 @pytest.mark.usefixtures("like_a_cluster")
