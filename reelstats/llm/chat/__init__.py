@@ -1,5 +1,6 @@
 """Turning conversations of many layouts into one training format."""
 
+from reelstats.llm.chat.digests import digest_conversations
 from reelstats.llm.chat.formatting import (
     gather_turns,
     with_formatted_text,
@@ -15,6 +16,7 @@ __all__ = [
     "Layout",
     "Say",
     "Template",
+    "digest_conversations",
     "gather_turns",
     "with_formatted_text",
     "with_parsed_text",

@@ -9,22 +9,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from reelstats.llm.batches import Columns, row_by_row, text_of, with_computed
-from reelstats.llm.chat.layouts import LAYOUTS, Layout, Turn, choose_layout, field_paths, fingerprint
+from reelstats.llm.chat.layouts import (
+    LAYOUTS,
+    Layout,
+    Turn,
+    choose_layout,
+    field_paths,
+    fingerprint,
+)
 from reelstats.llm.chat.template import Template
 
 _TURNS = "array<struct<role: string, text: string>>"
 
 
-def gather_turns(rows: DataFrame) -> DataFrame:
-    """``conv_id, turns`` from a table with one row of ``conv_id, turn, role, text`` per turn.
+def gather_turns(rows: DataFrame, turns_per_part: int = 256) -> DataFrame:
+    """``conv_id, part, turns`` from a table with one row of ``conv_id, turn, role, text`` per turn.
 
-    A conversation becomes one training text, so like a document it must fit into a row. Turns
-    without a number come last, and ties go by role and text. Null roles and texts are empty,
-    repeated rows stay, and the rows with a null id form one conversation.
+    A part covers ``turns_per_part`` turn numbers, so an endless conversation is spread over rows
+    and tasks; the formatted parts, in order, make up its whole text. Turns without a number form a
+    last, null part, and ties go by role and text. Null roles and texts are empty, repeated rows
+    stay, and the rows with a null id form one conversation. Other columns are ignored.
     """
     turn = F.struct(text_of("role").alias("role"), text_of("text").alias("text"))
-    entry = F.struct(F.col("turn").isNull(), F.col("turn").alias("number"), turn.alias("turn"))
-    return rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(entry))["turn"].alias("turns"))
+    in_order = F.sort_array(F.collect_list(F.struct("turn", turn.alias("said"))))
+    part = F.floor(F.col("turn") / turns_per_part).alias("part")
+    return rows.groupBy("conv_id", part).agg(in_order["said"].alias("turns"))
 
 
 def with_turns(

@@ -85,12 +85,12 @@ def _listed(name: str, path: str, role_path: str, *text: str) -> Layout:
     return Layout(name, (_SYSTEM, Each(path, (Say(text, role_path=role_path),))))
 
 
-def _exchange(asked: Sequence[str], answered: Sequence[str]) -> tuple[Say, Say]:
-    return Say(tuple(asked), "user"), Say(tuple(answered), "assistant")
+def _flat(name: str, asked: tuple[str, ...], answered: tuple[str, ...]) -> Layout:
+    earlier = (Say(("user", "prompt"), "user"), Say(("assistant", "response"), "assistant"))
+    history = Each("history", earlier, optional=True)
+    return Layout(name, (_SYSTEM, history, Say(asked, "user"), Say(answered, "assistant")))
 
 
-_HISTORY = Each("history", _exchange(["user", "prompt"], ["assistant", "response"]), optional=True)
-
 # The first layout that fits is taken.
 LAYOUTS = (
     _listed("messages", "messages", "role", "content", "content[].text"),
@@ -98,13 +98,10 @@ LAYOUTS = (
     _listed("parts", "contents", "role", "parts[].text"),
     _listed("dialogue", "dialogue.turns", "speaker", "utterance"),
     _listed("turns", "turns", "role", "text"),
-    Layout(
-        "instruction",
-        (_SYSTEM, _HISTORY, *_exchange(["instruction", "input", "context"], ["output", "response"])),
-    ),
-    Layout("prompt", (_SYSTEM, _HISTORY, *_exchange(["prompt"], ["completion", "response"]))),
-    Layout("preference", (_SYSTEM, *_exchange(["prompt", "question"], ["chosen"]))),
-    Layout("question", (_SYSTEM, *_exchange(["passage", "question"], ["answer", "response"]))),
+    _flat("instruction", ("instruction", "input", "context"), ("output", "response")),
+    _flat("prompt", ("prompt",), ("completion", "response")),
+    _flat("preference", ("prompt", "question"), ("chosen",)),
+    _flat("question", ("passage", "question"), ("answer", "response")),
 )
 
 

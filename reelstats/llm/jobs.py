@@ -126,29 +126,20 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of near duplicates, named after its smallest id."""
-    return dedup.near_duplicate_classes(read_table(spark, folder, "documents"))
+    classes = dedup.near_duplicate_classes(read_table(spark, folder, "documents"))
+    return classes.select("doc_id", "class_id")
 
 
 def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
-    """The training text and loss mask of each conversation."""
+    """The training text and loss mask of each conversation, a very long one in parts."""
     conversations = chat.gather_turns(read_table(spark, folder, "conversations"))
     return chat.with_formatted_text(conversations).drop("turns")
 
 
 def formatting_report(records: DataFrame) -> DataFrame:
-    """Format each ``conv_id, record``, and give digests of what can be read back from the text."""
+    """Format each ``conv_id, part, record``, and digest what can be read back from the texts."""
     formatted = chat.with_formatted_text(chat.with_turns(records).drop("record")).drop("turns")
-    listed = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
-    return chat.with_parsed_text(formatted).select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(listed, ""), 256).alias("turns_sha256"),
-        F.length("loss_text").cast("long").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-        "layout",
-        "fingerprint",
-    )
+    return chat.digest_conversations(chat.with_parsed_text(formatted))
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,11 +148,11 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
-    by_form = secret_scan.describe_spans(of_kinds(*secret_scan.FORM_KINDS))
+    forms = secret_scan.FORM_KINDS
     return secret_scan.scan_secrets(read_table(spark, folder, "documents")).select(
         "doc_id",
-        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.FORM_KINDS),
-        F.sha2(by_form, 256).alias("base_sha256"),
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in forms),
+        F.sha2(secret_scan.describe_spans(of_kinds(*forms)), 256).alias("base_sha256"),
         secret_scan.describe_spans(F.col("secrets")).alias("spans"),
     )
 

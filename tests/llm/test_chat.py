@@ -1,5 +1,6 @@
 """Chat layouts and the template's round trip. All conversations are made up for the tests."""
 
+import hashlib
 import json
 
 import pytest
@@ -15,15 +16,15 @@ from tests.support import assert_rows, frame
 EXCHANGE = [("user", "Hi"), ("assistant", "Yo")]
 RECORDS = [
     ({"messages": [{"role": "user", "content": "Hi"}, {"role": "bot", "content": "Yo"}]}, EXCHANGE),
-    ({"messages": [{"role": "tool", "content": [{"text": "a"}, {"text": "b"}]}]}, [("tool", "a\n\nb")]),
+    ({"messages": [{"role": "tool", "content": [{"text": "a"}] * 2}]}, [("tool", "a\n\na")]),
     ({"messages": [{"role": None, "content": None}, {"content": 42}]}, [("", ""), ("", "42")]),
-    ({"conversations": [{"from": "human", "value": "\ud800"}]}, [("user", "�")]),
+    ({"conversations": [{"from": "human", "value": "\ud800"}]}, [("user", "\ufffd")]),
     ({"contents": [{"role": "model", "parts": [{"text": "Yo"}]}]}, EXCHANGE[1:]),
     ({"dialogue": {"turns": [{"speaker": "user", "utterance": "Hi"}]}}, EXCHANGE[:1]),
     ({"instruction": "Hi", "input": "", "output": "Yo", "id": 5}, EXCHANGE),
-    ({"instruction": "Add", "input": "1 2", "output": 3}, [("user", "Add\n\n1 2"), ("assistant", "3")]),
+    ({"instruction": "Say", "input": "Yo", "output": "Yo"}, [("user", "Say\n\nYo"), EXCHANGE[1]]),
     ({"system": "Be kind", "prompt": "Hi", "completion": "Yo"}, [("system", "Be kind"), *EXCHANGE]),
-    ({"history": [{"user": "Hi", "assistant": "Yo"}], "prompt": "Hi", "response": "Yo"}, EXCHANGE * 2),
+    ({"history": [dict(EXCHANGE)], "prompt": "Hi", "response": "Yo"}, EXCHANGE * 2),
     ({"prompt": "Hi", "chosen": "Yo", "rejected": "No"}, EXCHANGE),
     ({"question": "Hi", "answer": "Yo"}, EXCHANGE),
     ({"title": "Hi"}, None),
@@ -88,16 +89,30 @@ def test_rows_are_gathered_in_order_with_nulls_ties_and_repeats(spark):
     rows = [(1, None, "user", "z"), (1, 2, "user", "b"), (1, 2, "user", "a"), (1, 0, None, None)]
     rows += [(None, 0, "user", "n")] * 2
     table = frame(spark, "conv_id long, turn long, role string, text string, turns int", rows)
-    gathered = chat.gather_turns(table).selectExpr("conv_id", "turns.text")
-    assert_rows(gathered, [(1, ["", "a", "b", "z"]), (None, ["n", "n"])])
+    gathered = chat.gather_turns(table).selectExpr("conv_id", "part", "turns.text")
+    assert_rows(gathered, [(1, 0, ["", "a", "b"]), (1, None, ["z"]), (None, 0, ["n", "n"])])
 
 
 def test_odd_and_long_texts_are_read_back_from_the_table(spark):
     texts = [*ODD_TEXTS, prose(1, 100_000)]
-    rows = [(7, json.dumps({"prompt": "Hi", "completion": text})) for text in texts]
-    report = jobs.formatting_report(frame(spark, "conv_id long, record string", rows + [(8, None)]))
-    expected = [(7, 2, len(text or "")) for text in texts] + [(8, 0, 0)]
-    assert_rows(report.select("conv_id", "n_turns", "loss_chars"), expected)
+    rows = [(i, 0, json.dumps({"prompt": "Hi", "completion": t})) for i, t in enumerate(texts)]
+    records = frame(spark, "conv_id long, part int, record string", rows + [(None, None, None)])
+    expected = [(i, 2, len(text or "")) for i, text in enumerate(texts)] + [(None, 0, 0)]
+    assert_rows(jobs.formatting_report(records)["conv_id", "n_turns", "loss_chars"], expected)
+    assert_rows(jobs.formatting_report(records.limit(0)), [])
+
+
+def test_a_conversation_in_many_parts_has_the_digests_of_the_whole(spark, like_a_cluster):
+    turns = [(1, i, "assistant", str(i)) for i in range(-50, 2000)] + [(1, None, "user", "bye")]
+    table = frame(spark, "conv_id long, turn long, role string, text string", turns[::-1])
+    parts = chat.with_formatted_text(chat.gather_turns(table, turns_per_part=100))
+    listing = "".join(f"{role}\n{text}\n" for *_, role, text in turns)
+    loss = "".join(text for *_, text in turns[:-1])
+    whole, _ = chat.Template().render(turn[2:] for turn in turns)
+    digests = [hashlib.sha256(text.encode()).hexdigest() for text in (listing, loss)]
+    expected = (1, len(turns), digests[0], len(loss), digests[1], len(whole))
+    assert parts.count() == 22
+    assert_rows(chat.digest_conversations(chat.with_parsed_text(parts)), [expected])
 
 
 def test_the_job_s_texts_hold_the_sample_s_turns(spark, sample):

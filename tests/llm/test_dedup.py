@@ -18,6 +18,8 @@ from reelstats.llm.dedup.similarity import hashed_words
 from tests.llm.texts import ODD_TEXTS, documents, prose, sample_rows
 from tests.support import assert_rows, frame
 
+SEQUENCES = st.lists(st.integers(0, 2), max_size=30)
+
 
 def edit_distance(left: list, right: list) -> int:
     steps, right = np.arange(len(right) + 1), np.array(right)
@@ -59,7 +61,7 @@ def buckets(text: str) -> set[int]:
 
 
 @settings(max_examples=400)
-@given(st.lists(st.integers(0, 2), max_size=30), st.lists(st.integers(0, 2), max_size=30), st.data())
+@given(SEQUENCES, SEQUENCES, st.data())
 def test_banded_alignment_agrees_with_the_full_matrix(left, right, data):
     distance = edit_distance(left, right)
     band = data.draw(st.integers(abs(len(left) - len(right)), distance + 1))
@@ -85,7 +87,7 @@ def test_pairs_at_the_threshold_share_a_bucket():
 
 
 def test_chains_borderline_copies_and_odd_texts(spark, like_a_cluster):
-    chain = list(itertools.accumulate(range(25), lambda t, i: mutated(t, i, 3), initial=prose(1, 200)))
+    chain = itertools.accumulate(range(25), lambda t, i: mutated(t, i, 3), initial=prose(1, 200))
     borderline = [mutated(prose(2, 150), seed, 1 + seed % 4) for seed in range(70)]
     windows = [" ".join(prose(3, 400).split()[i * i // 4 :][:104]) for i in range(33)]
     swapped = [f"{prose(4, 200)} {prose(5, 200)}", f"{prose(5, 200)} {prose(4, 200)}"]
@@ -117,4 +119,5 @@ def test_one_whole_row_of_each_class_stays(spark):
 
 def test_the_job_finds_the_classes_of_the_sample(spark, sample):
     docs = sorted(sample_rows("documents"), key=lambda doc: doc["doc_id"])
-    assert_rows(jobs.near_duplicates(spark, sample), plain_classes([doc["text"] for doc in docs]))
+    expected = plain_classes([doc["text"] for doc in docs])
+    assert_rows(jobs.near_duplicates(spark, sample), [row[:2] for row in expected])
