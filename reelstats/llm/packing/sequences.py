@@ -14,7 +14,7 @@ from reelstats.sources.scratch import materialize
 
 ID_BYTES = 4
 
-_RUN_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
+_RUN_COLUMNS = "length first_rank end_rank per_sequence first_sequence first_offset".split()
 
 
 def cut_pieces(docs: DataFrame, capacity: int, end_id: int) -> DataFrame:

@@ -99,7 +99,9 @@ class AllowList:
         )
 
 
-def scan_secrets(docs: DataFrame, allowed: AllowList = AllowList(), text: str = "text") -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, allowed: AllowList = AllowList(), text: str = "text"
+) -> DataFrame:
     """Add ``secrets``, the spans of :func:`find_secrets`; none for a null or empty text.
 
     Time is linear in a text's length, and nothing is shuffled. Repeated rows stay, other columns
@@ -126,7 +128,8 @@ def redact_secrets(
             done = max(done, end)
         return REDACTED.join([*pieces, content[done:]]), len(pieces)
 
-    return with_computed(docs, text_of(text), row_by_row(redact), "redacted string, n_redacted long")
+    schema = "redacted string, n_redacted long"
+    return with_computed(docs, text_of(text), row_by_row(redact), schema)
 
 
 def describe_spans(spans: Column) -> Column:
@@ -167,7 +170,7 @@ def window_entropies(run: str, window: int) -> Iterator[float]:
 
 
 def _random_stretches(text: str, start: int, end: int) -> list[Span]:
-    """Unions of high-entropy windows. A stretch is named after the narrowest class that finds it."""
+    """Unions of high-entropy windows, each named after the narrowest class that finds it."""
     kinds: dict[tuple[int, int], str] = {}
     for alphabet in CHARACTER_CLASSES:
         for run in alphabet.runs.finditer(text, start, end):

@@ -17,7 +17,8 @@ from reelstats.llm.ragged import Ragged
 from tests.llm.texts import ODD_TEXTS, column, documents, prose, sample_rows, tokenizer_file
 from tests.support import assert_rows, frame
 
-FRAGMENTS = [" ", "  ", "\n", " ", "'s", "'", "the", "É", "é", "12", "<|endoftext|>", "!"]
+FRAGMENTS = [" ", "  ", "\n", "\u00a0", "'s", "'", "the", "É", "e\u0301", "12", "<|endoftext|>", "!"]
+ANY_TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join)
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -46,7 +47,7 @@ def test_every_latin_character_and_every_space_in_every_position(coders):
 
 
 @settings(max_examples=150)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join), min_size=1))
+@given(st.lists(ANY_TEXT, min_size=1))
 def test_any_text(coders, texts):
     assert_same_as_library(coders, texts)
 

@@ -87,7 +87,8 @@ def test_the_earlier_rule_wins_a_tie():
 
 
 def test_the_job_counts_every_mention(spark, tmp_path):
-    notices = ["cc by,CC_BY cc cc by", "cc byé acc by", "All rights\nreserved: General Public License"]
+    notices = ["cc by,CC_BY cc cc by", "cc byé acc by"]
+    notices += ["All rights\nreserved: General Public License"]
     texts = [*ODD_TEXTS, *notices, f"{prose(1, 50_000)} CC BY-SA", "cc by " * 5000]
     texts += [doc["text"] for doc in sample_rows("documents")]
     folder = write_folder(tmp_path, documents=documents(spark, texts))

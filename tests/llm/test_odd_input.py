@@ -72,4 +72,4 @@ def test_no_rows_give_no_rows(docs, operator):
 
 def test_invalid_utf8_is_read_as_replacement_characters(spark):
     broken = spark.sql("SELECT string(X'61FF2062') AS text")
-    assert_rows(secret_scan.redact_secrets(broken).select("redacted"), [("a� b",)])
+    assert_rows(secret_scan.redact_secrets(broken).select("redacted"), [("a\ufffd b",)])

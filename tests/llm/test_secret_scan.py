@@ -23,7 +23,7 @@ PLAIN_FORMS = [
     ("access", "(AKIA[A-Z0-9]+)", 18),
     ("hex", "([0-9a-f]+)", 16),
 ]
-FRAGMENTS = ["Token", "api_key", "ſecret", "=", ": ", '"', " ", "AKIA", "0f1e2d3c", "QRSTUVW", "🙂"]
+FRAGMENTS = ["Token", "api_key", "ſecret", ": ", "AKIA", "0f1e2d3c", "QRSTUVW", *'=" 🙂']
 
 
 def plain_spans(text: str) -> list[tuple]:

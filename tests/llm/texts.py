@@ -17,9 +17,9 @@ ODD_TEXTS = [
     "\n\t \r\x0b\x0c",
     "one",
     "It's  a   test,\n\n isn't it?  ",
-    "ΟΔΟΣ İstanbul ǅ é ́ ﬁ Ⅷ ½ 2024",
-    "a   b   c　d \x85e\x1cf \x00 g",
-    "漢字かな 🙂👩‍👩‍👧 привет мир",
+    "ΟΔΟΣ İstanbul ǅ e\u0301 \u0301 ﬁ Ⅷ ½ 2024",
+    "a\u00a0 \u00a0b \u2003 c\u3000d \x85e\x1cf \x00 g",
+    "漢字かな 🙂👩\u200d👩\u200d👧 привет мир",
     "a  <|endoftext|>b <|startoftext|> <|ENDOFTEXT|> <|",
     "a" * 300 + " " + "ab" * 200 + "!" * 90,
 ]
