@@ -25,7 +25,7 @@ def fitted_probability(examples: DataFrame, features: Sequence[str], outcome: st
         positive=F.expr("coalesce(sum(count * label), 0)"),
     )
     if seen["positive"] in (0, seen["total"]):
-        _log.warning("the examples do not show both outcomes of %s: its chance is constant", outcome)
+        _log.warning("%s does not vary among the examples, so its chance is constant", outcome)
         return F.lit(smoothed_share(seen["positive"], seen["total"]))
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(weighted)
     model = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-5).fit(vectors)

@@ -85,11 +85,10 @@ def customer_lapse_prediction(
     """
     tables = open_tables(spark, source)
     customers = tables.read("rental_customer", "customer_id")
+    checkouts = tables.read("rental", "customer_id", "rental_date").dropna().distinct()
+    age = elapsed_days("rental_date", latest_rental_date(tables))
     visits, measured = materialize_and_measure(
-        tables.read("rental", "customer_id", "rental_date")
-        .dropna()
-        .distinct()
-        .select("customer_id", elapsed_days("rental_date", latest_rental_date(tables)).alias("age")),
+        checkouts.select("customer_id", age.alias("age")),
         oldest=F.coalesce(F.max("age"), F.lit(0.0)),
     )
     rehearsal = _rehearsal_days(measured["oldest"] - horizon_days, horizon_days)

@@ -18,7 +18,8 @@ RANKED_EXTRAS = [(actor, 1, 4) for actor in EXTRAS]
 IN_A_CITIES = [(1, "Avon"), (5, "Avon"), (6, "Avon"), (2, "Ash-Vale"), (7, "Ash-Vale")]
 IN_HYPHEN_CITIES = [(2, "Ash-Vale"), (7, "Ash-Vale"), (3, "Port-Elm"), (8, "Port-Elm")]
 SECONDS = [*map(Decimal, ["36000", "95400", "108000", "8100.9", "3600", "360000"]), None]
-STATUSES = ["active", "active", "inactive", "active", "inactive", "inactive", None, None, "inactive"]
+ON, OFF = "active", "inactive"
+STATUSES = [ON, ON, OFF, ON, OFF, OFF, None, None, OFF]
 DRAMA_CITIES = [
     ("Port-Elm", 1, Decimal("5.99")),
     ("Ash-Vale", 1, Decimal("0.99")),
