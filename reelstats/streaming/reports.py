@@ -34,10 +34,11 @@ CATEGORY_REVENUE = StoredTable(
     "category_revenue",
     "category_name string, num_payments bigint, revenue decimal(22,2), revenue_position bigint",
 )
+NAME_PARTITIONS = 16
 NAME_TOTALS = StoredTable(
     "name_totals",
     "first_name string, last_name string, num_rentals bigint",
-    partition_by="pmod(hash(first_name, last_name), 16)",
+    partition_by=f"pmod(hash(first_name, last_name), {NAME_PARTITIONS})",
     fold="SELECT first_name, last_name, sum(num_rentals) AS num_rentals FROM {rows} GROUP BY ALL",
 )
 LEADING_NAMES = StoredTable("leading_names", NAME_TOTALS.columns)
@@ -87,7 +88,7 @@ def stream_top_actors(
     grow, so a batch appends those of its own names, and only these compete with the leaders.
     """
     tables = open_tables(spark, source)
-    store = stream_output(spark, output, stream_top_actors, n=n)
+    store = stream_output(spark, output, stream_top_actors, n=n, partitions=NAME_PARTITIONS)
     name = ["first_name", "last_name"]
 
     def update(rentals: DataFrame) -> None:
