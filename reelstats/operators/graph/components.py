@@ -10,16 +10,16 @@ from reelstats.sources.scratch import Passes, materialize
 def connected_components(members: DataFrame) -> DataFrame:
     """``node, label`` for each node with a neighbour; a label is some node of the component.
 
-    Each pass merges every node into the first of itself and its neighbours in a fresh pseudo-random
-    order. The graph shrinks by a steady factor, so even a long chain takes only logarithmically
-    many passes, each cheaper than the last.
+    Each pass merges every node into the first node within two steps of it, in a fresh pseudo-random
+    order. A star is gone after one pass. Other graphs shrink by a steady factor, so even a long
+    chain takes only logarithmically many passes, each cheaper than the last.
     """
     members = materialize(members)
     captains = members.groupBy("team").agg(F.min("node").alias("captain"))
     spokes, passes, merges = join_summary(members, captains, ["team"]), Passes(), []
     edges, num_edges = _simplified(passes, spokes, "node", "captain")
     while num_edges:
-        merge = materialize(_first_neighbours(edges, seed=len(merges)))
+        merge = materialize(_first_nearby(edges, seed=len(merges)))
         merges.append(merge)
         merged = edges.join(merge.toDF("a", "label_a"), "a").join(merge.toDF("b", "label_b"), "b")
         edges, num_edges = _simplified(passes, merged, "label_a", "label_b")
@@ -39,10 +39,13 @@ def _simplified(passes: Passes, edges: DataFrame, one: str, other: str) -> tuple
     return stored, measured["edges"]
 
 
-def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+def _first_nearby(edges: DataFrame, seed: int) -> DataFrame:
+    first = F.min_by("label", F.xxhash64(F.lit(seed), "label")).alias("label")
     earlier_end = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
-    return (
-        edges.selectExpr("explode(array(a, b)) AS node", f"{earlier_end} AS label")
-        .groupBy("node")
-        .agg(F.min_by("label", F.xxhash64(F.lit(seed), "label")).alias("label"))
+    within_one = (
+        edges.selectExpr("explode(array(a, b)) AS neighbour", f"{earlier_end} AS label")
+        .groupBy("neighbour")
+        .agg(first)
     )
+    steps = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    return join_summary(steps, within_one, ["neighbour"]).groupBy("node").agg(first)
