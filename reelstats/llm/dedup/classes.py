@@ -60,7 +60,9 @@ def _classify(
 ) -> tuple[DataFrame, DataFrame]:
     """Each row's ``fingerprint``; and for each of those, its class and its first row's address."""
     addressed = docs.select(
-        F.col(key).alias("doc_id"), _address(key, text).alias("address"), text_of(text).alias("text")
+        F.col(key).alias("doc_id"),
+        _address(key, text).alias("address"),
+        text_of(text).alias("text"),
     )
     rows = materialize(_sketched(addressed, similarity, sketch).drop("text"))
     first_row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "address")
@@ -73,9 +75,8 @@ def _classify(
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    members = shared_buckets(texts)
-    links = connecting_links(members, _words_of_members(members, texts, addressed), similarity)
-    teams = links.select(F.col("node").alias("team"), F.explode(F.array("*")).alias("node"))
+    links = connecting_links(_candidates(texts, addressed), similarity)
+    teams = links.select(F.col("other").alias("team"), F.explode(F.array("*")).alias("node"))
     labelled = materialize(
         texts.drop("buckets")
         .join(connected_components(teams), "node", "left")
@@ -110,15 +111,19 @@ def _sketched(docs: DataFrame, similarity: Similarity, sketch: OrderMinHash) ->
     return with_computed(docs, F.col("text"), sketches, "fingerprint binary, buckets array<long>")
 
 
-def _words_of_members(members: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
-    """``node, priority, words``. The text with the most bucket mates is likeliest the original."""
-    mates = members.groupBy("node").agg(F.sum(F.col("size") - 1).alias("mates"))
-    tie_break = F.pmod(F.xxhash64("fingerprint"), F.lit(1 << 20))
-    wanted = texts.join(mates, "node").select(
-        "node", "first_row.address", (F.shiftleft("mates", 20) + tie_break).alias("priority")
+def _candidates(texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """``node, buckets, priority, words`` of the texts that share a bucket.
+
+    The text with the most bucket mates is the likeliest original, and so the best pivot.
+    """
+    priority = F.shiftleft("mates", 20) + F.pmod(F.xxhash64("fingerprint"), F.lit(1 << 20))
+    wanted = (
+        shared_buckets(texts)
+        .join(texts.drop("buckets"), "node")
+        .select("node", "buckets", "first_row.address", priority.alias("priority"))
     )
     found = docs.join(wanted.hint("shuffle_hash"), "address").dropDuplicates(["address"])
     hashed = with_computed(
         found, F.col("text"), lambda texts: [hashed_words(texts).to_binary()], "words binary"
     )
-    return materialize(hashed.select("node", "priority", "words"))
+    return materialize(hashed.select("node", "buckets", "priority", "words"))

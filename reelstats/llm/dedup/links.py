@@ -20,29 +20,36 @@ from reelstats.sources.scratch import materialize
 
 
 def shared_buckets(texts: DataFrame) -> DataFrame:
-    """``bucket, node, size`` for the ``buckets`` that hold more than one ``node``."""
+    """Each ``node`` that shares some of its ``buckets``: those, and its ``mates`` in them all."""
     entries = texts.select("node", F.explode("buckets").alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    return materialize(join_summary(entries, sizes, ["bucket"]))
+    shared = entries.groupBy("bucket").agg((F.count("*") - 1).alias("mates")).where("mates > 0")
+    return (
+        join_summary(entries, shared, ["bucket"])
+        .groupBy("node")
+        .agg(F.collect_list("bucket").alias("buckets"), F.sum("mates").alias("mates"))
+    )
 
 
-def connecting_links(members: DataFrame, words: DataFrame, similarity: Similarity) -> DataFrame:
+def connecting_links(words: DataFrame, similarity: Similarity) -> DataFrame:
     """Verified links ``node, other`` that connect whatever all links within the buckets would.
 
-    ``words`` holds each member's ``node``, hashed ``words`` and a ``priority`` to be the pivot.
+    Each row has a ``node``, its ``buckets``, its hashed ``words`` and a ``priority`` as pivot.
     """
-    priorities = words.select("node", "priority")
-    pivots = members.join(priorities, "node").groupBy("bucket").agg(
-        F.max_by("node", "priority").alias("other")
+    members = words.select("node", "priority", F.explode("buckets").alias("bucket"))
+    pivots = members.groupBy("bucket").agg(F.max_by("node", "priority").alias("other"))
+    spokes = materialize(
+        join_summary(members.drop("priority"), pivots, ["bucket"]).where("node != other")
     )
-    spokes = materialize(join_summary(members, pivots, ["bucket"]).where("node != other"))
     to_pivots = _verified(spokes, words, similarity)
 
-    groups = to_pivots.groupBy("node").agg(F.max_by("other", "priority").alias("group"))
-    grouped = spokes.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    mixed = grouped.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("mixed"))
-    unsettled = join_summary(grouped, mixed.where("mixed"), ["bucket"]).select("node", "group")
-    prefixes = _prefixes(unsettled.distinct().join(words, "node"), similarity)
+    def with_group(rows: DataFrame) -> DataFrame:
+        """The texts of one ``group`` are connected: it is their best linked pivot, if any."""
+        groups = to_pivots.groupBy("node").agg(F.max_by("other", "priority").alias("group"))
+        return rows.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+
+    mixed = with_group(spokes).groupBy("bucket").agg(F.expr("min(group) < max(group) AS mixed"))
+    unsettled = join_summary(spokes, mixed.where("mixed"), ["bucket"]).select("node").distinct()
+    prefixes = _prefixes(with_group(words.join(unsettled, "node")), similarity)
     across_groups = _verified(_prefix_pairs(prefixes, similarity), words, similarity)
     return to_pivots.unionByName(across_groups).select("node", "other")
 
@@ -78,8 +85,9 @@ def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
             repeated = [np.repeat(column, sizes) for column in (nodes, groups, sizes)]
             yield *repeated, np.concatenate(shingles).view(np.int64)
 
+    source = F.struct("node", "group", "words")
     schema = "node long, group long, size long, shingle long"
-    entries = materialize(summarize(texts, F.struct("node", "group", "words"), each_shingle, schema))
+    entries = materialize(summarize(texts, source, each_shingle, schema))
     shared = entries.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1")
     from_last = Window.partitionBy("node").orderBy(F.desc("uses"), F.desc("shingle"))
     return materialize(
