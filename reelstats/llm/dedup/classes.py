@@ -11,11 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.llm.batches import Columns, text_of, unused_name, with_computed
-from reelstats.llm.dedup.links import connecting_links, shared_buckets
+from reelstats.llm.dedup.links import components_of, connecting_links, shared_buckets
 from reelstats.llm.dedup.similarity import Similarity, hashed_words, label_occurrences
 from reelstats.llm.dedup.sketches import OrderMinHash
 from reelstats.llm.words import hash_windows
-from reelstats.operators.graph.components import connected_components
 from reelstats.operators.joins import join_summary
 from reelstats.sources.scratch import materialize
 
@@ -76,10 +75,9 @@ def _classify(
         .withColumn("node", F.monotonically_increasing_id())
     )
     links = connecting_links(_candidates(texts, addressed), similarity)
-    teams = links.select(F.col("other").alias("team"), F.explode(F.array("*")).alias("node"))
     labelled = materialize(
         texts.drop("buckets")
-        .join(connected_components(teams), "node", "left")
+        .join(components_of(links), "node", "left")
         .withColumn("label", F.coalesce("label", "node"))
     )
     leaders = labelled.groupBy("label").agg(

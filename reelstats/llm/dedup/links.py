@@ -3,6 +3,7 @@
 A bucket may hold a third of the corpus, so its pairs are never listed. Each member is compared
 with one pivot, which settles a bucket of copies in linear time. Where members remain that are not
 known to belong together, an exact prefix filter finds the few pairs that could still be links.
+Should those be many, some are verified first: each link found spares the pairs that it connects.
 """
 
 from collections.abc import Iterator
@@ -15,8 +16,14 @@ from pyspark.sql import functions as F
 from reelstats.llm.batches import Columns, summarize, with_computed
 from reelstats.llm.dedup.similarity import TOLERANCE, Similarity
 from reelstats.llm.ragged import Ragged
-from reelstats.operators.joins import join_summary, spread, with_suffix
-from reelstats.sources.scratch import materialize
+from reelstats.operators.graph.components import connected_components
+from reelstats.operators.joins import join_summary, with_suffix
+from reelstats.sources.scratch import materialize, materialize_and_count
+
+# A step verifies as many pairs as there are prefix shingles, or this many if that is more, and
+# looks through so many matches of shingles for each. Both set the order of work, not its result.
+MIN_PAIRS_PER_STEP = 250_000
+MATCHES_PER_PAIR = 100
 
 
 def shared_buckets(texts: DataFrame) -> DataFrame:
@@ -40,33 +47,60 @@ def connecting_links(words: DataFrame, similarity: Similarity) -> DataFrame:
     spokes = materialize(
         join_summary(members.drop("priority"), pivots, ["bucket"]).where("node != other")
     )
-    to_pivots = _verified(spokes, words, similarity)
+    to_pivots = _verified(spokes.select("node", "other").distinct(), words, similarity)
+
+    best_pivots = to_pivots.groupBy("node").agg(F.max_by("other", "priority").alias("label"))
+    by_bucket = _with_group(spokes, best_pivots).groupBy("bucket")
+    mixed = by_bucket.agg(F.expr("min(group) < max(group) AS mixed")).where("mixed")
+    unsettled = join_summary(spokes, mixed, ["bucket"]).select("node").distinct()
+    prefixes = _prefixes(_with_group(words.join(unsettled, "node"), best_pivots), similarity)
+    return _with_links_across_groups(to_pivots, prefixes, words, similarity).drop("priority")
+
+
+def components_of(links: DataFrame) -> DataFrame:
+    """``node, label`` for each linked node; connected nodes have the same label."""
+    ends = links.selectExpr("other AS team", "explode(array(node, other)) AS node")
+    return connected_components(ends)
+
+
+def _with_links_across_groups(
+    links: DataFrame, prefixes: DataFrame, words: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Verify growing parts of the pairs and merge groups, until a step covers all that are left."""
+    prefixes, num_shingles = materialize_and_count(prefixes)
+    max_pairs = max(MIN_PAIRS_PER_STEP, num_shingles)
+    while True:
+        head_share = MATCHES_PER_PAIR * max_pairs / max(_num_matches(prefixes), 1)
+        heads = _drawn(prefixes.where("in_head"), head_share, seed=max_pairs)
+        pairs, num_pairs = materialize_and_count(_prefix_pairs(prefixes, heads, similarity))
+        pair_share = max_pairs / max(num_pairs, 1)
+        links = links.union(_verified(_drawn(pairs, pair_share, seed=max_pairs), words, similarity))
+        if min(head_share, pair_share) >= 1:
+            return links
+        prefixes = materialize(_with_group(prefixes, components_of(links)))
+        max_pairs *= 2
+
 
-    def with_group(rows: DataFrame) -> DataFrame:
-        """The texts of one ``group`` are connected: it is their best linked pivot, if any."""
-        groups = to_pivots.groupBy("node").agg(F.max_by("other", "priority").alias("group"))
-        return rows.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+def _drawn(rows: DataFrame, share: float, seed: int) -> DataFrame:
+    """A pseudo-random ``share`` of the rows, which is all of them from 1 up."""
+    return rows.where(F.pmod(F.xxhash64(F.lit(seed), "*"), F.lit(1 << 52)) < share * (1 << 52))
 
-    mixed = with_group(spokes).groupBy("bucket").agg(F.expr("min(group) < max(group) AS mixed"))
-    unsettled = join_summary(spokes, mixed.where("mixed"), ["bucket"]).select("node").distinct()
-    prefixes = _prefixes(with_group(words.join(unsettled, "node")), similarity)
-    across_groups = _verified(_prefix_pairs(prefixes, similarity), words, similarity)
-    return to_pivots.unionByName(across_groups).select("node", "other")
+
+def _with_group(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Set ``group``, whose texts are known to be connected: the node's label, or else itself."""
+    labelled = rows.join(labels, "node", "left")
+    return labelled.withColumn("group", F.coalesce("label", "node")).drop("label")
 
 
 def _verified(pairs: DataFrame, words: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct pairs ``node, other`` that are links, with the ``priority`` of the other."""
+    """The pairs ``node, other`` that are links, with the ``priority`` of the other."""
 
     def are_links(both: pa.Array) -> Columns:
         left, right = (Ragged.of_bytes(side, np.uint64) for side in both.flatten())
         return [list(map(similarity.links, left, right))]
 
-    with_words = (
-        pairs.select("node", "other")
-        .distinct()
-        .join(words.selectExpr("node AS other", "words AS other_words", "priority"), "other")
-        .join(spread(words.select("node", "words"), ["node"]), "node")
-    )
+    others = words.selectExpr("node AS other", "words AS other_words", "priority")
+    with_words = pairs.join(others, "other").join(words.select("node", "words"), "node")
     judged = with_computed(with_words, F.struct("words", "other_words"), are_links, "link boolean")
     return materialize(judged.where("link").select("node", "other", "priority"))
 
@@ -75,7 +109,8 @@ def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The rarest shingles of each text: as many as it must share one of to reach the threshold.
 
     ``size`` is the text's number of shingles, and ``rest`` counts them from this one on in order of
-    rising frequency. Shingles that no other text has are left out.
+    rising frequency. Shingles that no other text has are left out. To be linked with a longer text,
+    a text must even share one of the few that are ``in_head``.
     """
 
     def each_shingle(slices: Iterator[pa.Array]) -> Iterator[Columns]:
@@ -90,22 +125,30 @@ def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     entries = materialize(summarize(texts, source, each_shingle, schema))
     shared = entries.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1")
     from_last = Window.partitionBy("node").orderBy(F.desc("uses"), F.desc("shingle"))
-    return materialize(
+    threshold, share_left = similarity.threshold, (F.col("rest") + TOLERANCE) / F.col("size")
+    return (
         join_summary(entries, shared, ["shingle"])
         .select("shingle", "node", "group", "size", F.row_number().over(from_last).alias("rest"))
-        .where(F.col("rest") + TOLERANCE >= similarity.threshold * F.col("size"))
+        .where(share_left >= threshold)
+        .withColumn("in_head", share_left >= 2 * threshold / (1 + threshold))
     )
 
 
-def _prefix_pairs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+def _num_matches(prefixes: DataFrame) -> float:
+    """How often a shingle of a prefix is in the head of a text of another group."""
+    counts = [F.count("*").cast("double").alias("texts"), F.count_if("in_head").alias("heads")]
+    per_group = prefixes.groupBy("shingle", "group").agg(*counts)
+    matches = F.expr("sum(texts) * sum(heads) - sum(texts * heads) AS matches")
+    return per_group.groupBy("shingle").agg(matches).agg(F.sum("matches")).first()[0] or 0
+
+
+def _prefix_pairs(prefixes: DataFrame, heads: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs ``node, other`` of different groups that the prefix filter cannot rule out.
 
     From their rarest common shingle on, two linked texts must both have enough shingles left to
-    share (Xiao et al., 2008). For the shorter text that leaves only the head of its prefix. Heads
-    are matched by group first, so members of one group never meet each other.
+    share (Xiao et al., 2008). Heads are matched by group first, so members of one group never meet.
     """
     share = similarity.threshold / (1 + similarity.threshold)
-    heads = prefixes.where(F.col("rest") + TOLERANCE >= 2 * share * F.col("size"))
     heads = with_suffix(heads, "_b", keys=["shingle"])
     by_group = heads.groupBy("shingle", "group_b").agg(
         F.min("size_b").alias("size_b"), F.max("rest_b").alias("rest_b")
@@ -118,6 +161,7 @@ def _prefix_pairs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
         .where((F.col("group") != F.col("group_b")) & can_link)
         .drop("size_b", "rest_b")
         .join(heads, ["shingle", "group_b"])
-        .where(can_link)
+        .where(can_link & F.expr("size_b < size OR node_b < node"))
         .select("node", F.col("node_b").alias("other"))
+        .distinct()
     )

@@ -55,6 +55,14 @@ def mutated(text: str, seed: int, edits: int) -> str:
     return " ".join(words)
 
 
+def classify_counting(spark, texts: list[str]) -> tuple:
+    """The classes, and how many pairs of texts were compared to find them."""
+    with mock.patch.object(links, "_verified", wraps=links._verified) as verified:
+        classes = dedup.near_duplicate_classes(documents(spark, texts))
+    pairs = [call.args[0].select("node", "other").distinct() for call in verified.call_args_list]
+    return classes, sum(each.count() for each in pairs)
+
+
 def buckets(text: str) -> set[int]:
     shingles = dedup.Similarity().shingles(hashed_words(pa.array([text]))[0])
     return set(dedup.OrderMinHash().buckets(shingles))
@@ -100,13 +108,19 @@ def test_chains_borderline_copies_and_odd_texts(spark, like_a_cluster):
 def test_large_groups_and_a_common_passage_are_not_compared_in_pairs(spark):
     near = [prose(1, 200)] + [mutated(prose(1, 200), seed, 2) for seed in range(599)]
     quoting = [f"{prose(1000 + seed, 20)} {prose(2, 100)}" for seed in range(600)]
-    docs = documents(spark, near + [prose(3, 80)] * 600 + quoting)
-    with mock.patch.object(links, "_verified", wraps=links._verified) as verified:
-        classes = dedup.near_duplicate_classes(docs)
+    classes, num_compared = classify_counting(spark, near + [prose(3, 80)] * 600 + quoting)
     expected = [(i, i // 600 * 600, 600) if i < 1200 else (i, i, 1) for i in range(1800)]
     assert_rows(classes, expected)
-    pairs = [call.args[0].select("node", "other").distinct() for call in verified.call_args_list]
-    assert sum(each.count() for each in pairs) < 5 * 1200
+    assert num_compared < 5 * 1200
+
+
+def test_a_crowd_around_the_threshold_is_connected_from_a_part_of_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(links, "MIN_PAIRS_PER_STEP", 1)
+    monkeypatch.setattr(links, "MATCHES_PER_PAIR", 5)
+    texts = [mutated(prose(1, 160), seed, 2) for seed in range(400)]
+    classes, num_compared = classify_counting(spark, texts)
+    assert_rows(classes, plain_classes(texts))
+    assert num_compared < 400 * 399 / 2 / 3
 
 
 def test_one_whole_row_of_each_class_stays(spark):
@@ -115,6 +129,12 @@ def test_one_whole_row_of_each_class_stays(spark):
     copies = [kept[0], kept[2], (None, first, "c"), (9, mutated(second, 1, 1), "d")]
     docs = frame(spark, "doc_id long, text string, class_id string", copies + kept)
     assert_rows(dedup.drop_near_duplicates(docs), kept)
+    classes = [(3, 3, 3)] * 2 + [(None, 3, 3), (3, 3, 2), (9, 3, 2)] + [(None, None, 2)] * 2
+    assert_rows(dedup.near_duplicate_classes(docs), classes)
+
+
+def test_no_documents_give_no_classes(spark):
+    assert_rows(dedup.near_duplicate_classes(documents(spark, [])), [])
 
 
 def test_the_job_finds_the_classes_of_the_sample(spark, sample):
