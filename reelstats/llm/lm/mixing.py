@@ -32,7 +32,8 @@ GAIN_INERTIA = 100.0
 
 _NUM_GATES = HISTORY_BYTES
 _CONFIDENCE_LEVELS = 6
-_MAX_LOG_ODDS = 30.0
+# Keeps the product of a nibble's four chances within single precision.
+_MAX_LOG_ODDS = 20.0
 
 
 def blocks(stream: Stream) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -66,21 +67,17 @@ def code_lengths(stream: Stream, predictors: Predictors, log_odds: np.ndarray) -
         mixed = np.einsum("pbn,pn->bn", votes, weights.look_up(texts, gates))
         levels = np.minimum(np.abs(mixed), _CONFIDENCE_LEVELS - 1).astype(np.intp)
         levels += readers * _CONFIDENCE_LEVELS
-        refined = _probability(mixed * gains.look_up(texts, levels)[0])
-        bits[texts] -= np.bincount(readers, np.log2(refined).sum(axis=0))
-
-        errors = 1 - _probability(mixed)
-        curvatures = np.einsum("pbn,pbn->bn", votes, votes) * errors * (1 - errors)
-        weights.learn(texts, gates, np.einsum("pbn,bn->pn", votes, errors), curvatures.sum(axis=0))
-        slopes = (1 - refined) * mixed
-        gains.learn(texts, levels, slopes[None], slopes * refined * mixed)
+        refined = mixed * gains.look_up(texts, levels)[0]
+        chances = 1 / (1 + np.exp(np.minimum(-refined, _MAX_LOG_ODDS)))
+        firsts = np.searchsorted(readers, np.arange(len(texts)))
+        bits[texts] -= np.add.reduceat(np.log2(chances.prod(axis=0)), firsts, dtype=np.float64)
+
+        errors, read = 1 - chances, np.diff(firsts, append=len(readers))
+        weights.learn(texts, gates, np.einsum("pbn,bn->pn", votes, errors), read)
+        gains.learn(texts, levels, (errors * mixed)[None], read)
     return bits
 
 
-def _probability(log_odds: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(np.minimum(-log_odds, _MAX_LOG_ODDS)))
-
-
 class _Learner:
     """Sets of parameters for each text, moved up the gradient in steps that shrink with use."""
 
@@ -93,14 +90,12 @@ class _Learner:
         return self._values[:, texts].reshape(len(self._values), -1).take(chosen, axis=1)
 
     def learn(
-        self, texts: np.ndarray, chosen: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray
+        self, texts: np.ndarray, chosen: np.ndarray, slopes: np.ndarray, nibbles_read: np.ndarray
     ) -> None:
-        shape = (len(texts), self._inertia.shape[1])
-
-        def per_set(amounts: np.ndarray) -> np.ndarray:
-            return np.bincount(chosen.ravel(), amounts.ravel(), np.prod(shape)).reshape(shape)
-
-        gradients = np.stack([per_set(slope) for slope in slopes])
-        # Confident mistakes have hardly any curvature; counting the gradient bounds their step.
-        self._inertia[texts] += per_set(curvatures) + np.abs(gradients).sum(axis=0)
+        num_sets = self._inertia.shape[1]
+        gradients = np.stack(
+            [np.bincount(chosen.ravel(), each.ravel(), len(texts) * num_sets) for each in slopes]
+        ).reshape(len(slopes), len(texts), num_sets)
+        # Counting the gradient itself as evidence bounds the step after confident mistakes.
+        self._inertia[texts] += nibbles_read[:, None] / num_sets + np.abs(gradients).sum(axis=0)
         self._values[:, texts] += gradients / self._inertia[texts]
