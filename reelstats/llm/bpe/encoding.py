@@ -4,7 +4,7 @@ Token ids are stored as ``binary``: little-endian unsigned 32-bit integers, whic
 read without conversion. Encoding and decoding need no shuffle.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -13,38 +13,24 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.llm.batches import Columns, summarize, text_of, with_computed
+from reelstats.llm.batches import Columns, text_of, with_computed
 from reelstats.llm.bpe.transducer import Transducer, compile_transducer
 from reelstats.llm.bpe.vocabulary import Vocabulary
+from reelstats.llm.counting import WordCounts
 from reelstats.llm.ragged import Ragged
 from reelstats.llm.shipping import ship_file
 
-MAX_LEXICON_WORD_BYTES = 64
-
 
 def build_lexicon(
     docs: DataFrame, vocabulary: Vocabulary, max_words: int = 100_000, text: str = "text"
 ) -> bytes:
-    """Compile the ``max_words`` most frequent words of all texts, with their ids, for encoding.
+    """Compile up to ``max_words`` of the most frequent words of all texts, with their ids.
 
-    Ties go to the word that sorts first. The result can be saved and used on other texts with the
-    same vocabulary; which words it holds never changes the ids.
+    The result can be saved and used on other texts with the same vocabulary; which words it holds
+    never changes the ids. Without texts it is empty.
     """
-    splitter = vocabulary.splitter
-
-    def word_counts(slices: Iterator[pa.Array]) -> Iterator[Columns]:
-        for words in map(splitter.split, slices):
-            yield words.spellings, words.counts()
-
-    frequent = (
-        summarize(docs, text_of(text), word_counts, "word binary, uses long")
-        .where(F.length("word") <= MAX_LEXICON_WORD_BYTES)
-        .groupBy("word")
-        .agg(F.sum("uses").alias("uses"))
-        .orderBy(F.desc("uses"), "word")
-        .limit(max_words)
-    )
-    words = frequent.toArrow()["word"].combine_chunks()
+    counts = WordCounts.of(docs, text_of(text), vocabulary.splitter.split)
+    words = counts.most_frequent(max_words)["word"].combine_chunks()
     ids = vocabulary.encode_words(words)
     return compile_transducer({word: ids[i].tolist() for i, word in enumerate(words.to_pylist())})
 

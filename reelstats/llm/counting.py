@@ -11,6 +11,8 @@ from reelstats.llm.batches import Columns, summarize
 from reelstats.llm.words import Words
 from reelstats.sources.scratch import materialize_and_measure
 
+MAX_FREQUENT_WORD_BYTES = 64
+
 _CONTENDERS_PER_PLACE = 20
 
 
@@ -41,9 +43,10 @@ class WordCounts:
     def most_frequent(self, max_words: int) -> pa.Table:
         """At most ``max_words`` rows worth keeping at hand; ties go to the word that sorts first.
 
-        Only words with a twentieth of an even share of the uses compete. No more than twenty per
-        place can have that, which bounds the final sort however many partitions there are.
+        Only short words with a twentieth of an even share of the uses compete. No more than twenty
+        per place can have that, which bounds the final sort however many partitions there are.
         """
         min_uses = self.num_uses / (_CONTENDERS_PER_PLACE * max(max_words, 1))
-        contenders = self.table.where(F.col("uses") >= min_uses)
+        short = F.length("word") <= MAX_FREQUENT_WORD_BYTES
+        contenders = self.table.where(short & (F.col("uses") >= min_uses))
         return contenders.orderBy(F.desc("uses"), "word").limit(max_words).toArrow()
