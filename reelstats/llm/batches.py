@@ -88,6 +88,8 @@ def _slices(arrays: Iterable[pa.Array]) -> Iterator[pa.Array]:
         _, starts = np.unique(offsets_of(sizes)[:-1] // SLICE_BYTES, return_index=True)
         for start, end in zip(starts, [*starts[1:], len(array)]):
             yield array[start:end]
+    # The worker outlives the task, and would sit on its buffers while it waits for the next.
+    pa.default_memory_pool().release_unused()
 
 
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
