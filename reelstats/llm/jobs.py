@@ -120,7 +120,7 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "base_failed",
         "kept",
         "n_lines_removed",
-        "n_words_left",
+        "n_words_removed",
     )
 
 

@@ -17,6 +17,8 @@ from reelstats.sources.scratch import materialize
 # split further.
 SALTS = 64
 
+_ADDRESS = ("host", "checksum", "copy")
+
 
 @dataclass(frozen=True)
 class LineLimits:
@@ -39,7 +41,7 @@ def remove_frequent_lines(
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """Add ``clean_text``, ``n_lines_removed``, ``n_words_left`` and ``depleted``.
+    """Add ``clean_text``, ``n_lines_removed``, ``n_words_removed`` and ``depleted``.
 
     Lines are compared in lower case, with white space collapsed and all numbers alike. Blank
     lines stay. Documents of a host that are equal in all their lines count as one, so repeated
@@ -47,25 +49,29 @@ def remove_frequent_lines(
     Null is a host of its own. A null text is empty, loses nothing and is not depleted. Every row
     is returned, with its other columns; those named like a result are replaced.
     """
-    lines, identity, removed = unused_name(), unused_name(), unused_name()
-    described = docs.withColumn(lines, _describe_lines(text_of(text))).withColumn(
-        identity,
+    address, verdict, content = unused_name(), unused_name(), text_of(text)
+    addressed = docs.withColumn(
+        address,
         F.struct(
             F.xxhash64(F.col(host).isNull(), host).alias("host"),
-            F.xxhash64(F.col(lines)["hash"]).alias("content"),
+            F.xxhash64(content).alias("checksum"),
             # Spreads the copies of one text over tasks.
-            F.pmod(F.hash(key), F.lit(SALTS)).alias("copy"),
+            F.hash(key).alias("copy"),
         ),
     )
-    hashes = F.transform(lines, lambda line: F.when(line["words"] > 0, line["hash"]))
-    outlines = materialize(described.select(f"{identity}.*", hashes.alias("lines")))
-    verdicts = _frequent_line_numbers(outlines, limits).select(
-        F.struct("host", "content", "copy").alias(identity), F.col("numbers").alias(removed)
+    outlines = addressed.select(f"{address}.*", _describe_lines(content).alias("lines"))
+    verdicts = _verdicts(materialize(outlines), limits).select(
+        F.struct(*_ADDRESS).alias(address), F.struct("numbers", "words", "depleted").alias(verdict)
     )
-    joined = described.join(verdicts.hint("shuffle_hash"), identity, "left")
-    numbers = F.coalesce(removed, F.array().cast("array<int>"))
-    outcome = _outcome(text_of(text), F.col(lines)["words"], numbers, limits)
-    return joined.withColumns(outcome).drop(lines, identity, removed)
+    found = F.col(verdict)
+    outcome = {
+        "clean_text": F.nvl2(found, _without(content, found["numbers"]), content),
+        "n_lines_removed": F.coalesce(F.array_size(found["numbers"]), F.lit(0)).cast("long"),
+        "n_words_removed": F.coalesce(found["words"], F.lit(0)),
+        "depleted": F.coalesce(found["depleted"], F.lit(False)),
+    }
+    joined = addressed.join(verdicts.hint("shuffle_hash"), address, "left")
+    return joined.withColumns(outcome).drop(address, verdict)
 
 
 def _describe_lines(text: Column) -> Column:
@@ -78,42 +84,48 @@ def _describe_lines(text: Column) -> Column:
     return F.transform(F.transform(lines, words_of), describe)
 
 
-def _frequent_line_numbers(outlines: DataFrame, limits: LineLimits) -> DataFrame:
-    """``host, content, copy, numbers``: where the documents that have frequent lines have them."""
+def _verdicts(outlines: DataFrame, limits: LineLimits) -> DataFrame:
+    """For documents with frequent lines: their ``numbers`` and ``words``, and if ``depleted``."""
+    outlines = outlines.withColumns(
+        {"content": F.xxhash64("lines.hash"), "all_words": total(F.col("lines.words"))}
+    )
     each_line = F.posexplode("lines").alias("number", "line")
-    places = outlines.select("host", "content", "copy", each_line).where("line IS NOT NULL")
+    lines = outlines.select("*", each_line).select("*", "line.*").where("words > 0")
+    frequent = _frequent_lines(outlines, lines, limits).withColumn(
+        "salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    )
+    needed = F.greatest(F.lit(limits.min_words_left), limits.min_share_left * F.col("all_words"))
+    words = total(F.col("removed.words"))
+    return (
+        lines.withColumn("salt", F.pmod(F.hash(*_ADDRESS), F.lit(SALTS)))
+        .join(frequent, ["host", "hash", "salt"], "left_semi")
+        .groupBy(*_ADDRESS, "all_words")
+        .agg(F.collect_set(F.struct("number", "words")).alias("removed"))
+        .withColumns({"numbers": F.col("removed.number"), "words": words})
+        .withColumn("depleted", F.col("all_words") - F.col("words") < needed)
+    )
+
+
+def _frequent_lines(outlines: DataFrame, lines: DataFrame, limits: LineLimits) -> DataFrame:
+    """The ``host`` and ``hash`` of the lines above both limits."""
     hosts = outlines.groupBy("host").agg(F.count_distinct("content").alias("host_documents"))
     common = (
-        places.groupBy("host", "line")
+        lines.groupBy("host", "hash")
         .agg(F.count_distinct("content").alias("documents"))
         .where(F.col("documents") > limits.max_documents)
     )
-    frequent = (
+    return (
         join_summary(common, hosts, ["host"])
         .where(F.col("documents") > limits.max_share * F.col("host_documents"))
-        .select("host", "line", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
-    )
-    return (
-        places.withColumn("salt", F.pmod(F.hash("content", "copy"), F.lit(SALTS)))
-        .join(frequent, ["host", "line", "salt"], "left_semi")
-        .groupBy("host", "content", "copy")
-        .agg(F.collect_set("number").alias("numbers"))
+        .select("host", "hash")
     )
 
 
-def _outcome(text: Column, words: Column, removed: Column, limits: LineLimits) -> dict[str, Column]:
-    """The result columns, from the ``words`` per line and the numbers of the lines that go."""
-    staying = F.array_except(F.sequence(F.lit(0), F.size(words) - 1), removed)
+def _without(text: Column, numbers: Column) -> Column:
+    """The text without the lines of these numbers."""
 
-    def of_staying(per_line: Column) -> Column:
-        return given(per_line, lambda values: F.transform(staying, lambda number: values[number]))
+    def others(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+        return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
 
-    words_left = total(of_staying(words))
-    needed = F.greatest(F.lit(limits.min_words_left), limits.min_share_left * total(words))
-    clean_text = F.array_join(of_staying(F.split(text, "\n")), "\n")
-    return {
-        "clean_text": F.when(F.size(removed) > 0, clean_text).otherwise(text),
-        "n_lines_removed": F.size(removed).cast("long"),
-        "n_words_left": words_left,
-        "depleted": (F.size(removed) > 0) & (words_left < needed),
-    }
+    return given(F.split(text, "\n"), others)

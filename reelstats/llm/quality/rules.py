@@ -25,7 +25,8 @@ def apply_quality_rules(
     its host's frequent lines. Null and empty texts are not kept; repeated rows share a verdict.
     """
     cleaned = remove_frequent_lines(with_text_measures(docs, text), limits, host, key, text)
-    return cleaned.withColumn("kept", ~F.col("base_failed") & ~F.col("depleted"))
+    # Not an AND: a filter on that would be split and pushed down, and measure each text again.
+    return cleaned.withColumn("kept", ~F.greatest("base_failed", "depleted"))
 
 
 def with_text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
