@@ -21,17 +21,22 @@ def digest_conversations(parsed: DataFrame) -> DataFrame:
     """One row per integer ``conv_id``, from the parts that :func:`with_parsed_text` read back.
 
     ``turns_sha256`` covers each turn's role and text, each followed by a line break, and
-    ``loss_sha256`` the text under the loss mask. SHA-256 cannot be computed in pieces, so the
-    parts of a conversation stream through one task in order, one at a time.
+    ``loss_sha256`` the text under the loss mask. A part marked ``is_whole`` is digested where it
+    lies, and its text is not shuffled. SHA-256 cannot be computed in pieces, so the parts of any
+    other conversation stream through one task in order, one at a time.
     """
+    is_whole = F.expr("is_whole IS TRUE" if "is_whole" in parsed.columns else "false")
     listed = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
+    texts = F.array(F.array_join(listed, ""), "loss_text")
+    digests = F.transform(texts, lambda text: F.unhex(F.sha2(text, 256)))
     parts = parsed.select(
         "conv_id",
         "part",
         F.size("turns").alias("n_turns"),
-        F.array_join(listed, "").alias("listing"),
-        "loss_text",
+        F.length("loss_text").alias("loss_chars"),
         F.length("formatted").alias("formatted_chars"),
+        F.when(is_whole, digests).alias("digests"),
+        F.when(~is_whole, texts).alias("texts"),
     )
     together = parts.repartition("conv_id")
     in_order = together.sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
@@ -46,12 +51,13 @@ def _digest_partition(slices: Iterator[pa.Array]) -> Iterator[Columns]:
 
 
 def _digest(parts: Iterable[dict]) -> tuple[int, str, int, str, int]:
-    turns, loss = hashlib.sha256(), hashlib.sha256()
+    running = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
     for part in parts:
-        turns.update(part["listing"].encode())
-        loss.update(part["loss_text"].encode())
+        for so_far, text in zip(running, part["texts"] or ()):
+            so_far.update(text.encode())
         n_turns += part["n_turns"]
-        loss_chars += len(part["loss_text"])
+        loss_chars += part["loss_chars"]
         formatted_chars += part["formatted_chars"]
-    return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+    turns, loss = part["digests"] or (so_far.digest() for so_far in running)
+    return n_turns, turns.hex(), loss_chars, loss.hex(), formatted_chars

@@ -23,17 +23,29 @@ _TURNS = "array<struct<role: string, text: string>>"
 
 
 def gather_turns(rows: DataFrame, turns_per_part: int = 256) -> DataFrame:
-    """``conv_id, part, turns`` from a table with one row of ``conv_id, turn, role, text`` per turn.
+    """``conv_id, part, turns, is_whole`` from one row of ``conv_id, turn, role, text`` per turn.
 
     A part covers ``turns_per_part`` turn numbers, so an endless conversation is spread over rows
-    and tasks; the formatted parts, in order, make up its whole text. Turns without a number form a
-    last, null part, and ties go by role and text. Null roles and texts are empty, repeated rows
-    stay, and the rows with a null id form one conversation. Other columns are ignored.
+    and tasks; the formatted parts, in order, make up its whole text. Part 0 ``is_whole`` if there
+    is no other. Turns without a number form a last, null part, and ties go by role and text. Null
+    roles and texts are empty, repeated rows stay, and the rows with a null id form one
+    conversation. Other columns are ignored.
     """
-    turn = F.struct(text_of("role").alias("role"), text_of("text").alias("text"))
-    in_order = F.sort_array(F.collect_list(F.struct("turn", turn.alias("said"))))
+    said = F.struct(text_of("role").alias("role"), text_of("text").alias("text"))
     part = F.floor(F.col("turn") / turns_per_part).alias("part")
-    return rows.groupBy("conv_id", part).agg(in_order["said"].alias("turns"))
+    entries = rows.select("conv_id", part, F.struct("turn", said.alias("said")).alias("entry"))
+    # Turns of other parts announce themselves to part 0 by an empty entry, which saves a join.
+    elsewhere = F.col("turn").isNull() | ~F.col("turn").between(0, turns_per_part - 1)
+    announcements = rows.where(elsewhere).select("conv_id", F.lit(0).alias("part"))
+    return (
+        entries.unionByName(announcements, allowMissingColumns=True)
+        .groupBy("conv_id", "part")
+        .agg(
+            F.sort_array(F.collect_list("entry"))["said"].alias("turns"),
+            F.expr("every(part <=> 0 AND entry IS NOT NULL)").alias("is_whole"),
+        )
+        .where(F.size("turns") > 0)
+    )
 
 
 def with_turns(

@@ -115,6 +115,23 @@ def test_a_conversation_in_many_parts_has_the_digests_of_the_whole(spark, like_a
     assert_rows(chat.digest_conversations(chat.with_parsed_text(parts)), [expected])
 
 
+def test_only_a_lone_first_part_is_whole_and_digested_in_place(spark):
+    numbers = {1: [0, 9], 2: [0, 10], 3: [0, None], 4: [-1, 0], 5: [25], None: [3]}
+    rows = [
+        (conv_id, turn, "assistant", text)
+        for conv_id, turns in numbers.items()
+        for turn in turns
+        for text in ODD_TEXTS
+    ]
+    table = frame(spark, "conv_id long, turn long, role string, text string, is_whole int", rows)
+    gathered = chat.gather_turns(table, turns_per_part=10)
+    assert gathered.count() == 9
+    assert_rows(gathered.where("is_whole").select("conv_id", "part"), [(1, 0), (None, 0)])
+    parsed = chat.with_parsed_text(chat.with_formatted_text(gathered))
+    streamed = chat.digest_conversations(parsed.drop("is_whole")).collect()
+    assert_rows(chat.digest_conversations(parsed), list(map(tuple, streamed)))
+
+
 def test_the_job_s_texts_hold_the_sample_s_turns(spark, sample):
     parsed = chat.with_parsed_text(jobs.formatted_conversations(spark, sample))
     turns = parsed.selectExpr("conv_id", "posexplode(turns)").select("conv_id", "pos", "col.*")
