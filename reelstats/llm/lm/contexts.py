@@ -12,12 +12,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelstats.llm.ragged import Ragged
+from reelstats.llm.ragged import Ragged, offsets_of
 from reelstats.llm.words import SPACE, join_words
 
 # Each predictor sees this many bytes; one more sees the word so far, up to its last eight bytes.
 ORDERS = (2, 3, 5)
 NUM_PREDICTORS = len(ORDERS) + 1
+# There are few short contexts, so those of these orders gain nothing from more bits of slots.
+USEFUL_SLOT_BITS = {2: 16, 3: 18}
 HISTORY_BYTES = 8
 CELLS_PER_SLOT = 16
 BITS_PER_NIBBLE = 4
@@ -30,6 +32,12 @@ _PRIOR_COUNT = 0.3
 _MIX_CONTEXT = np.uint64(0x9E3779B97F4A7C15)
 _MIX_PREFIX = np.uint64(0xC2B2AE3D27D4EB4F)
 
+# For each of the four bits of each nibble: its value, and where its fork lies in the half slot.
+_BITS = np.arange(CELLS_PER_SLOT) >> np.arange(BITS_PER_NIBBLE)[::-1, None] & 1
+_FORKS = np.broadcast_arrays(0, 1, 2 + _BITS[1], 4 + 2 * _BITS[1] + _BITS[2])
+_FORK_SHIFTS = 8 * np.array(_FORKS, np.uint64)
+_SIGNED_STEPS = np.where(_BITS, LOG_ODDS_STEP, -LOG_ODDS_STEP).astype(np.float32)
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -67,8 +75,10 @@ class Predictors:
     """Maps the nibbles of a stream to cells, given the corpus's count of each byte value."""
 
     def __init__(self, byte_counts: np.ndarray, slot_bits: int):
-        self.slot_bits = slot_bits
-        self.num_cells = (NUM_PREDICTORS * CELLS_PER_SLOT) << slot_bits
+        useful = [USEFUL_SLOT_BITS.get(order, slot_bits) for order in ORDERS]
+        self._slot_bits = [min(bits, slot_bits) for bits in (*useful, slot_bits)]
+        *self._first_slots, num_slots = offsets_of([1 << bits for bits in self._slot_bits]).tolist()
+        self.num_cells = num_slots * CELLS_PER_SLOT
         ranks = np.argsort(np.argsort(-byte_counts, kind="stable")).tolist()
         codes = [
             [_ESCAPE] * (rank // _ESCAPE) + [rank % _ESCAPE]
@@ -95,24 +105,38 @@ class Predictors:
             slots = np.right_shift(history, 64 - context_bits, out=cells[number].view(np.uint64))
             slots += prefixes
             slots *= _MIX_CONTEXT
-            slots >>= 64 - self.slot_bits
-            slots += number << self.slot_bits
+            slots >>= 64 - self._slot_bits[number]
+            slots += self._first_slots[number]
         cells <<= BITS_PER_NIBBLE
         cells += nibbles
         return cells, owners
 
 
 def log_odds_of_counts(counts: np.ndarray) -> np.ndarray:
-    """For each cell of whole slots, the log odds in favour of each of its nibble's four bits."""
-    counts = counts.reshape(-1, CELLS_PER_SLOT)
-    log_odds = np.zeros((*counts.shape, BITS_PER_NIBBLE), np.int8)
-    seen = np.flatnonzero(counts.any(axis=1))
-    branches = counts[seen].astype(np.float32)
-    for bit in reversed(range(BITS_PER_NIBBLE)):
-        zeros, ones = branches[:, 0::2], branches[:, 1::2]
-        for_one = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)) / LOG_ODDS_STEP
-        for_one = np.clip(np.rint(for_one), -127, 127).astype(np.int8)
-        paths = np.arange(CELLS_PER_SLOT) >> (BITS_PER_NIBBLE - 1 - bit)
-        log_odds[seen, :, bit] = for_one[:, paths >> 1] * np.where(paths & 1, 1, -1).astype(np.int8)
-        branches = zeros + ones
-    return log_odds.reshape(-1, BITS_PER_NIBBLE)
+    """A byte per cell of whole slots: the log odds for a one at each fork of their trees of bits.
+
+    Each half of a slot holds the first fork and the seven below its side of it, level by level, so
+    that one read of eight bytes serves a nibble.
+    """
+    branches = counts.reshape(-1, CELLS_PER_SLOT).astype(np.float32)
+    halves = np.empty((len(branches), 2, CELLS_PER_SLOT // 2), np.int8)
+    for width in (4, 2, 1):
+        halves[:, :, width : 2 * width] = _for_one(branches).reshape(-1, 2, width)
+        branches = branches[:, 0::2] + branches[:, 1::2]
+    halves[:, :, 0] = _for_one(branches)
+    return halves.ravel()
+
+
+def votes_for(cells: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
+    """By predictor, bit and nibble: the log odds in favour of the bits that ``cells`` stand for."""
+    nibbles = cells[0] & (CELLS_PER_SLOT - 1)
+    halves = log_odds.view("<u8").take(cells >> (BITS_PER_NIBBLE - 1))
+    forks = np.empty((len(cells), BITS_PER_NIBBLE, len(nibbles)), np.int8)
+    np.right_shift(halves[:, None], _FORK_SHIFTS.take(nibbles, axis=1), out=forks, casting="unsafe")
+    return forks * _SIGNED_STEPS.take(nibbles, axis=1)
+
+
+def _for_one(branches: np.ndarray) -> np.ndarray:
+    """The log odds, in steps, of the second of each two neighbouring counts."""
+    ratios = (branches[:, 1::2] + _PRIOR_COUNT) / (branches[:, 0::2] + _PRIOR_COUNT)
+    return np.clip(np.rint(np.log(ratios) / LOG_ODDS_STEP), -127, 127)

@@ -11,14 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from reelstats.llm.lm.contexts import (
-    BITS_PER_NIBBLE,
-    HISTORY_BYTES,
-    LOG_ODDS_STEP,
-    NUM_PREDICTORS,
-    Predictors,
-    Stream,
-)
+from reelstats.llm.lm.contexts import HISTORY_BYTES, Predictors, Stream, votes_for
 from reelstats.llm.ragged import ranges
 
 # Stretches double in length, so that learning starts early and long texts take few steps.
@@ -50,16 +43,14 @@ def blocks(stream: Stream) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]
 
 def code_lengths(stream: Stream, predictors: Predictors, log_odds: np.ndarray) -> np.ndarray:
     """The bits that each text costs: minus the binary logarithm of its probability."""
-    num_texts, packed = len(stream.starts), log_odds.view(np.uint32).ravel()
+    num_texts = len(stream.starts)
     weights = _Learner(num_texts, _NUM_GATES, STARTING_WEIGHTS, WEIGHT_INERTIA)
     gains = _Learner(num_texts, _CONFIDENCE_LEVELS, (1.0,), GAIN_INERTIA)
     bits = np.zeros(num_texts)
     for texts, lengths, positions in blocks(stream):
         cells, owners = predictors.cells(stream, positions)
         readers = np.repeat(np.arange(len(texts)), lengths)[owners]
-        votes = packed.take(cells).view(np.int8).reshape(NUM_PREDICTORS, -1, BITS_PER_NIBBLE)
-        votes = votes.transpose(0, 2, 1).astype(np.float32, order="C")
-        votes *= LOG_ODDS_STEP
+        votes = votes_for(cells, log_odds)
 
         # Log odds are in favour of the bit that came. Both stages are odd functions of them, so
         # they give the other bit the complementary probability.

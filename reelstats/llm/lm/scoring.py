@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelstats.llm.batches import Columns, summarize, text_of, with_computed
 from reelstats.llm.counting import WordCounts
-from reelstats.llm.lm.contexts import BITS_PER_NIBBLE, Predictors, Stream, log_odds_of_counts
+from reelstats.llm.lm.contexts import Predictors, Stream, log_odds_of_counts
 from reelstats.llm.lm.mixing import blocks, code_lengths
 from reelstats.llm.ragged import Ragged
 from reelstats.llm.words import SPACE, Words, split_words
@@ -23,13 +23,17 @@ from reelstats.sources.scratch import materialize
 
 # No word is empty, so the empty word stands for the end of a text.
 _END_TOKEN = b""
-_CELLS_PER_SHARD = 1 << 15
+_SLOTS_PER_WORD = 2
+_MIN_SLOT_BITS = 12
+_CELLS_PER_SHARD = 1 << 18
+# A byte has at most four nibbles, so a table is handed on long before its 32-bit counts overflow.
+_BYTES_PER_TABLE = 1 << 29
 _RESULT_COLUMNS = ("n_tokens", "n_known", "base_score", "score", "bits_per_byte")
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """What was counted in the training texts. Only ``word_counts`` grows with the corpus."""
+    """What was counted in the training texts: a stored table of words, and hashed contexts."""
 
     word_counts: WordCounts
     frequent_words: pa.Table
@@ -38,17 +42,22 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, slot_bits: int = 17, max_frequent_words: int = 200_000, text: str = "text"
+    docs: DataFrame, max_slot_bits: int = 21, max_frequent_words: int = 200_000, text: str = "text"
 ) -> LanguageModel:
     """Count the tokens, and the bits in each hashed context, of all texts.
 
-    Each predictor has ``2 ** slot_bits`` slots of 64 bytes. The counts of ``max_frequent_words``
-    words are sent to every task and the others are joined, which does not change any score.
+    The predictors grow with the corpus, by two slots for each distinct word. Every task gets a copy
+    of them, so beyond ``2 ** max_slot_bits`` slots more contexts share each slot; none is left out.
+    The default allows 72 MB for scoring and four times that in a training task, and each further
+    bit doubles both. The counts of ``max_frequent_words`` words are sent to every task and the
+    others are joined, which does not change any score.
+
     A null text counts as empty and repeated rows count again; without rows, all counts are zero.
     """
     word_counts = WordCounts.of(docs, text_of(text), lambda texts: _tokens(split_words(texts)))
     frequent = word_counts.most_frequent(max_frequent_words)
-    predictors = Predictors(_byte_counts(frequent), slot_bits)
+    wanted_bits = max((_SLOTS_PER_WORD * word_counts.num_distinct).bit_length(), _MIN_SLOT_BITS)
+    predictors = Predictors(_byte_counts(frequent), min(wanted_bits, max_slot_bits))
     log_odds = _train_predictors(docs, text_of(text), predictors)
     return LanguageModel(word_counts, frequent, predictors, log_odds)
 
@@ -130,25 +139,27 @@ def _byte_counts(frequent: pa.Table) -> np.ndarray:
 
 def _train_predictors(docs: DataFrame, text: Column, predictors: Predictors) -> np.ndarray:
     """Each task counts into one table of cells, and the tables are added up shard by shard."""
-    shard_cells = min(_CELLS_PER_SHARD, predictors.num_cells)
+    shard_cells = math.gcd(_CELLS_PER_SHARD, predictors.num_cells)
 
     def count_cells(slices: Iterator[pa.Array]) -> Iterator[Columns]:
-        counts = np.zeros(predictors.num_cells, np.int64)
+        counts, bytes_counted = np.zeros(predictors.num_cells, np.uint32), 0
         for texts in slices:
             stream = Stream.of_words(split_words(texts))
             for _, _, positions in blocks(stream):
-                np.add.at(counts, predictors.cells(stream, positions)[0].ravel(), 1)
-        shards = counts.reshape(-1, shard_cells)
-        numbers = np.flatnonzero(shards.any(axis=1))
-        used = [np.packbits(shards[number] > 0).tobytes() for number in numbers]
-        yield numbers, used, [shards[number][shards[number] > 0].tobytes() for number in numbers]
+                if bytes_counted >= _BYTES_PER_TABLE:
+                    yield _sparse_shards(counts, shard_cells)
+                    counts[:], bytes_counted = 0, 0
+                np.add.at(counts, predictors.cells(stream, positions)[0].ravel(), np.uint32(1))
+                bytes_counted += len(positions)
+        if bytes_counted:
+            yield _sparse_shards(counts, shard_cells)
 
     def add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(shard_cells, np.int64)
         for batch in batches:
             for used, counts in zip(batch["used"], batch["counts"]):
                 cells = np.unpackbits(np.frombuffer(used.as_py(), np.uint8)).view(bool)
-                totals[cells] += np.frombuffer(counts.as_py(), np.int64)
+                totals[np.flatnonzero(cells)] += np.frombuffer(counts.as_py(), np.uint32)
         log_odds = log_odds_of_counts(totals).tobytes()
         yield pa.record_batch({"shard": [key[0].as_py()], "log_odds": [log_odds]})
 
@@ -157,7 +168,17 @@ def _train_predictors(docs: DataFrame, text: Column, predictors: Predictors) ->
         .groupBy("shard")
         .applyInArrow(add_up, "shard long, log_odds binary")
     )
-    table = np.zeros((predictors.num_cells // shard_cells, shard_cells * BITS_PER_NIBBLE), np.int8)
+    table = np.zeros((predictors.num_cells // shard_cells, shard_cells), np.int8)
     for shard, log_odds in shards.collect():
         table[shard] = np.frombuffer(log_odds, np.int8)
-    return table.reshape(-1, BITS_PER_NIBBLE)
+    return table.ravel()
+
+
+def _sparse_shards(counts: np.ndarray, shard_cells: int) -> Columns:
+    """For each shard in use: its number, a bit per cell that was used, and those cells' counts."""
+    rows = [
+        (number, np.packbits(used).tobytes(), shard[np.flatnonzero(used)].tobytes())
+        for number, shard in enumerate(counts.reshape(-1, shard_cells))
+        if (used := shard > 0).any()
+    ]
+    return list(zip(*rows))

@@ -11,8 +11,8 @@ import pyarrow as pa
 import pytest
 
 from reelstats.llm import jobs, lm
-from reelstats.llm.lm import mixing
-from reelstats.llm.lm.contexts import Stream, log_odds_of_counts
+from reelstats.llm.lm import mixing, scoring
+from reelstats.llm.lm.contexts import Stream, log_odds_of_counts, votes_for
 from reelstats.llm.words import split_words
 from tests.llm.texts import ODD_TEXTS, column, documents, prose, sample_rows
 from tests.support import assert_rows, rows_of
@@ -40,7 +40,7 @@ def bits_of(model: lm.LanguageModel, texts: list[str]) -> np.ndarray:
 @pytest.fixture(scope="module")
 def model(spark):
     docs = documents(spark, TRAINING).repartition(3)
-    return lm.train_language_model(docs, slot_bits=12, max_frequent_words=50)
+    return lm.train_language_model(docs, max_slot_bits=12, max_frequent_words=50)
 
 
 def test_the_baseline_counts_frequent_rare_and_unknown_words(spark, model):
@@ -58,6 +58,29 @@ def test_partitions_add_up_to_the_counts_of_one_pass(model):
     assert np.array_equal(model.log_odds, log_odds_of_counts(counts))
 
 
+def test_tables_handed_on_early_add_up_to_the_same_counts(spark, model, monkeypatch):
+    monkeypatch.setattr(scoring, "_BYTES_PER_TABLE", 1000)
+    again = lm.train_language_model(documents(spark, TRAINING), 12, max_frequent_words=50)
+    assert np.array_equal(again.log_odds, model.log_odds)
+
+
+def test_votes_are_the_odds_of_each_bit_after_those_before_it():
+    counts = np.random.default_rng(0).integers(0, 50, 48)
+    votes = votes_for(np.arange(len(counts))[None], log_odds_of_counts(counts))[0]
+    for bit, width in enumerate((8, 4, 2, 1)):
+        branches = counts.reshape(-1, width).sum(axis=1) + 0.3
+        taken = np.arange(len(counts)) // width
+        assert votes[bit] == pytest.approx(np.log(branches[taken] / branches[taken ^ 1]), abs=0.051)
+
+
+def test_the_predictors_grow_with_the_corpus_and_gain_by_it(spark, model):
+    docs = documents(spark, [prose(seed, 2000, vocabulary=20_000) for seed in range(60)])
+    grown, cramped = (lm.train_language_model(docs, max_slot_bits=bits) for bits in (21, 12))
+    assert len(grown.log_odds) > 4 * len(cramped.log_odds) == 4 * len(model.log_odds)
+    unseen = [prose(1000, 2000, vocabulary=20_000)]
+    assert bits_of(grown, unseen) < bits_of(cramped, unseen)
+
+
 def test_the_probabilities_of_the_next_byte_add_up_to_one(model):
     stream = stream_of([prose(7, 40, vocabulary=200)] * 256)
     data = stream.data.copy()
@@ -92,7 +115,7 @@ def test_a_score_depends_on_the_text_s_tokens_alone(model):
 
 
 def test_a_model_of_no_texts_knows_no_token(spark):
-    blank = lm.train_language_model(documents(spark, []), slot_bits=8)
+    blank = lm.train_language_model(documents(spark, []), max_slot_bits=8)
     scored = lm.score_texts(documents(spark, ["two words"]), blank)
     assert_rows(scored.select("n_tokens", "n_known", "base_score"), [(3, 0, 0.0)])
     assert column(scored, "score")[0] < 0

@@ -30,7 +30,7 @@ def operator(request, docs) -> Callable[[DataFrame], DataFrame]:
             lexicon = bpe.build_lexicon(docs.limit(0), vocabulary)
             return lambda rows: bpe.round_trip(rows, vocabulary, lexicon)
         case "scoring":
-            language = lm.train_language_model(docs, slot_bits=8, max_frequent_words=5)
+            language = lm.train_language_model(docs, max_slot_bits=8, max_frequent_words=5)
             return lambda rows: lm.score_texts(rows, language)
         case "packing":
             ids = F.repeat(F.lit("abcd"), F.length("text") % 9).cast("binary")
