@@ -68,6 +68,18 @@ def test_no_match_escapes_the_prefilter(first, data):
         assert any(keyword in text for keyword in rule.keywords), rule
 
 
+@settings(max_examples=4, derandomize=True)
+@given(st.data())
+@pytest.mark.parametrize("first", range(0, len(SIGNATURES), 25))
+def test_every_signature_is_reported_amid_prose(first, data):
+    unseen = [chr(code) for code in range(128) if not re.fullmatch("[a-z0-9 ]", chr(code))]
+    alphabet = st.characters(codec="utf-8", exclude_characters=unseen)
+    for rule in SIGNATURES[first : first + 25]:
+        notice = data.draw(st.from_regex(rule.pattern, fullmatch=True, alphabet=alphabet))
+        found = SCANNER.scan(" ".join(words(f"Some prose. {notice}, and on it goes")))
+        assert rule.label in {each.label for each in found}, (rule, notice)
+
+
 @settings(max_examples=300)
 @given(st.sets(st.tuples(st.sampled_from(list(PRIORITIES)), st.integers(0, 6), st.integers(1, 5))))
 def test_suppression_equals_comparing_every_pair(spans):
