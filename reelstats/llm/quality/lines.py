@@ -22,7 +22,10 @@ _ADDRESS = ("host", "checksum", "copy")
 
 @dataclass(frozen=True)
 class LineLimits:
-    """A line goes if it is in more than both ``max_documents`` and ``max_share`` of a host's.
+    """A line goes if it is in more than ``max_documents`` of a host's, however large the host.
+
+    Lines of up to ``max_short_words`` words also recur by chance, the more often the larger the
+    host, so they must be in more than ``max_share`` of its documents as well.
 
     A document that loses lines is depleted if it keeps fewer than ``min_words_left`` words, or
     less than ``min_share_left`` of them.
@@ -32,6 +35,7 @@ class LineLimits:
     max_share: float = 0.01
     min_words_left: int = 20
     min_share_left: float = 0.3
+    max_short_words: int = 2
 
 
 def remove_frequent_lines(
@@ -107,16 +111,17 @@ def _verdicts(outlines: DataFrame, limits: LineLimits) -> DataFrame:
 
 
 def _frequent_lines(outlines: DataFrame, lines: DataFrame, limits: LineLimits) -> DataFrame:
-    """The ``host`` and ``hash`` of the lines above both limits."""
+    """The ``host`` and ``hash`` of the lines above the limits for their length."""
     hosts = outlines.groupBy("host").agg(F.count_distinct("content").alias("host_documents"))
     common = (
-        lines.groupBy("host", "hash")
+        lines.groupBy("host", "hash", "words")
         .agg(F.count_distinct("content").alias("documents"))
         .where(F.col("documents") > limits.max_documents)
     )
+    widespread = F.col("documents") > limits.max_share * F.col("host_documents")
     return (
         join_summary(common, hosts, ["host"])
-        .where(F.col("documents") > limits.max_share * F.col("host_documents"))
+        .where((F.col("words") > limits.max_short_words) | widespread)
         .select("host", "hash")
     )
 

@@ -78,6 +78,27 @@ def test_a_document_of_boilerplate_is_rejected_and_the_others_are_kept(spark):
     assert_rows(verdicts.select("doc_id", "base_failed", "kept"), expected)
 
 
+def test_a_large_host_loses_the_same_passages_as_a_small_one(spark):
+    passage, notice, quotation = prose(0, 200), "All rights reserved.", prose(1, 30)
+    shared = [passage] * 5 + [notice] * 5 + [quotation] * 4 + ["Thank you."] * 5 + ["Menu"] * 81
+    rows = [
+        (i, host, f"{prose(i + 2, 50)}\n{shared[i] if i < len(shared) else ''}")
+        for host, size in [("small", 100), ("large", 8000)]
+        for i in range(size)
+    ]
+    verdicts = quality.apply_quality_rules(frame(spark, PAGES, rows))
+    # Only the line of two words is too rare in the large host to count as boilerplate.
+    staying = {"small": [quotation], "large": [quotation, "Thank you."]}
+    expected = [
+        (i, host, len(line.split()), line != passage)
+        for host in staying
+        for i, line in enumerate(shared)
+        if line not in staying[host]
+    ]
+    changed = verdicts.where("n_lines_removed > 0 OR NOT kept")
+    assert_rows(changed.select("doc_id", "source", "n_words_removed", "kept"), expected)
+
+
 def test_the_job_measures_every_document_without_python(spark, sample):
     verdicts = jobs.quality_rule_verdicts(spark, sample)
     assert not re.search("Python|Arrow|Pandas", verdicts._jdf.queryExecution().toString())
