@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from reelstats.llm.batches import row_by_row, text_of, with_computed
 
 REDACTED = "[SECRET]"
+MIN_KEY_LENGTH = 16
+_LONG_ENOUGH = f"{{{MIN_KEY_LENGTH},}}"
 
 
 class Span(NamedTuple):
@@ -56,7 +58,11 @@ FORM_KINDS = [form.kind for form in FORMS]
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Runs of an alphabet look random where ``window`` characters reach ``min_bits`` each."""
+    """Runs of an alphabet look random where ``window`` characters reach ``min_bits`` each.
+
+    A short run holds few such windows or none, so it is also measured in windows of the shortest
+    key's length. These may fall as far below the highest entropy that their length allows.
+    """
 
     kind: str
     runs: re.Pattern
@@ -64,14 +70,21 @@ class CharacterClass:
     min_bits: float
 
 
-# From narrow to wide. Nearly all uniformly random strings of 32 characters reach these limits.
+def _runs_in_one_case(letters: str) -> re.Pattern:
+    """Runs of digits and ``letters``; leading digits go with the case of the letter after them."""
+    upper = letters.upper()
+    return re.compile(rf"(?!\d*+[{upper}])[0-9{letters}]{_LONG_ENOUGH}|[0-9{upper}]{_LONG_ENOUGH}")
+
+
+# From narrow to wide. Nearly all uniformly random strings of 32 characters reach these limits, and
+# hexadecimal ones from 16. Lower limits for the wider classes would take more names for keys.
 CHARACTER_CLASSES = (
-    CharacterClass("entropy_hex", re.compile(r"[0-9a-f]{24,}|[0-9A-F]{24,}"), 24, 3.0),
-    CharacterClass("entropy_base36", re.compile(r"[0-9a-z]{20,}|[0-9A-Z]{20,}"), 20, 3.6),
-    CharacterClass("entropy_base64", re.compile(r"[A-Za-z0-9+/_-]{20,}"), 20, 3.8),
+    CharacterClass("entropy_hex", _runs_in_one_case("a-f"), 16, 2.5),
+    CharacterClass("entropy_base36", _runs_in_one_case("a-z"), 20, 3.6),
+    CharacterClass("entropy_base64", re.compile(rf"[A-Za-z0-9+/_-]{_LONG_ENOUGH}"), 20, 3.8),
 )
 _KIND_ORDER = {rule.kind: place for place, rule in enumerate(FORMS + CHARACTER_CLASSES)}
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}")
+_CANDIDATE = re.compile(rf"[A-Za-z0-9+/_-]{_LONG_ENOUGH}")
 _CONTEXT_CHARACTERS = 40
 
 
@@ -182,6 +195,10 @@ def _random_stretches(text: str, start: int, end: int) -> list[Span]:
 def _high_entropy(run: str, alphabet: CharacterClass) -> list[list[int]]:
     """A gap or margin too short to hold a window of its own is taken as part of the secret."""
     stretches, window = [], alphabet.window
+    if len(run) < 2 * MIN_KEY_LENGTH:
+        short_bits = alphabet.min_bits - math.log2(window / MIN_KEY_LENGTH)
+        if max(window_entropies(run, MIN_KEY_LENGTH)) >= short_bits:
+            return [[0, len(run)]]
     for first, bits in enumerate(window_entropies(run, window)):
         if bits >= alphabet.min_bits:
             last = first + window if first + 2 * window <= len(run) else len(run)

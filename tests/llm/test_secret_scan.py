@@ -65,6 +65,34 @@ def test_random_keys_of_each_class_are_found_whole(alphabet):
     assert sum(any(span[1:] == (4, 36) for span in spans) for spans in found) >= 290
 
 
+@pytest.mark.parametrize(
+    ("alphabet", "min_recall"),
+    [
+        ("0123456789ABCDEF", 0.99),
+        (string.ascii_uppercase + "234567", 0.8),
+        (string.ascii_lowercase + string.digits, 0.88),
+        (string.ascii_letters + string.digits, 0.88),
+    ],
+)
+def test_short_random_keys_are_found_whole(alphabet, min_recall):
+    generator = random.Random(1)
+    for length in range(16, 32):
+        texts = [f"use {''.join(generator.choices(alphabet, k=length))}." for _ in range(1000)]
+        whole = [any(span[1:] == (4, 4 + length) for span in find_secrets(t)) for t in texts]
+        assert sum(whole) >= min_recall * len(texts), length
+
+
+def test_an_upper_case_key_is_not_cut_after_its_leading_digits():
+    assert ("entropy_hex", 0, 24) in find_secrets("7302958164820573C9EB4FAD")
+
+
+@pytest.mark.parametrize(
+    "text", ["misunderstanding", "readConfigFolder", "MAX_BUFFER_LENGTH", "00FF00FF00FF00FF"]
+)
+def test_short_names_and_patterns_are_not_keys(text):
+    assert not find_secrets(text)
+
+
 def test_the_window_finds_a_key_inside_padding():
     [(kind, start, end)] = find_secrets("A" * 500 + KEY + "A" * 500)
     assert kind == "entropy_base64" and 490 < start <= 500 and 528 <= end < 538
