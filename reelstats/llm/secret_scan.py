@@ -33,7 +33,7 @@ class Span(NamedTuple):
 
 @dataclass(frozen=True)
 class Form:
-    """A pattern whose group ``secret`` is one if it has at least ``min_length`` characters."""
+    """A pattern whose match counts if its group ``secret`` reaches ``min_length`` characters."""
 
     kind: str
     pattern: re.Pattern
@@ -130,12 +130,13 @@ def redact_secrets(
 ) -> DataFrame:
     """Add ``redacted``, the text with one :data:`REDACTED` for each stretch of secrets.
 
-    ``n_redacted`` counts those stretches. Odd input is treated as in :func:`scan_secrets`.
+    An assignment keeps its name and loses its value. ``n_redacted`` counts the stretches. Odd
+    input is treated as in :func:`scan_secrets`.
     """
 
     def redact(content: str) -> tuple[str, int]:
         pieces, done = [], 0
-        for _, start, end in find_secrets(content, allowed):
+        for _, start, end in find_secrets(content, allowed, values_only=True):
             if start > done or not pieces:
                 pieces.append(content[done:start])
             done = max(done, end)
@@ -151,13 +152,16 @@ def describe_spans(spans: Column) -> Column:
     return F.array_join(described, ",")
 
 
-def find_secrets(text: str, allowed: AllowList = AllowList()) -> list[Span]:
+def find_secrets(
+    text: str, allowed: AllowList = AllowList(), *, values_only: bool = False
+) -> list[Span]:
     """All spans by start, and then by kind in the order of the rules. Kinds may overlap.
 
+    A form's span is its whole match, so an assignment starts at its name unless ``values_only``.
     The allow-list applies to entropy only: a text that matches a form is always reported.
     """
     spans = [
-        Span(form.kind, *match.span("secret"))
+        Span(form.kind, *match.span("secret" if values_only else 0))
         for form in FORMS
         for match in form.pattern.finditer(text)
         if len(match["secret"]) >= form.min_length

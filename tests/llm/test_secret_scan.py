@@ -28,7 +28,7 @@ FRAGMENTS = ["Token", "api_key", "ſecret", ": ", "AKIA", "0f1e2d3c", "QRSTUVW",
 
 def plain_spans(text: str) -> list[tuple]:
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, pattern, least in PLAIN_FORMS
         for match in re.finditer(pattern, text)
         if len(match[1]) >= least
@@ -44,9 +44,23 @@ def test_forms_match_the_plain_patterns(text):
 
 def test_spans_count_code_points_and_ties_follow_the_rules():
     spans = find_secrets('🙂 TOKEN = "00ff00ff00ff00ff" password: short')
+    assert spans == [("assign", 2, 27), ("hex", 11, 27)]
+
+
+def test_values_that_start_together_follow_the_rules():
+    spans = find_secrets('🙂 TOKEN = "00ff00ff00ff00ff" password: short', values_only=True)
     assert spans == [("assign", 11, 27), ("hex", 11, 27)]
 
 
+def test_an_assignment_is_reported_from_its_name(spark, tmp_path):
+    texts = ["🙂 Api_Key': 'made.up.value' token=short", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    findings, spans = jobs.secret_findings(spark, tmp_path), ["assign:2:26", ""]
+    assert column(findings, "spans") == spans
+    digests = [hashlib.sha256(listed.encode()).hexdigest() for listed in spans]
+    assert column(findings, "base_sha256") == digests
+
+
 @settings(max_examples=100)
 @given(st.text("abcde", max_size=60), st.integers(1, 12))
 def test_incremental_entropy_equals_recounting(run, window):
