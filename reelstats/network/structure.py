@@ -10,7 +10,7 @@ from reelstats.operators.graph.communities import communities
 from reelstats.operators.graph.components import connected_components
 from reelstats.operators.graph.distances import hop_distances
 from reelstats.operators.graph.pagerank import pagerank
-from reelstats.operators.joins import join_summary
+from reelstats.operators.joins import join_summary, never_broadcast
 from reelstats.operators.ranking import largest_first
 from reelstats.plans.catalogue import castings
 from reelstats.sources.scratch import materialize
@@ -69,7 +69,8 @@ def _network(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]
 def _named_groups(actors: DataFrame, labels: DataFrame, kind: str, *more: str) -> DataFrame:
     """``actor_id, <kind>_id, <kind>_size``; an actor without a label is a group of one."""
     groups = labels.groupBy("label").agg(F.min("node").alias("first"), F.count("*").alias("size"))
-    return actors.join(join_summary(labels, groups, ["label"]), "node", "left").selectExpr(
+    named = join_summary(never_broadcast(labels), groups, ["label"])
+    return actors.join(never_broadcast(named), "node", "left").selectExpr(
         "node AS actor_id",
         f"coalesce(first, node) AS {kind}_id",
         f"coalesce(size, 1) AS {kind}_size",

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.operators.joins import spread
+from reelstats.operators.joins import never_broadcast, spread
 from reelstats.sources.scratch import materialize
 
 NEIGHBOURS_PER_ROW = 1024
@@ -26,7 +26,7 @@ class Adjacency:
         ``values`` has one row per ``node``, with its ``num_lists``. Only they are shuffled.
         """
         each_list = F.expr("explode(sequence(0, num_lists - 1))")
-        addressed = values.where("num_lists > 0").withColumn("list", each_list)
+        addressed = never_broadcast(values.where("num_lists > 0").withColumn("list", each_list))
         carried = values.drop("node", "num_lists").columns
         sent = self.lists.join(addressed, ["node", "list"]).select(F.inline("edges"), *carried)
         return sent.withColumnRenamed("neighbour", "node")
@@ -44,9 +44,8 @@ def adjacency(pairs: DataFrame) -> Iterator[Adjacency]:
     edges = materialize(pairs).selectExpr(both_ways, *more)
     num_lists = F.ceil(F.count("*") / NEIGHBOURS_PER_ROW).alias("num_lists")
     sizes = materialize(edges.groupBy("node").agg(num_lists))
-    numbered = materialize(
-        edges.join(sizes, "node").withColumn("list", F.expr("pmod(hash(neighbour), num_lists)"))
-    )
+    sized = edges.join(never_broadcast(sizes), "node")
+    numbered = materialize(sized.withColumn("list", F.expr("pmod(hash(neighbour), num_lists)")))
     lists = (
         spread(numbered, ["node", "list"])
         .groupBy("node", "list")

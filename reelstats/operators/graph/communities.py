@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.operators.graph.adjacency import Adjacency, adjacency
-from reelstats.operators.joins import add_up, join_summary, tiled_join
+from reelstats.operators.joins import add_up, join_summary, never_broadcast, tiled_join
 from reelstats.operators.pairs import each_pair, mark_hubs
 from reelstats.operators.ranking import top_per_group
 from reelstats.sources.scratch import Passes, materialize, materialize_and_measure
@@ -18,7 +18,7 @@ from reelstats.sources.scratch import Passes, materialize, materialize_and_measu
 TEAM_WEIGHT = 1_000_000_000
 MAX_SWEEPS = 200
 
-_OPTION = ["node", "label"]
+_OPTION = ["node", "label", "size"]
 
 
 def communities(members: DataFrame) -> DataFrame:
@@ -31,17 +31,18 @@ def communities(members: DataFrame) -> DataFrame:
     """
     members = materialize(members)
     teams = members.groupBy("team").agg((F.count("*") - 1).alias("mates")).where("mates > 0")
-    memberships = mark_hubs(join_summary(members, teams, ["team"]), ["team", "mates"], "node")
+    in_teams = join_summary(never_broadcast(members), teams, ["team"])
+    memberships = mark_hubs(in_teams, ["team", "mates"], "node")
     rows = memberships.rows.withColumn("tie", F.expr(f"{TEAM_WEIGHT} div mates"))
     pairs = each_pair(rows.where("hub_bit = 0").select("team", "tie", "node"), ["team", "tie"])
     ties = pairs.groupBy("node_a", "node_b").agg(F.sum("tie").alias("weight"))
     with adjacency(ties) as graph:
         labels = _settled_labels(rows, graph, _Hubs(rows) if memberships.hubs else None)
 
-    labelled = rows.join(labels, "node")
+    labelled = rows.join(never_broadcast(labels), "node")
     together = labelled.groupBy("team", "label").agg((F.count("*") - 1).alias("inside"))
     return (
-        join_summary(labelled, together, ["team", "label"])
+        join_summary(never_broadcast(labelled), together, ["team", "label"])
         .groupBy("node", "label")
         .agg(F.expr("avg(inside / mates) AS inside_share"))
     )
@@ -58,25 +59,25 @@ class _Hubs:
     def add_to(
         self, options: DataFrame, state: DataFrame, sizes: DataFrame, total: int
     ) -> DataFrame:
-        """``node, label, weight`` with the ties through hubs, and the labels that only hubs offer.
+        """``options`` with the ties through hubs, and with the labels that only hubs offer.
 
         Nodes of one mask and strength rank such labels alike. Only the best can win, or the second
         for the nodes that are in the best already.
         """
         in_hubs = state.where("hub_mask != 0")
-        pulls = self._pulls_per_mask(in_hubs)
+        pulls = never_broadcast(self._pulls_per_mask(in_hubs))
         kind = ["hub_mask", "strength"]
         offers = tiled_join(
             in_hubs.select(kind).distinct(), join_summary(pulls, sizes, ["label"]), ["hub_mask"]
         )
         best = top_per_group(offers, kind, [_merit("size", total).desc(), F.asc("label")], 2)
         offered = join_summary(in_hubs.select("node", *kind), best, kind)
-        own = in_hubs.selectExpr("node", "label", "-ties_to_self AS weight")
+        own = _with_size(in_hubs, sizes).selectExpr(*_OPTION, "-ties_to_self AS weight")
         return (
-            add_up([options, own, offered.selectExpr("node", "label", "0L AS weight")], _OPTION)
-            .join(state.select("node", "hub_mask"), "node")
+            add_up([options, own, offered.selectExpr(*_OPTION, "0L AS weight")], _OPTION)
+            .join(never_broadcast(state.select("node", "hub_mask")), "node")
             .join(pulls.withColumnRenamed("weight", "pull"), ["hub_mask", "label"], "left")
-            .selectExpr("node", "label", "weight + coalesce(pull, 0) AS weight")
+            .selectExpr(*_OPTION, "weight + coalesce(pull, 0) AS weight")
         )
 
     def _pulls_per_mask(self, in_hubs: DataFrame) -> DataFrame:
@@ -95,7 +96,7 @@ def _settled_labels(rows: DataFrame, graph: Adjacency, hubs: _Hubs | None) -> Da
         F.count("*").alias("strength"), F.expr("sum(if(hub_bit = 0, 0, tie)) AS ties_to_self")
     )
     state, totals = materialize_and_measure(
-        nodes.join(graph.sizes, "node", "left").withColumn("label", F.col("node")),
+        nodes.join(never_broadcast(graph.sizes), "node", "left").withColumn("label", F.col("node")),
         strength=F.coalesce(F.sum("strength"), F.lit(1)),
     )
     passes, fewest_restless = Passes(), None
@@ -125,24 +126,31 @@ def _may_move(sweep: int, stalled: bool) -> Column:
 
 
 def _preferences(state: DataFrame, graph: Adjacency, hubs: _Hubs | None, total: int) -> DataFrame:
-    """Add the ``size`` of each node's community, and the label and size of the best to be in."""
+    """Add the ``size`` of each node's community, and the label and size of the best to be in.
+
+    A label travels together with its size, so one shuffle brings a node all it needs to choose.
+    """
     sizes = state.groupBy("label").agg(F.sum("strength").alias("size"))
-    pulls = graph.send(state.select("node", "num_lists", "label"))
-    options = add_up([pulls, state.selectExpr("node", "label", "0L AS weight")], _OPTION)
+    labels = _with_size(state.select("node", "num_lists", "label"), sizes)
+    pulls = graph.send(labels).unionByName(labels.selectExpr(*_OPTION, "0L AS weight"))
+    options = add_up([pulls.repartition("node")], _OPTION)
     if hubs:
         options = hubs.add_to(options, state, sizes, total)
     merit = _merit("size - if(option = label, strength, 0)", total)
     choice = F.struct(merit, F.expr("option = label"), F.expr("~option"), "option", "size")
     return (
-        join_summary(options, sizes, ["label"])
-        .withColumnRenamed("label", "option")
-        .join(state, "node")
+        options.withColumnRenamed("label", "option")
+        .join(never_broadcast(state), "node")
         .groupBy(state.columns)
         .agg(F.max(choice).alias("best"), F.expr("max(size) FILTER (WHERE option = label) AS size"))
         .selectExpr(*state.columns, "size", "best.option AS best_label", "best.size AS best_size")
     )
 
 
+def _with_size(nodes: DataFrame, sizes: DataFrame) -> DataFrame:
+    return join_summary(never_broadcast(nodes), sizes, ["label"])
+
+
 def _merit(size_of_others: str, total: int) -> Column:
     """By how much a node's ties to a community exceed those that chance would give it."""
     return F.expr(f"weight - ({size_of_others}) * double(strength) * {TEAM_WEIGHT / total}D")

@@ -21,6 +21,7 @@ from reelstats import (
 )
 from reelstats.operators import pruning
 from reelstats.operators.graph.adjacency import adjacency
+from reelstats.operators.graph.communities import communities
 from reelstats.reports.publish import STANDARD_REPORTS
 from reelstats.sources.layout import save_bucketed
 from reelstats.sources.schemas import SCHEMAS
@@ -177,6 +178,13 @@ def test_sending_values_along_edges_shuffles_only_the_values(spark):
     assert "Join" in above_the_edges and "Exchange" not in above_the_edges
 
 
+def test_finding_communities_broadcasts_no_table_of_nodes(spark, written_plans):
+    members = frame(spark, "node long, team long", [(1, 1), (2, 1), (3, 2), (4, 2)])
+    found = communities(members)
+    assert_rows(found, [(1, 1, 1.0), (2, 1, 1.0), (3, 3, 1.0), (4, 3, 1.0)])
+    assert not any("Broadcast" in plan for plan in [*written_plans, plan_of(found)])
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_the_statement_of_a_hot_customer_is_shared_evenly(spark, skewed):
     with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
